@@ -182,21 +182,23 @@ def _carries(ranged: DataFrame, keys: list[str], specs: list[Running]) -> DataFr
     return carried.select(*keep)
 
 
-def running(df: DataFrame, order: str, specs: list[Running], keys: list[str] | tuple = (),
-            partitions: int | None = None) -> DataFrame:
+def running(df: DataFrame, order: str | list[str], specs: list[Running],
+            keys: list[str] | tuple = (), partitions: int | None = None) -> DataFrame:
     """Add the running aggregates ``specs`` to every row of ``df``.
 
-    Rows are taken in ascending ``order`` within each combination of ``keys``
-    (all rows together when ``keys`` is empty). ``order`` must be unique
-    within a key. The input's columns are kept; select what you need first,
-    since every kept column passes through the vectorised pass.
+    Rows are taken in ascending ``order`` (one column or a list compared
+    left to right) within each combination of ``keys`` (all rows together
+    when ``keys`` is empty). ``order`` must be unique within a key. The
+    input's columns are kept; select what you need first, since every kept
+    column passes through the vectorised pass.
     """
     keys = list(keys)
     specs = list(specs)
+    order = [order] if isinstance(order, str) else list(order)
     n_blocks = _partitions(df, partitions)
     base_cols = df.columns
     prepared = _prepared(df, specs)
-    ranged = (prepared.repartitionByRange(n_blocks, *[F.col(k) for k in keys], F.col(order))
+    ranged = (prepared.repartitionByRange(n_blocks, *[F.col(c) for c in [*keys, *order]])
               .withColumn(_BLOCK, F.spark_partition_id()))
     helpers = [c for c in prepared.columns if c not in base_cols]
     out_names = [*base_cols, *helpers, _BLOCK]
@@ -204,7 +206,7 @@ def running(df: DataFrame, order: str, specs: list[Running], keys: list[str] | t
     fields = sorted(fields, key=lambda f: out_names.index(f.name))
     for spec in specs:
         fields.append(T.StructField(spec.name, T.LongType()))
-    local = (ranged.sortWithinPartitions(*keys, order)
+    local = (ranged.sortWithinPartitions(*keys, *order)
              .mapInPandas(_local_pass(keys, specs, out_names), T.StructType(fields))
              .checkpoint(eager=True))
     carries = _carries(local, keys, specs).alias("_carry")
