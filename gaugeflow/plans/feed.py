@@ -107,6 +107,6 @@ v AS (SELECT seq, parts[1] AS id, CAST(parts[2] AS BIGINT) AS ts, CAST(parts[3]
 l AS (SELECT id, arg_max(ts, seq) AS ts, arg_max(vc, seq) AS vc FROM v GROUP BY id)
 SELECT id AS doc_id, ts, vc,
        '{"data":{"id":' || to_json(id) || ',"ts":' || CAST(ts AS VARCHAR)
-       || ',"vc":' || CAST(vc AS VARCHAR) || '}}' AS document
+       || ',"vc":' || coalesce(CAST(vc AS VARCHAR), 'null') || '}}' AS document
 FROM l
 """

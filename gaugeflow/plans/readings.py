@@ -68,7 +68,7 @@ def lateness_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 _LATENESS_CTE = """
 WITH m AS (
-  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb,
+  SELECT *, max(ts) OVER (ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb,
          CAST(floor(ts / 10.0) AS BIGINT) * 10 AS ws
   FROM {table}),
 c AS (
@@ -78,9 +78,9 @@ c AS (
 """
 
 
-def lateness_cte(table: str, disorder: int, lateness_s: int) -> str:
+def lateness_cte(table: str, disorder: int, lateness_s: int, order: str = "seq") -> str:
     """SQL common table expressions ``m`` and ``c`` that classify ``table`` rows."""
-    return _LATENESS_CTE.format(table=table, b=disorder, l=lateness_s)
+    return _LATENESS_CTE.format(table=table, b=disorder, l=lateness_s, order=order)
 
 
 LATENESS_CLASSES_SQL = lateness_cte("readings", 3, 2) + """
@@ -95,8 +95,15 @@ def window_firings(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.window_firings(classified)
 
 
-def firings_sql(table: str, disorder: int, lateness_s: int) -> str:
-    """SQL for all firings of the windows of ``table`` under the lateness rule."""
+def firings_sql(table: str, disorder: int, lateness_s: int, end_of_input: bool = True) -> str:
+    """SQL for the firings of the windows of ``table`` under the lateness rule.
+
+    Without ``end_of_input``, a window's first firing is kept only if some
+    row's watermark base passed its end (windows still open when the input
+    stops have not fired yet).
+    """
+    passed = "" if end_of_input else (
+        f"HAVING ws + 10 <= (SELECT max(mb) FROM m) - {disorder}")
     return lateness_cte(table, disorder, lateness_s) + """,
 k AS (
   SELECT *, sum(CASE WHEN cls = 'on_time' THEN 1 ELSE 0 END)
@@ -106,7 +113,7 @@ k AS (
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS late_rank
   FROM c WHERE cls <> 'dropped')
 SELECT sensor_id, ws AS window_start, ws + 10 AS window_end, 1 AS firing, count(*) AS n
-FROM k WHERE cls = 'on_time' GROUP BY 1, 2, 3
+FROM k WHERE cls = 'on_time' GROUP BY sensor_id, ws """ + passed + """
 UNION ALL
 SELECT sensor_id, ws, ws + 10,
        CAST(late_rank + CASE WHEN n_on > 0 THEN 1 ELSE 0 END AS INTEGER), n_on + late_rank

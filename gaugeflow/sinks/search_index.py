@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 
 def document_body(columns: list[str], wrapper: str = "data") -> Column:
-    """JSON body ``{"<wrapper>": {col: value, ...}}`` of one row."""
-    return F.to_json(F.struct(F.struct(*[F.col(c) for c in columns]).alias(wrapper)))
+    """JSON body ``{"<wrapper>": {col: value, ...}}`` of one row; nulls written as null."""
+    return F.to_json(F.struct(F.struct(*[F.col(c) for c in columns]).alias(wrapper)),
+                     {"ignoreNullFields": "false"})
 
 
 def latest_per_id(df: DataFrame, id_col: str, order: str, columns: list[str]) -> DataFrame:

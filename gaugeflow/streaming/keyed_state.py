@@ -1,0 +1,136 @@
+"""Per-key stream state with ``applyInPandasWithState``.
+
+Each function keeps a small accumulator per key in Spark's checkpointed
+state store and emits rows in append mode, so the output of a stream equals
+the batch result whatever the micro-batch cuts, and a restarted query picks
+up the state of its last committed batch. State never expires: keys are
+sensors or words, whose state is a few numbers.
+
+Within a micro-batch a key's rows are sorted by the order column before the
+fold; micro-batches are assumed to arrive in that order (files landing in
+arrival order). The rows of one key in one micro-batch are handled by one
+task, so the trigger's admission limit (``maxFilesPerTrigger``) bounds the
+work a hot key adds to a single task.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _sorted(pdfs, order: list[str]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def running_fold_stream(stream: DataFrame, key: str = "sensor_id", order: str = "seq",
+                        ts: str = "ts", value: str = "vc") -> DataFrame:
+    """One row per input row: ``order, key, ts`` and the running 64-bit sum of ``value``.
+
+    Nulls are skipped; the sum is null while every value so far is null.
+    """
+    out_name = f"{value}_sum"
+    schema = f"{order} long, {key} string, {ts} long, {out_name} long"
+    state_schema = "total long, filled long"
+
+    def fold(group_key, pdfs, state):
+        pdf = _sorted(pdfs, [order])
+        if pdf.empty:
+            return
+        total, filled = state.get if state.exists else (0, 0)
+        values = pdf[value]
+        sums = values.fillna(0).astype("int64").cumsum().to_numpy() + total
+        counts = values.notna().astype("int64").cumsum().to_numpy() + filled
+        running = pd.array(sums, dtype="Int64")
+        running[counts == 0] = pd.NA
+        state.update((int(sums[-1]), int(counts[-1])))
+        yield pd.DataFrame({order: pdf[order].astype("int64"), key: pdf[key],
+                            ts: pdf[ts].astype("int64"), out_name: running})
+
+    return (stream.select(order, key, ts, value).groupBy(key)
+            .applyInPandasWithState(fold, schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def count_window_stream(stream: DataFrame, size: int = 5, key: str = "sensor_id",
+                        order: str = "seq", ts: str = "ts", value: str = "vc") -> DataFrame:
+    """Every full window of ``size`` consecutive rows of a key, emitted once when full.
+
+    Output: ``key, window_no, ts`` (of the window's last row to arrive) and
+    the 64-bit sum of ``value`` (null if all are null). A partial window is
+    carried in state until its rows arrive.
+    """
+    out_name = f"{value}_sum"
+    schema = f"{key} string, window_no long, {ts} long, {out_name} long"
+    state_schema = "rows long, part_sum long, part_filled long, part_ts long"
+
+    def windows(group_key, pdfs, state):
+        pdf = _sorted(pdfs, [order])
+        if pdf.empty:
+            return
+        rows, part_sum, part_filled, part_ts = state.get if state.exists else (0, 0, 0, 0)
+        n = len(pdf)
+        numbers = rows + np.arange(1, n + 1)
+        window_no = (numbers - 1) // size
+        frame = pd.DataFrame({
+            "w": window_no,
+            "v": pdf[value].fillna(0).astype("int64").to_numpy(),
+            "f": pdf[value].notna().astype("int64").to_numpy(),
+            "t": pdf[ts].astype("int64").to_numpy(),
+        })
+        per = frame.groupby("w", sort=True).agg(c=("v", "size"), v=("v", "sum"),
+                                                f=("f", "sum"), t=("t", "last"))
+        first = rows // size
+        if rows % size and first in per.index:
+            per.loc[first, "c"] += rows % size
+            per.loc[first, "v"] += part_sum
+            per.loc[first, "f"] += part_filled
+        full = per[per["c"] == size]
+        total_rows = rows + n
+        last = total_rows // size
+        if total_rows % size and last in per.index:
+            tail = per.loc[last]
+            state.update((total_rows, int(tail["v"]), int(tail["f"]), int(tail["t"])))
+        else:
+            state.update((total_rows, 0, 0, 0))
+        if len(full):
+            sums = pd.array(full["v"].to_numpy(), dtype="Int64")
+            sums[full["f"].to_numpy() == 0] = pd.NA
+            yield pd.DataFrame({key: [group_key[0]] * len(full),
+                                "window_no": full.index.to_numpy().astype("int64"),
+                                ts: full["t"].to_numpy(), out_name: sums})
+
+    return (stream.select(order, key, ts, value).groupBy(key)
+            .applyInPandasWithState(windows, schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def running_word_count_stream(tokens: DataFrame, order: list[str], word: str = "word",
+                              keep: list[str] | None = None) -> DataFrame:
+    """One row per token with ``n``, its word's occurrences so far in ``order``."""
+    keep = keep or order
+    cols = list(dict.fromkeys([*keep, *order, word]))
+    schema_fields = {f.name: f.dataType.simpleString() for f in tokens.schema.fields}
+    schema = ", ".join([f"{c} {schema_fields[c]}" for c in keep] + [f"{word} string", "n long"])
+
+    def count(group_key, pdfs, state):
+        pdf = _sorted(pdfs, order)
+        if pdf.empty:
+            return
+        seen = state.get[0] if state.exists else 0
+        n = seen + np.arange(1, len(pdf) + 1, dtype=np.int64)
+        state.update((int(n[-1]),))
+        out = pdf[keep].copy()
+        out[word] = pdf[word]
+        out["n"] = n
+        yield out
+
+    return (tokens.select(*cols).groupBy(word)
+            .applyInPandasWithState(count, schema, "seen long", "append",
+                                    GroupStateTimeout.NoTimeout))
