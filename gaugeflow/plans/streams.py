@@ -28,6 +28,7 @@ from gaugeflow.session import work_root
 from gaugeflow.sinks.search_index import FileBulkSender
 from gaugeflow.sources.message_log import OffsetHighWater, value_strings
 from gaugeflow.sources.tables import read_table_stream
+from gaugeflow.sources.text_files import number_lines, stream_text_lines
 from gaugeflow.streaming import keyed_state
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
 from gaugeflow.streaming.runner import append_parquet, for_each_batch, run
@@ -501,3 +502,39 @@ SELECT seq, 'merged', 'letter', line FROM number_lines WHERE feed = 'manual'
 UNION ALL
 SELECT line_id, 'live', NULL, line FROM text_lines
 """
+
+
+# ------------------------------------------------------------ text files
+
+def stream_file_lines(spark: SparkSession, inbox: str, root: str) -> DataFrame:
+    """Lines of text files landing under ``inbox`` written unchanged with file and line number.
+
+    Each micro-batch numbers the lines of its files and overwrites its own
+    folder ``<root>/lines/batch=<id>``, so a restart neither loses nor repeats
+    lines. Returns ``file_name, line_no, line``.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        raw = batch.withColumn("_row", F.monotonically_increasing_id())
+        number_lines(raw, inbox).write.mode("overwrite").parquet(
+            f"{root}/lines/batch={batch_id}")
+
+    for_each_batch(stream_text_lines(spark, inbox), process, f"{root}/checkpoint-lines")
+    return spark.read.parquet(f"{root}/lines").select("file_name", "line_no", "line")
+
+
+def bounded_file_word_count(spark: SparkSession, inbox: str, root: str) -> DataFrame:
+    """For every token of the text files under ``inbox``: its word's running count.
+
+    A finite stream: the files are read until consumed, their numbered lines
+    are streamed on to a keyed running count in (file name, line, position)
+    order. One row per token: ``file_name, line_no, pos, word, n``.
+    """
+    stream_file_lines(spark, inbox, root)
+    schema = "file_name string, line_no int, line string"
+    lines = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+             .parquet(f"{root}/lines"))
+    tokens = tokens_in_order(lines, keep=("file_name", "line_no"))
+    counted = keyed_state.running_word_count_stream(
+        tokens, ["file_name", "line_no", "pos"], keep=["file_name", "line_no", "pos"])
+    append_parquet(counted, f"{root}/out", f"{root}/checkpoint-count")
+    return _sink(spark, root).select("file_name", "line_no", "pos", "word", "n")
