@@ -31,6 +31,7 @@ from gaugeflow.sources.tables import read_table_stream
 from gaugeflow.sources.text_files import number_lines, stream_text_lines
 from gaugeflow.streaming import keyed_state
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
+from gaugeflow.streaming.running_stream import RunningCountJob
 from gaugeflow.streaming.runner import append_parquet, for_each_batch, run
 
 # Window size, disorder bound and allowed lateness of the event-time jobs, in seconds.
@@ -91,9 +92,9 @@ def feed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-word count for every token of the line stream, in line order."""
     root = work_root(spark, "feed_word_count")
     tokens = tokens_in_order(read_table_stream(spark, folder, "text_lines"), keep=("line_id",))
-    counted = keyed_state.running_word_count_stream(tokens, ["line_id", "pos"])
-    append_parquet(counted, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root).select("line_id", "pos", "word", "n")
+    job = RunningCountJob(spark, f"{root}/job", "word", ["line_id", "pos"], ["line_id", "pos"])
+    for_each_batch(tokens, job.process, f"{root}/checkpoint")
+    return job.output().select("line_id", "pos", "word", "n")
 
 
 # ------------------------------------------------- exact event-time windows
@@ -534,7 +535,7 @@ def bounded_file_word_count(spark: SparkSession, inbox: str, root: str) -> DataF
     lines = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
              .parquet(f"{root}/lines"))
     tokens = tokens_in_order(lines, keep=("file_name", "line_no"))
-    counted = keyed_state.running_word_count_stream(
-        tokens, ["file_name", "line_no", "pos"], keep=["file_name", "line_no", "pos"])
-    append_parquet(counted, f"{root}/out", f"{root}/checkpoint-count")
-    return _sink(spark, root).select("file_name", "line_no", "pos", "word", "n")
+    order = ["file_name", "line_no", "pos"]
+    job = RunningCountJob(spark, f"{root}/count", "word", order, order)
+    for_each_batch(tokens, job.process, f"{root}/checkpoint-count")
+    return job.output().select("file_name", "line_no", "pos", "word", "n")

@@ -4,7 +4,9 @@ Each function keeps a small accumulator per key in Spark's checkpointed
 state store and emits rows in append mode, so the output of a stream equals
 the batch result whatever the micro-batch cuts, and a restarted query picks
 up the state of its last committed batch. State never expires: keys are
-sensors or words, whose state is a few numbers.
+sensors, whose state is a few numbers. (Running counts over millions of
+keys, such as words, use :mod:`gaugeflow.streaming.running_stream`, which
+avoids a Python call per key.)
 
 Within a micro-batch a key's rows are sorted by the order column before the
 fold; micro-batches are assumed to arrive in that order (files landing in
@@ -109,28 +111,3 @@ def count_window_stream(stream: DataFrame, size: int = 5, key: str = "sensor_id"
     return (stream.select(order, key, ts, value).groupBy(key)
             .applyInPandasWithState(windows, schema, state_schema, "append",
                                     GroupStateTimeout.NoTimeout))
-
-
-def running_word_count_stream(tokens: DataFrame, order: list[str], word: str = "word",
-                              keep: list[str] | None = None) -> DataFrame:
-    """One row per token with ``n``, its word's occurrences so far in ``order``."""
-    keep = keep or order
-    cols = list(dict.fromkeys([*keep, *order, word]))
-    schema_fields = {f.name: f.dataType.simpleString() for f in tokens.schema.fields}
-    schema = ", ".join([f"{c} {schema_fields[c]}" for c in keep] + [f"{word} string", "n long"])
-
-    def count(group_key, pdfs, state):
-        pdf = _sorted(pdfs, order)
-        if pdf.empty:
-            return
-        seen = state.get[0] if state.exists else 0
-        n = seen + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(n[-1]),))
-        out = pdf[keep].copy()
-        out[word] = pdf[word]
-        out["n"] = n
-        yield out
-
-    return (tokens.select(*cols).groupBy(word)
-            .applyInPandasWithState(count, schema, "seen long", "append",
-                                    GroupStateTimeout.NoTimeout))

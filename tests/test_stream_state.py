@@ -136,3 +136,42 @@ def test_native_watermark_counts_stay_within_bounds(spark, scratch):
     # Largest ts is 23, so only windows ending at or before 20 may close.
     assert set(emitted) <= {0, 10}
     assert 2 <= emitted[0] <= 5
+
+
+def test_running_count_job_any_cuts_and_restart(spark, scratch):
+    from gaugeflow.operators.running import running_word_count
+    from gaugeflow.streaming.running_stream import RunningCountJob
+
+    # Made-up tokens: one hot word, repeats, the empty token.
+    words = ["hot", "a", "hot", "", "b", "hot", "a", "hot", "", "hot", "c", "hot"] * 4
+    rows = [(i // 3, i % 3, w) for i, w in enumerate(words)]
+    schema = "line_id long, pos int, word string"
+    expected = rows_of(running_word_count(spark.createDataFrame(rows, schema),
+                                          ["line_id", "pos"]).select("line_id", "pos", "word", "n"))
+    landing = f"{scratch}/in"
+    arrow = pa.schema([("line_id", pa.int64()), ("pos", pa.int32()), ("word", pa.string())])
+    os.makedirs(landing, exist_ok=True)
+
+    def land_tokens(parts, start):
+        for i, part in enumerate(parts, start=start):
+            path = os.path.join(landing, f"part-{i:05d}.parquet")
+            cols = list(zip(*part))
+            pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(cols, arrow)],
+                                    schema=arrow), path)
+            os.utime(path, (2_000_000 + i, 2_000_000 + i))
+
+    from pyspark.sql import types as T
+    token_schema = T.StructType([T.StructField("line_id", T.LongType()),
+                                 T.StructField("pos", T.IntegerType()),
+                                 T.StructField("word", T.StringType())])
+    land_tokens(cut(rows, [5, 13]), 0)
+    job = RunningCountJob(spark, f"{scratch}/job", "word", ["line_id", "pos"], ["line_id", "pos"],
+                          partitions=3)
+    stream = read_landing_stream(spark, landing, token_schema, max_files_per_trigger=1)
+    for_each_batch(stream, job.process, f"{scratch}/ckpt")
+    land_tokens(cut(rows[18:], [1, 29]), 2)
+    job = RunningCountJob(spark, f"{scratch}/job", "word", ["line_id", "pos"], ["line_id", "pos"],
+                          partitions=2)
+    stream = read_landing_stream(spark, landing, token_schema, max_files_per_trigger=1)
+    for_each_batch(stream, job.process, f"{scratch}/ckpt")
+    assert rows_of(job.output().select("line_id", "pos", "word", "n")) == expected
