@@ -58,26 +58,28 @@ def window_firings(classified: DataFrame, key: str = "sensor_id",
     Firing 1 carries the on-time count if there are on-time rows; each late
     row, in arrival order, adds a firing with the on-time plus late rows so
     far. On-time rows of a window always arrive before its late rows, since
-    the watermark never goes back. One shuffle on ``(key, window)``; windows
-    are small, so a hot key spreads over many of them.
+    the watermark never goes back.
+
+    Only aggregates and late rows move: on-time rows are counted per window
+    with a map-side partial aggregate, and just the (few) late rows are
+    shuffled to be numbered within their window. Both sides end up
+    partitioned on ``(key, window_start)``, so joining them adds no exchange.
     """
-    counted = classified.where(F.col("class") != DROPPED)
-    whole = Window.partitionBy(key, "window_start")
-    upto = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_on = (F.col("class") == ON_TIME).cast("bigint")
-    is_late = (F.col("class") == LATE).cast("bigint")
-    ranked = (counted
-              .withColumn("_on", F.sum(is_on).over(whole))
-              .withColumn("_late_rank", F.sum(is_late).over(upto)))
-    first = (ranked.where(F.col("class") == ON_TIME)
-             .groupBy(key, "window_start", "window_end")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .select(key, "window_start", "window_end", F.lit(1).alias("firing"), "n"))
-    late = (ranked.where(F.col("class") == LATE)
+    on_counts = (classified.where(F.col("class") == ON_TIME)
+                 .groupBy(key, "window_start")
+                 .agg(F.count(F.lit(1)).alias("_on"), F.max("window_end").alias("window_end")))
+    first = on_counts.select(key, "window_start", "window_end", F.lit(1).alias("firing"),
+                             F.col("_on").alias("n"))
+    in_window = Window.partitionBy(key, "window_start").orderBy(order)
+    late_rows = (classified.where(F.col("class") == LATE)
+                 .select(key, "window_start", "window_end", order)
+                 .withColumn("_rank", F.row_number().over(in_window)))
+    on = F.coalesce(F.col("_on"), F.lit(0))
+    late = (late_rows.join(on_counts.select(key, "window_start", "_on"), [key, "window_start"],
+                           "left")
             .select(key, "window_start", "window_end",
-                    (F.col("_late_rank") + F.when(F.col("_on") > 0, 1).otherwise(0))
-                    .cast("int").alias("firing"),
-                    (F.col("_on") + F.col("_late_rank")).alias("n")))
+                    (F.col("_rank") + F.when(on > 0, 1).otherwise(0)).cast("int").alias("firing"),
+                    (on + F.col("_rank")).alias("n")))
     return first.unionByName(late)
 
 
