@@ -127,3 +127,52 @@ def test_global_running_max_before(spark, blocks):
     df = spark.createDataFrame([(3, 5), (1, 2), (2, 9), (4, 1)], "seq long, ts long")
     out = running(df, "seq", [Running("m", "max_before", "ts")], partitions=blocks)
     assert {r["seq"]: r["m"] for r in out.collect()} == {1: None, 2: 2, 3: 9, 4: 9}
+
+
+def test_process_windows_matches_aggregate(spark, scratch):
+    import pandas as pd
+
+    from gaugeflow.operators.windows import (event_time_window_counts, process_stream_windows,
+                                             process_windows)
+    from gaugeflow.sources.tables import read_landing_stream
+
+    def report(sensor, start, end, rows):
+        return pd.DataFrame({"sensor_id": [sensor], "window_start": [start],
+                             "window_end": [end], "n": [len(rows)]})
+
+    schema = "sensor_id string, window_start long, window_end long, n long"
+    rows = [(i, "hot" if i % 4 else "s", (i * 7) % 45 - 3) for i in range(40)]
+    readings = spark.createDataFrame(rows, "seq long, sensor_id string, ts long")
+    got = process_windows(readings, report, schema)
+    want = event_time_window_counts(readings)
+    assert sorted(got.collect()) == sorted(want.collect())
+
+    readings.write.parquet(f"{scratch}/in")
+
+    def report_ts(sensor, start, end, rows):
+        return report(sensor, int(start.timestamp()), int(end.timestamp()), rows)
+
+    stream = read_landing_stream(spark, f"{scratch}/in", readings.schema).withColumn(
+        "event_time", F.timestamp_seconds("ts"))
+    windows = process_stream_windows(stream, report_ts, schema, columns=["seq", "ts"])
+    from gaugeflow.streaming.runner import append_parquet
+    append_parquet(windows, f"{scratch}/out", f"{scratch}/ckpt")
+    closed = {(r["sensor_id"], r["window_start"]): r["n"]
+              for r in spark.read.parquet(f"{scratch}/out").collect()}
+    expected = {(r["sensor_id"], r["window_start"]): r["n"] for r in want.collect()}
+    # One micro-batch: every window the final watermark (max ts - 3 s) closed.
+    # Spark's watermark starts at the epoch, so rows before 1970 count as late
+    # in a streaming aggregation and their windows are never emitted.
+    assert closed and all(expected[k] == v for k, v in closed.items())
+    assert set(closed) == {k for k in expected if k[1] >= 0 and k[1] + 10 <= 41 - 3}
+
+
+def test_strict_ingest_fails_on_bad_lines(spark, scratch):
+    from gaugeflow.plans.feed import run_line_ingest
+
+    lines = spark.createDataFrame([(1, "s1,1,2"), (2, "s1,x,2")], "seq long, line string") \
+        .withColumn("received_at", F.current_timestamp())
+    with pytest.raises(ValueError, match="seq 2"):
+        run_line_ingest(lines, f"{scratch}/t", f"{scratch}/q", strict=True)
+    run_line_ingest(lines, f"{scratch}/t", f"{scratch}/q")
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect()] == ["ts"]
