@@ -332,3 +332,46 @@ READING_REGISTRATION_JOIN_SQL = """
 SELECT r.seq, g.reg_id, r.sensor_id, r.ts, r.vc, g.name, g.site
 FROM readings r JOIN registrations g ON r.sensor_id = g.sensor_id
 """
+
+
+# ---------------------------------------------------------- data quality
+
+# Level reported by a sensor that failed to measure.
+ERROR_LEVEL = -1
+
+
+def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor: readings, null and error levels, re-sends, late and dropped rows.
+
+    A re-send repeats the ``(sensor_id, ts, vc)`` of an earlier reading; late
+    and dropped follow the lateness rule with 10 s windows, 3 s disorder and
+    2 s allowed lateness. All counts are partial aggregates keyed by sensor
+    (re-sends by reading content first), so a hot sensor is pre-aggregated
+    in every task before the shuffle.
+    """
+    base = readings(spark, folder).select("seq", "sensor_id", "ts", "vc")
+    levels = base.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("vc").isNull(), 1)).alias("null_vc"),
+        F.count(F.when(F.col("vc") == ERROR_LEVEL, 1)).alias("error_vc"))
+    resends = (base.groupBy("sensor_id", "ts", "vc").agg(F.count(F.lit(1)).alias("_copies"))
+               .groupBy("sensor_id").agg(F.sum(F.col("_copies") - 1).alias("resends")))
+    classified = lateness.classify_lateness(base.select("seq", "sensor_id", "ts"),
+                                            WINDOW_SECONDS, DISORDER_SECONDS, LATENESS_SECONDS)
+    classes = classified.groupBy("sensor_id").agg(
+        F.count(F.when(F.col("class") == lateness.LATE, 1)).alias("late"),
+        F.count(F.when(F.col("class") == lateness.DROPPED, 1)).alias("dropped"))
+    return (levels.join(resends, "sensor_id").join(classes, "sensor_id")
+            .select("sensor_id", "n", "null_vc", "error_vc", "resends", "late", "dropped"))
+
+
+READING_QUALITY_REPORT_SQL = lateness_cte("readings", 3, 2) + """,
+r AS (SELECT sensor_id, sum(copies - 1) AS resends
+      FROM (SELECT sensor_id, ts, vc, count(*) AS copies FROM readings GROUP BY ALL)
+      GROUP BY sensor_id)
+SELECT c.sensor_id, count(*) AS n, count(*) FILTER (WHERE vc IS NULL) AS null_vc,
+       count(*) FILTER (WHERE vc = -1) AS error_vc, CAST(any_value(r.resends) AS BIGINT) AS resends,
+       count(*) FILTER (WHERE cls = 'late') AS late,
+       count(*) FILTER (WHERE cls = 'dropped') AS dropped
+FROM c JOIN r ON c.sensor_id = r.sensor_id GROUP BY c.sensor_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (plans.running_reduce, plans.RUNNING_REDUCE_SQL),
     (plans.count_window_reduce, plans.COUNT_WINDOW_REDUCE_SQL),
     (plans.reading_registration_join, plans.READING_REGISTRATION_JOIN_SQL),
+    (plans.reading_quality_report, plans.READING_QUALITY_REPORT_SQL),
 ]
 
 
