@@ -18,10 +18,13 @@ is broadcast back has at most ``P`` rows whatever the data size.
 
 Both passes must see the same blocks. Two range exchanges over the same data
 do not promise the same cut points (the partitioner samples with a seed tied
-to the exchange), so the locally processed blocks are written once with a
-reliable ``checkpoint`` into the shared ``spark.checkpoint.dir``; the block
-summaries and the final rows are both read from it. The checkpoint also cuts
-the lineage, so a lost executor does not replay the shuffle.
+to the exchange), so the locally processed rows, with their block id as a
+column, are written once as a Parquet table under the shared
+``spark.checkpoint.dir``; the block summaries and the final rows are both
+read from it, and the stored block id makes them agree. Writing the table
+also cuts the lineage, so a lost executor does not replay the shuffle. (A
+reliable ``checkpoint()`` would do the same but computes the pass twice:
+once to count, once to write.)
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.session import work_root
+
 _BLOCK = "_blk"
 _LONG_MIN = -(2 ** 63)
 
@@ -207,8 +212,10 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
     for spec in specs:
         fields.append(T.StructField(spec.name, T.LongType()))
     local = (ranged.sortWithinPartitions(*keys, *order)
-             .mapInPandas(_local_pass(keys, specs, out_names), T.StructType(fields))
-             .checkpoint(eager=True))
+             .mapInPandas(_local_pass(keys, specs, out_names), T.StructType(fields)))
+    stored = work_root(df.sparkSession, "running_blocks")
+    local.write.parquet(stored)
+    local = df.sparkSession.read.parquet(stored)
     carries = _carries(local, keys, specs).alias("_carry")
     local = local.alias("_local")
     condition = F.col(f"_local.{_BLOCK}") == F.col(f"_carry.{_BLOCK}")
