@@ -29,9 +29,8 @@ from gaugeflow.sinks.search_index import FileBulkSender
 from gaugeflow.sources.message_log import OffsetHighWater, value_strings
 from gaugeflow.sources.tables import read_table_stream
 from gaugeflow.sources.text_files import number_lines, stream_text_lines
-from gaugeflow.streaming import keyed_state
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
-from gaugeflow.streaming.running_stream import RunningCountJob
+from gaugeflow.streaming.running_stream import CountWindowJob, RunningCountJob, RunningFoldJob
 from gaugeflow.streaming.runner import append_parquet, for_each_batch, run
 
 # Window size, disorder bound and allowed lateness of the event-time jobs, in seconds.
@@ -58,34 +57,35 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
 def running_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sensor running fold over the readings stream, one row per reading."""
     root = work_root(spark, "running_reduce_stream")
-    folded = keyed_state.running_fold_stream(read_table_stream(spark, folder, "readings"))
-    append_parquet(folded, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root)
+    job = RunningFoldJob(spark, f"{root}/job")
+    for_each_batch(read_table_stream(spark, folder, "readings"), job.process,
+                   f"{root}/checkpoint")
+    return job.output().select("seq", "sensor_id", "ts", "vc_sum")
+
+
+def _count_windows(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
+    root = work_root(spark, name)
+    job = CountWindowJob(spark, f"{root}/job")
+    for_each_batch(stream, job.process, f"{root}/checkpoint")
+    return job.output().select("sensor_id", "window_no", "ts", "vc_sum")
 
 
 def count_window_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Count windows of 5 readings per sensor over the readings stream."""
-    root = work_root(spark, "count_window_reduce_stream")
-    windows = keyed_state.count_window_stream(read_table_stream(spark, folder, "readings"))
-    append_parquet(windows, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root)
+    return _count_windows(spark, read_table_stream(spark, folder, "readings"),
+                          "count_window_reduce_stream")
 
 
 def feed_count_window_reduce(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed line feed: every 5 readings of a sensor give its last time and level sum."""
-    root = work_root(spark, "feed_count_window_reduce")
-    windows = keyed_state.count_window_stream(_parsed_feed(spark, folder))
-    append_parquet(windows, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root)
+    return _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_reduce")
 
 
 def feed_count_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed line feed: every 5 readings of a sensor give the level sum as text."""
-    root = work_root(spark, "feed_count_window_aggregate")
-    windows = keyed_state.count_window_stream(_parsed_feed(spark, folder)).select(
-        "sensor_id", "window_no", F.col("vc_sum").cast("string").alias("vc_sum_text"))
-    append_parquet(windows, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root)
+    windows = _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_aggregate")
+    return windows.select("sensor_id", "window_no",
+                          F.col("vc_sum").cast("string").alias("vc_sum_text"))
 
 
 def feed_word_count(spark: SparkSession, folder: str) -> DataFrame:

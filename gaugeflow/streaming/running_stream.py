@@ -1,16 +1,21 @@
-"""Running per-key counts over a stream without a Python call per key.
+"""Per-key running results over a stream, exact for any micro-batch cuts.
 
-``applyInPandasWithState`` calls Python once per key and micro-batch, which
-is slow when keys are words: a vocabulary has millions of them. Here each
-micro-batch runs the block-split running count of
+Each micro-batch runs the block-split running aggregates of
 :mod:`gaugeflow.operators.ordered` over its rows plus one *prefix row* per
-key carrying the key's total from earlier batches. The prefix row has null
-order columns, so it sorts first in its key and its weight starts the
-count; the rows of a hot key still spread over many blocks.
+key it touches, carrying that key's state from earlier batches: the count
+so far for words, the sum so far for a sensor fold, the rows seen and the
+open partial window for count windows. The prefix row has null order
+columns, so it sorts first in its key and starts the key's prefix; the
+rows of a hot key still spread over many blocks, and no key's rows are ever
+gathered in one task or one pandas frame. (A per-key state callback such as
+``applyInPandasWithState`` would call Python once per key and batch and hold
+a key's whole batch in one frame.)
 
-Totals per key are kept as versioned state (batch ``n`` reads version
-``n - 1`` and overwrites version ``n``), so a replayed batch writes the same
-output and state, and the state never expires.
+State is one table per batch id (batch ``n`` reads version ``n - 1`` and
+overwrites version ``n``, and each batch overwrites its own output folder),
+so a replayed batch writes the same rows, and state never expires.
+Micro-batches are taken in arrival order: files land in the order of the
+rows they hold.
 """
 
 from __future__ import annotations
@@ -63,3 +68,116 @@ class RunningCountJob:
 
     def output(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path).drop("batch")
+
+
+class RunningFoldJob:
+    """Micro-batch job: after every row, its own time and the key's running sum.
+
+    The prefix row of a key carries the sum so far (null while every value
+    was null), so the block-split running sum continues it exactly.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "sensor_id",
+                 order: str = "seq", ts: str = "ts", value: str = "vc",
+                 partitions: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key, self.order, self.ts, self.value = key, order, ts, value
+        self.partitions = partitions
+        self.state = BatchVersions(spark, f"{self.root}/state", f"{key} string, total long")
+
+    @property
+    def output_path(self) -> str:
+        return f"{self.root}/out"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key, order, ts, value = self.key, self.order, self.ts, self.value
+        rows = batch.select(order, key, ts, F.col(value).cast("bigint").alias(value),
+                            F.lit(True).alias("_real"))
+        previous = self.state.read(batch_id - 1)
+        prefix = (previous.join(rows.select(key).distinct(), key, "left_semi")
+                  .select(F.lit(None).cast("bigint").alias(order), key,
+                          F.lit(None).cast("bigint").alias(ts), F.col("total").alias(value),
+                          F.lit(False).alias("_real")))
+        name = f"{value}_sum"
+        folded = running(rows.unionByName(prefix), order, [Running(name, "sum", value)],
+                         keys=[key], partitions=self.partitions)
+        stage = f"{self.root}/folded/batch={batch_id}"
+        folded.write.mode("overwrite").parquet(stage)
+        folded = self.spark.read.parquet(stage).where("_real")
+        folded.select(order, key, ts, name).write.mode("overwrite").parquet(
+            f"{self.output_path}/batch={batch_id}")
+        latest = folded.groupBy(key).agg(F.max_by(name, order).alias("total"))
+        untouched = previous.join(latest.select(key), key, "left_anti")
+        self.state.write(latest.unionByName(untouched), batch_id)
+
+    def output(self) -> DataFrame:
+        return self.spark.read.parquet(self.output_path).drop("batch")
+
+
+class CountWindowJob:
+    """Micro-batch job: every full window of ``size`` consecutive rows of a key, once.
+
+    The prefix row of a key carries the rows seen so far (which continues the
+    numbering) and the count, sum and non-null count of the key's open,
+    partial window, which joins the window its next rows complete.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, size: int = 5, key: str = "sensor_id",
+                 order: str = "seq", ts: str = "ts", value: str = "vc",
+                 partitions: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.size = size
+        self.key, self.order, self.ts, self.value = key, order, ts, value
+        self.partitions = partitions
+        self.state = BatchVersions(
+            spark, f"{self.root}/state",
+            f"{key} string, rows long, part_rows long, part_sum long, part_filled long")
+
+    @property
+    def output_path(self) -> str:
+        return f"{self.root}/out"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key, order, ts, value, size = self.key, self.order, self.ts, self.value, self.size
+        rows = batch.select(order, key, ts, F.lit(1).cast("bigint").alias("_w"),
+                            F.lit(1).cast("bigint").alias("_c"),
+                            F.coalesce(F.col(value).cast("bigint"), F.lit(0)).alias("_v"),
+                            F.col(value).isNotNull().cast("bigint").alias("_f"))
+        previous = self.state.read(batch_id - 1)
+        prefix = (previous.join(rows.select(key).distinct(), key, "left_semi")
+                  .select(F.lit(None).cast("bigint").alias(order), key,
+                          F.lit(None).cast("bigint").alias(ts), F.col("rows").alias("_w"),
+                          F.col("part_rows").alias("_c"), F.col("part_sum").alias("_v"),
+                          F.col("part_filled").alias("_f")))
+        numbered = running(rows.unionByName(prefix), order, [Running("_rn", "sum", "_w")],
+                           keys=[key], partitions=self.partitions)
+        windows = (numbered.withColumn("window_no", F.floor((F.col("_rn") - 1) / size)
+                                       .cast("bigint"))
+                   .groupBy(key, "window_no")
+                   .agg(F.sum("_c").alias("_c"), F.sum("_v").alias("_v"),
+                        F.sum("_f").alias("_f"), F.max_by(ts, order).alias(ts),
+                        F.max("_rn").alias("_rn")))
+        stage = f"{self.root}/windows/batch={batch_id}"
+        windows.write.mode("overwrite").parquet(stage)
+        windows = self.spark.read.parquet(stage)
+        (windows.where(F.col("_c") == size)
+         .select(key, "window_no", ts,
+                 F.when(F.col("_f") > 0, F.col("_v")).alias(f"{value}_sum"))
+         .write.mode("overwrite").parquet(f"{self.output_path}/batch={batch_id}"))
+        open_part = F.when(F.col("_c") < size, F.col("_c")).otherwise(F.lit(0))
+        latest = (windows.groupBy(key)
+                  .agg(F.max("_rn").alias("rows"),
+                       F.max_by(F.struct(open_part.alias("part_rows"),
+                                         F.when(F.col("_c") < size, F.col("_v"))
+                                         .otherwise(F.lit(0)).alias("part_sum"),
+                                         F.when(F.col("_c") < size, F.col("_f"))
+                                         .otherwise(F.lit(0)).alias("part_filled")),
+                                "window_no").alias("_p"))
+                  .select(key, "rows", "_p.part_rows", "_p.part_sum", "_p.part_filled"))
+        untouched = previous.join(latest.select(key), key, "left_anti")
+        self.state.write(latest.unionByName(untouched), batch_id)
+
+    def output(self) -> DataFrame:
+        return self.spark.read.parquet(self.output_path).drop("batch")

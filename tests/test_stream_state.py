@@ -15,8 +15,8 @@ from gaugeflow.operators.count_windows import count_windows, reduce_aggregates
 from gaugeflow.operators.running import running_reduce
 from gaugeflow.schemas import PARSED_READING
 from gaugeflow.sources.tables import read_landing_stream
-from gaugeflow.streaming import keyed_state
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
+from gaugeflow.streaming.running_stream import CountWindowJob, RunningFoldJob
 from gaugeflow.streaming.runner import append_parquet, for_each_batch
 
 ARROW_READING = pa.schema([("seq", pa.int64()), ("sensor_id", pa.string()),
@@ -51,31 +51,41 @@ def cut(rows, sizes):
     return out
 
 
+def _run_job(spark, make_job, landing, ckpt, max_files):
+    job = make_job()
+    stream = read_landing_stream(spark, landing, PARSED_READING, max_files_per_trigger=max_files)
+    for_each_batch(stream, job.process, ckpt)
+    return job
+
+
 def test_running_fold_stream_any_cuts_and_restart(spark, scratch):
     expected = rows_of(running_reduce(spark.createDataFrame(READINGS, PARSED_READING)))
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    first, second = READINGS[:25], READINGS[25:]
-    land(landing, cut(first, [1, 7, 17]))
-    stream = read_landing_stream(spark, landing, PARSED_READING, max_files_per_trigger=1)
-    append_parquet(keyed_state.running_fold_stream(stream), out, ckpt)
-    land(landing, cut(second, [20, 15]), start=3)
-    stream = read_landing_stream(spark, landing, PARSED_READING, max_files_per_trigger=2)
-    append_parquet(keyed_state.running_fold_stream(stream), out, ckpt)
-    assert rows_of(spark.read.parquet(out)) == expected
+    landing, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+
+    def make():
+        return RunningFoldJob(spark, f"{scratch}/job", partitions=3)
+
+    land(landing, cut(READINGS[:25], [1, 7, 17]))
+    _run_job(spark, make, landing, ckpt, 1)
+    land(landing, cut(READINGS[25:], [20, 15]), start=3)
+    job = _run_job(spark, make, landing, ckpt, 2)
+    assert rows_of(job.output().select("seq", "sensor_id", "ts", "vc_sum")) == expected
 
 
 def test_count_window_stream_any_cuts_and_restart(spark, scratch):
     batch = spark.createDataFrame(READINGS, PARSED_READING)
     expected = rows_of(count_windows(batch, "sensor_id", "seq", 5, reduce_aggregates())
                        .select("sensor_id", "window_no", "ts", "vc_sum"))
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    landing, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+
+    def make():
+        return CountWindowJob(spark, f"{scratch}/job", partitions=2)
+
     land(landing, cut(READINGS[:13], [2, 11]))
-    stream = read_landing_stream(spark, landing, PARSED_READING, max_files_per_trigger=1)
-    append_parquet(keyed_state.count_window_stream(stream), out, ckpt)
+    _run_job(spark, make, landing, ckpt, 1)
     land(landing, cut(READINGS[13:], [3, 30, 14]), start=2)
-    stream = read_landing_stream(spark, landing, PARSED_READING, max_files_per_trigger=1)
-    append_parquet(keyed_state.count_window_stream(stream), out, ckpt)
-    assert rows_of(spark.read.parquet(out)) == expected
+    job = _run_job(spark, make, landing, ckpt, 1)
+    assert rows_of(job.output().select("sensor_id", "window_no", "ts", "vc_sum")) == expected
 
 
 # One sensor; window 10 s, disorder 3 s, lateness 2 s: rows in arrival order.
