@@ -25,6 +25,9 @@ from gaugeflow.plans.readings import (COUNT_WINDOW_REDUCE_SQL, RUNNING_REDUCE_SQ
                                       on_time_counts_sql)
 from gaugeflow.plans.text import RUNNING_WORD_COUNT_IN_LINE_ORDER_SQL, WORD_COUNT_SQL
 from gaugeflow.session import work_root
+from gaugeflow.sinks.rolling_text import FORMAT as ROLLING_TEXT
+from gaugeflow.sinks.rolling_text import read_rolled_lines
+from gaugeflow.sinks.rolling_text import register as register_rolling_text
 from gaugeflow.sinks.search_index import FileBulkSender
 from gaugeflow.sources.message_log import OffsetHighWater, value_strings
 from gaugeflow.sources.tables import read_table_stream
@@ -39,7 +42,7 @@ DISORDER_SECONDS = 3
 LATENESS_SECONDS = 2
 CUSTOM_WATERMARK_DELAY_SECONDS = 5
 NATIVE_WATERMARK_DELAY = "3 seconds"
-ROLL_RECORDS = 100_000
+CHECKPOINT_INTERVAL = "2 seconds"
 
 
 def _sink(spark: SparkSession, root: str) -> DataFrame:
@@ -302,28 +305,40 @@ def topic_value_stream(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{root}/out").select("partition", "offset", "value")
 
 
-def read_buckets(spark: SparkSession, out: str) -> DataFrame:
-    """Committed lines of a bucketed text sink as ``bucket, line``."""
-    return (spark.read.schema("value string, bucket string").option("lineSep", "\n").text(out)
-            .select("bucket", F.col("value").alias("line")))
-
-
 def hourly_bucketed_file_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed lines written as text, one folder per arrival hour, exactly once."""
+    """Raw feed lines written as text, one folder per arrival hour, exactly once.
+
+    Part files roll after 1 MiB or 1 minute and are named
+    ``part-<batch>-<task>-<n>.log``; they become visible when their
+    micro-batch commits.
+    """
     root = work_root(spark, "hourly_bucketed_file_sink")
     lines = read_table_stream(spark, folder, "sensor_lines").select(
         F.col("line").alias("value"),
         F.date_format("received_at", "yyyy-MM-dd HH").alias("bucket"))
-    writer = (lines.writeStream.format("text").outputMode("append")
-              .option("path", f"{root}/out").option("maxRecordsPerFile", str(ROLL_RECORDS))
-              .partitionBy("bucket"))
-    run(writer, f"{root}/checkpoint")
-    return read_buckets(spark, f"{root}/out")
+    hourly_text_archive(lines, f"{root}/out", f"{root}/checkpoint")
+    return read_rolled_lines(spark, f"{root}/out")
+
+
+def hourly_text_archive(lines: DataFrame, out: str, checkpoint: str,
+                        available_now: bool = True):
+    """Write a stream of ``value, bucket`` rows as rolled ``.log`` files per bucket.
+
+    Run continuously (``available_now=False``), each micro-batch commits every
+    2 seconds, like a checkpoint interval; otherwise the query processes what
+    is there and stops.
+    """
+    register_rolling_text(lines.sparkSession)
+    writer = (lines.writeStream.format(ROLLING_TEXT).outputMode("append")
+              .option("path", out).option("prefix", "part").option("suffix", ".log"))
+    return run(writer, checkpoint, available_now=available_now,
+               processing_time=CHECKPOINT_INTERVAL)
 
 
 def topic_hourly_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Message-log records archived as text lines in hourly folders of record time."""
     root = work_root(spark, "topic_hourly_file_sink")
+    register_rolling_text(spark)
     high_water = OffsetHighWater(spark, f"{root}/high_water")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -332,14 +347,12 @@ def topic_hourly_file_sink(spark: SparkSession, folder: str) -> DataFrame:
         (fresh.select(F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
                       utc_text(seconds - F.pmod(seconds, F.lit(3600)), "yyyy-MM-dd HH")
                       .alias("bucket"))
-         .write.mode("overwrite").option("maxRecordsPerFile", str(ROLL_RECORDS))
-         .partitionBy("bucket").text(f"{root}/out/batch={batch_id}"))
+         .write.format(ROLLING_TEXT).mode("append").option("path", f"{root}/out")
+         .option("batch_id", str(batch_id)).save())
 
     for_each_batch(read_table_stream(spark, folder, "feed_records"), process,
                    f"{root}/checkpoint")
-    return (spark.read.schema("value string, batch string, bucket string")
-            .option("lineSep", "\n").text(f"{root}/out")
-            .select("bucket", F.col("value").alias("line")))
+    return read_rolled_lines(spark, f"{root}/out")
 
 
 def sensor_index_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
