@@ -8,7 +8,6 @@ matter).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.operators.running import running_word_count, tokens_in_order
 from gaugeflow.plans.shared import text_word_counts
@@ -72,16 +71,3 @@ def table_running_word_count(lines: DataFrame) -> DataFrame:
     """Running per-word count over lines taken in ``line_id`` order."""
     tokens = tokens_in_order(lines, keep=("line_id",))
     return running_word_count(tokens, ["line_id", "pos"]).select("line_id", "pos", "word", "n")
-
-
-def word_totals(lines: DataFrame) -> DataFrame:
-    return text_word_counts(lines)
-
-
-def lines_with_numbers(spark: SparkSession, inbox: str) -> DataFrame:
-    """Lines of the files under ``inbox`` with file name and 1-based line number."""
-    return read_text_lines(spark, inbox).select("file_name", "line_no", "line")
-
-
-def lines_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    return text_lines(spark, folder).select("line_id", F.col("line"))
