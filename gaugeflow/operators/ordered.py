@@ -9,8 +9,9 @@ on one core.
 
 Here the rows are range-partitioned on ``(keys..., order)`` into ``P``
 partitions, so a hot key is cut into many contiguous blocks. Each task sorts
-its block and runs the prefix locally in one vectorised pass (numpy inside
-``mapInPandas``; a window function would need a second full shuffle). What a
+its block and runs the prefix locally in one vectorised pass (numpy over
+Arrow batches in ``mapInArrow``; a window function would need a second full
+shuffle). What a
 block misses is the total of its *first* key over earlier blocks: every other
 key of a block starts inside it. Those carries come from per-block summaries
 of at most ``keys + P`` rows, reduced to one row per block, so the table that
@@ -33,6 +34,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,56 +82,75 @@ def _prepared(df: DataFrame, specs: list[Running]) -> DataFrame:
     return out
 
 
+def _key_changes(batch, keys: list[str]) -> np.ndarray:
+    """``change[i]`` is True where row ``i`` starts a new key (nulls equal each other)."""
+    n = batch.num_rows
+    change = np.zeros(n, dtype=bool)
+    for key in keys:
+        column = batch.column(key)
+        if n > 1:
+            this, prev = column.slice(1), column.slice(0, n - 1)
+            differs = pc.fill_null(pc.not_equal(this, prev), True)
+            both_null = pc.and_(pc.is_null(this), pc.is_null(prev))
+            differs = pc.and_(differs, pc.invert(both_null))
+            change[1:] |= differs.to_numpy(zero_copy_only=False)
+    return change
+
+
+def _first_key(batch, keys: list[str], row: int) -> tuple:
+    return tuple(batch.column(key)[row].as_py() for key in keys)
+
+
+def _int64(batch, name: str) -> np.ndarray:
+    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _nullable(values: np.ndarray, missing: np.ndarray):
+    return pa.array(values, type=pa.int64(), mask=missing)
+
+
 def _local_pass(keys: list[str], specs: list[Running], out_names: list[str]):
-    """Per-partition function: prefix of each sorted block, batch after batch."""
+    """Per-partition function: prefix of each sorted block, batch after batch.
+
+    Works on Arrow record batches: pass-through columns are handed back
+    untouched (no pandas conversion, so large integers and nulls survive
+    exactly), and only the key and value columns are read into numpy.
+    """
 
     def run(batches):
         last_key = None
         totals = None
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            if keys:
-                change = np.zeros(n, dtype=bool)
-                for key in keys:
-                    values = pdf[key].to_numpy(dtype=object)
-                    change[1:] |= values[1:] != values[:-1]
-                first = tuple(pdf[key].iat[0] for key in keys)
-                change[0] = last_key is None or first != last_key
-            else:
-                change = np.zeros(n, dtype=bool)
-                change[0] = last_key is None
+            change = _key_changes(batch, keys)
+            change[0] = last_key is None or (bool(keys) and _first_key(batch, keys, 0) != last_key)
             group = np.cumsum(change)
             continues = not change[0]
-            out = {}
+            head = group == group[0]
+            columns = [batch.column(name) for name in out_names]
             new_totals = []
             for i, spec in enumerate(specs):
                 carry = totals[i] if continues else None
                 if spec.kind == "count":
-                    ones = pd.Series(np.ones(n, dtype=np.int64))
-                    local = ones.groupby(group).cumsum().to_numpy()
+                    local = pd.Series(np.ones(n, dtype=np.int64)).groupby(group).cumsum().to_numpy()
                     if carry is not None:
-                        local = local + np.where(group == group[0], carry, 0)
-                    out[spec.name] = local
+                        local = local + np.where(head, carry, 0)
+                    columns.append(pa.array(local, type=pa.int64()))
                     new_totals.append(int(local[-1]))
                 elif spec.kind == "sum":
-                    v = pd.Series(pdf[f"_v{i}"].to_numpy(dtype=np.int64))
-                    c = pd.Series(pdf[f"_n{i}"].to_numpy(dtype=np.int64))
-                    s = v.groupby(group).cumsum().to_numpy()
-                    k = c.groupby(group).cumsum().to_numpy()
+                    v = pd.Series(_int64(batch, f"_v{i}")).groupby(group).cumsum().to_numpy()
+                    k = pd.Series(_int64(batch, f"_n{i}")).groupby(group).cumsum().to_numpy()
                     if carry is not None:
-                        head = group == group[0]
-                        s = s + np.where(head, carry[0], 0)
+                        v = v + np.where(head, carry[0], 0)
                         k = k + np.where(head, carry[1], 0)
-                    out[spec.name] = pd.array(np.where(k > 0, s, 0), dtype="Int64")
-                    out[spec.name][k == 0] = pd.NA
-                    new_totals.append((int(s[-1]), int(k[-1])))
+                    columns.append(_nullable(v, k == 0))
+                    new_totals.append((int(v[-1]), int(k[-1])))
                 else:
-                    m = pd.Series(pdf[f"_m{i}"].to_numpy(dtype=np.int64))
+                    m = pd.Series(_int64(batch, f"_m{i}"))
                     inclusive = m.groupby(group).cummax().to_numpy()
                     if carry is not None:
-                        head = group == group[0]
                         inclusive = np.where(head, np.maximum(inclusive, carry), inclusive)
                     if spec.kind == "max":
                         value = inclusive
@@ -137,16 +159,11 @@ def _local_pass(keys: list[str], specs: list[Running], out_names: list[str]):
                         value[1:] = inclusive[:-1]
                         value[0] = carry if carry is not None else _LONG_MIN
                         value[1:][change[1:]] = _LONG_MIN
-                    series = pd.array(value, dtype="Int64")
-                    series[value == _LONG_MIN] = pd.NA
-                    out[spec.name] = series
+                    columns.append(_nullable(value, value == _LONG_MIN))
                     new_totals.append(int(inclusive[-1]))
             totals = new_totals
-            last_key = tuple(pdf[key].iat[-1] for key in keys) if keys else ()
-            result = pdf[out_names].copy() if out_names else pd.DataFrame(index=pdf.index)
-            for name, values in out.items():
-                result[name] = values
-            yield result
+            last_key = _first_key(batch, keys, n - 1) if keys else ()
+            yield pa.RecordBatch.from_arrays(columns, names=[*out_names, *[s.name for s in specs]])
 
     return run
 
@@ -212,7 +229,7 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
     for spec in specs:
         fields.append(T.StructField(spec.name, T.LongType()))
     local = (ranged.sortWithinPartitions(*keys, *order)
-             .mapInPandas(_local_pass(keys, specs, out_names), T.StructType(fields)))
+             .mapInArrow(_local_pass(keys, specs, out_names), T.StructType(fields)))
     stored = work_root(df.sparkSession, "running_blocks")
     local.write.parquet(stored)
     local = df.sparkSession.read.parquet(stored)

@@ -1,10 +1,12 @@
 """Streaming jobs: tables read as file streams, run to completion, output read back.
 
 Each job reads its input folder as a Structured Streaming source with an
-explicit schema, writes through a checkpointed sink under a fresh folder in
-the shared work area, and returns the committed output as a batch
-DataFrame. ``availableNow`` makes a run process everything present and stop;
-re-running with the same checkpoint resumes where the last run committed.
+explicit schema, writes through a checkpointed sink, and returns the
+committed output as a batch DataFrame. ``availableNow`` makes a run process
+everything present and stop. Output, checkpoint and state live under
+``root``, by default a fresh folder in the shared work area; calling a job
+again with the same ``root`` resumes where its last run committed, with no
+row lost or repeated.
 """
 
 from __future__ import annotations
@@ -57,43 +59,49 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------- keyed running state
 
-def running_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
+def running_reduce_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-sensor running fold over the readings stream, one row per reading."""
-    root = work_root(spark, "running_reduce_stream")
+    root = root or work_root(spark, "running_reduce_stream")
     job = RunningFoldJob(spark, f"{root}/job")
     for_each_batch(read_table_stream(spark, folder, "readings"), job.process,
                    f"{root}/checkpoint")
     return job.output().select("seq", "sensor_id", "ts", "vc_sum")
 
 
-def _count_windows(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    root = work_root(spark, name)
+def _count_windows(spark: SparkSession, stream: DataFrame, name: str,
+                   root: str | None = None) -> DataFrame:
+    root = root or work_root(spark, name)
     job = CountWindowJob(spark, f"{root}/job")
     for_each_batch(stream, job.process, f"{root}/checkpoint")
     return job.output().select("sensor_id", "window_no", "ts", "vc_sum")
 
 
-def count_window_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
+def count_window_reduce_stream(spark: SparkSession, folder: str,
+                               root: str | None = None) -> DataFrame:
     """Count windows of 5 readings per sensor over the readings stream."""
     return _count_windows(spark, read_table_stream(spark, folder, "readings"),
-                          "count_window_reduce_stream")
+                          "count_window_reduce_stream", root)
 
 
-def feed_count_window_reduce(spark: SparkSession, folder: str) -> DataFrame:
+def feed_count_window_reduce(spark: SparkSession, folder: str,
+                             root: str | None = None) -> DataFrame:
     """Parsed line feed: every 5 readings of a sensor give its last time and level sum."""
-    return _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_reduce")
+    return _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_reduce",
+                          root)
 
 
-def feed_count_window_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+def feed_count_window_aggregate(spark: SparkSession, folder: str,
+                                root: str | None = None) -> DataFrame:
     """Parsed line feed: every 5 readings of a sensor give the level sum as text."""
-    windows = _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_aggregate")
+    windows = _count_windows(spark, _parsed_feed(spark, folder), "feed_count_window_aggregate",
+                             root)
     return windows.select("sensor_id", "window_no",
                           F.col("vc_sum").cast("string").alias("vc_sum_text"))
 
 
-def feed_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def feed_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running per-word count for every token of the line stream, in line order."""
-    root = work_root(spark, "feed_word_count")
+    root = root or work_root(spark, "feed_word_count")
     tokens = tokens_in_order(read_table_stream(spark, folder, "text_lines"), keep=("line_id",))
     job = RunningCountJob(spark, f"{root}/job", "word", ["line_id", "pos"], ["line_id", "pos"])
     for_each_batch(tokens, job.process, f"{root}/checkpoint")
@@ -103,8 +111,9 @@ def feed_word_count(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------- exact event-time windows
 
 def _run_window_job(spark: SparkSession, stream: DataFrame, name: str, disorder: int,
-                    lateness: int, finish: bool, columns: list[str]) -> EventTimeWindowJob:
-    root = work_root(spark, name)
+                    lateness: int, finish: bool, columns: list[str],
+                    root: str | None = None) -> EventTimeWindowJob:
+    root = root or work_root(spark, name)
     job = EventTimeWindowJob(spark, f"{root}/job", WINDOW_SECONDS, disorder, lateness,
                              columns=columns)
     for_each_batch(stream, job.process, f"{root}/checkpoint")
@@ -113,33 +122,35 @@ def _run_window_job(spark: SparkSession, stream: DataFrame, name: str, disorder:
     return job
 
 
-def window_firings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def window_firings_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Exact firings over the readings stream; the dropped rows go to a late-row table."""
     stream = read_table_stream(spark, folder, "readings")
     job = _run_window_job(spark, stream, "window_firings_stream", DISORDER_SECONDS,
                           LATENESS_SECONDS, False,
-                          ["seq", "sensor_id", "ts", "vc", "arrived_at", "feed"])
+                          ["seq", "sensor_id", "ts", "vc", "arrived_at", "feed"], root)
     return job.firings()
 
 
 def _feed_job(spark: SparkSession, folder: str, name: str, disorder: int,
-              lateness: int) -> EventTimeWindowJob:
+              lateness: int, root: str | None = None) -> EventTimeWindowJob:
     stream = _parsed_feed(spark, folder).select("seq", "sensor_id", "ts", "vc")
     return _run_window_job(spark, stream, name, disorder, lateness, True,
-                           ["seq", "sensor_id", "ts", "vc"])
+                           ["seq", "sensor_id", "ts", "vc"], root)
 
 
-def feed_out_of_order_window_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_out_of_order_window_report(spark: SparkSession, folder: str,
+                                    root: str | None = None) -> DataFrame:
     """Every firing of 10 s windows with 3 s disorder and 2 s lateness over the line feed."""
     job = _feed_job(spark, folder, "feed_out_of_order_window_report", DISORDER_SECONDS,
-                    LATENESS_SECONDS)
+                    LATENESS_SECONDS, root)
     return job.firings()
 
 
-def feed_closed_window_rows(spark: SparkSession, folder: str) -> DataFrame:
+def feed_closed_window_rows(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
     """The late-row output of the out-of-order feed job."""
     job = _feed_job(spark, folder, "feed_closed_window_rows", DISORDER_SECONDS,
-                    LATENESS_SECONDS)
+                    LATENESS_SECONDS, root)
     return job.late_rows().select("seq", "sensor_id", "ts", "vc")
 
 
@@ -148,23 +159,28 @@ def _first_firings(job: EventTimeWindowJob) -> DataFrame:
             .select("sensor_id", "window_start", "window_end", "n"))
 
 
-def feed_monotonic_window_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_monotonic_window_report(spark: SparkSession, folder: str,
+                                 root: str | None = None) -> DataFrame:
     """Window counts assuming in-order time; rows behind the watermark vanish."""
-    return _first_firings(_feed_job(spark, folder, "feed_monotonic_window_report", 0, 0))
+    return _first_firings(_feed_job(spark, folder, "feed_monotonic_window_report", 0, 0,
+                                    root))
 
 
-def feed_custom_watermark_window_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_custom_watermark_window_report(spark: SparkSession, folder: str,
+                                        root: str | None = None) -> DataFrame:
     """Window counts under a per-row watermark 5 s behind the largest time seen."""
     return _first_firings(_feed_job(spark, folder, "feed_custom_watermark_window_report",
-                                    CUSTOM_WATERMARK_DELAY_SECONDS, 0))
+                                    CUSTOM_WATERMARK_DELAY_SECONDS, 0, root))
 
 
-def topic_event_time_windows(spark: SparkSession, folder: str) -> DataFrame:
+def topic_event_time_windows(spark: SparkSession, folder: str,
+                             root: str | None = None) -> DataFrame:
     """Final per-sensor window counts from message-log records after lateness handling."""
-    root = work_root(spark, "topic_event_time_windows")
+    root = root or work_root(spark, "topic_event_time_windows")
     high_water = OffsetHighWater(spark, f"{root}/high_water")
     job = EventTimeWindowJob(spark, f"{root}/job", WINDOW_SECONDS, DISORDER_SECONDS,
-                             LATENESS_SECONDS, order=["record_time", "topic", "partition", "offset"],
+                             LATENESS_SECONDS,
+                             order=["record_time", "topic", "partition", "offset"],
                              columns=["topic", "partition", "offset", "record_time",
                                       "sensor_id", "ts", "vc"])
 
@@ -180,13 +196,14 @@ def topic_event_time_windows(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.max("n").alias("n")))
 
 
-def native_watermark_window_counts(spark: SparkSession, folder: str) -> DataFrame:
+def native_watermark_window_counts(spark: SparkSession, folder: str,
+                                   root: str | None = None) -> DataFrame:
     """Cheap streaming window counts with Spark's watermark (3 s delay), appended when closed.
 
     The watermark moves between micro-batches, so counts can include rows
     the per-row rule would drop; each window is appended once.
     """
-    root = work_root(spark, "native_watermark_window_counts")
+    root = root or work_root(spark, "native_watermark_window_counts")
     stream = read_table_stream(spark, folder, "readings")
     counts = _native_window_counts(stream, NATIVE_WATERMARK_DELAY)
     append_parquet(counts, f"{root}/out", f"{root}/checkpoint")
@@ -205,14 +222,15 @@ def _native_window_counts(stream: DataFrame, delay: str) -> DataFrame:
 FEEDS = ("gw-north", "gw-south", "gw-east", "gw-west", "gw-backup")
 
 
-def multi_feed_idle_windows(spark: SparkSession, folder: str) -> DataFrame:
+def multi_feed_idle_windows(spark: SparkSession, folder: str,
+                            root: str | None = None) -> DataFrame:
     """Window counts over several gateway feeds where a silent feed holds nobody back.
 
     The feeds are merged first and one watermark is put on the merge, so it
     follows the newest event time of any feed: a gateway that goes quiet
     cannot stall the other gateways' windows.
     """
-    root = work_root(spark, "multi_feed_idle_windows")
+    root = root or work_root(spark, "multi_feed_idle_windows")
     readings = read_table_stream(spark, folder, "readings")
     feeds = [readings.where(F.col("feed") == name) for name in FEEDS]
     merged = feeds[0]
@@ -225,9 +243,10 @@ def multi_feed_idle_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------- processing-time windows
 
-def _clock_window_counts(spark: SparkSession, stream: DataFrame, clock, name: str) -> DataFrame:
+def _clock_window_counts(spark: SparkSession, stream: DataFrame, clock, name: str,
+                         root: str | None = None) -> DataFrame:
     """Per-sensor counts per 10 s of ``clock``, summed over the micro-batches' partials."""
-    root = work_root(spark, name)
+    root = root or work_root(spark, name)
     stamped = stream.withColumn("_clock", clock)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -243,23 +262,26 @@ def _clock_window_counts(spark: SparkSession, stream: DataFrame, clock, name: st
 
 
 def feed_processing_time_window_report(spark: SparkSession, folder: str,
-                                       clock: str = "received_at") -> DataFrame:
+                                       clock: str = "received_at",
+                                       root: str | None = None) -> DataFrame:
     """Per-sensor counts per 10 s of arrival time over the parsed line feed."""
     return _clock_window_counts(spark, _parsed_feed(spark, folder), F.col(clock),
-                                "feed_processing_time_window_report")
+                                "feed_processing_time_window_report", root)
 
 
-def processing_time_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+def processing_time_window_stream(spark: SparkSession, folder: str,
+                                  root: str | None = None) -> DataFrame:
     """Per-sensor counts per 10 s of the wall clock while the line feed streams in."""
     return _clock_window_counts(spark, _parsed_feed(spark, folder), F.current_timestamp(),
-                                "processing_time_window_stream")
+                                "processing_time_window_stream", root)
 
 
 # ------------------------------------------------------------ ingest, sinks
 
-def sensor_line_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_line_ingest_stream(spark: SparkSession, folder: str,
+                              root: str | None = None) -> DataFrame:
     """Landed sensor lines ingested into a typed table and a quarantine, once each."""
-    root = work_root(spark, "sensor_line_ingest_stream")
+    root = root or work_root(spark, "sensor_line_ingest_stream")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         valid, rejects = feed_plans.ingest_lines(batch)
@@ -271,9 +293,13 @@ def sensor_line_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/readings").drop("batch")
 
 
-def topic_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Both topics decoded and parsed into typed readings once per record; bad values quarantined."""
-    root = work_root(spark, "topic_reading_ingest")
+def topic_reading_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Both topics decoded and parsed into typed readings once per record.
+
+    Rejected records (null, invalid UTF-8 or a malformed line) go to a
+    quarantine table with their reason.
+    """
+    root = root or work_root(spark, "topic_reading_ingest")
     high_water = OffsetHighWater(spark, f"{root}/high_water")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -291,9 +317,9 @@ def topic_reading_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_value_stream(spark: SparkSession, folder: str,
-                       topic: str = topic_plans.MAIN_TOPIC) -> DataFrame:
+                       topic: str = topic_plans.MAIN_TOPIC, root: str | None = None) -> DataFrame:
     """Values of one topic as strings, once per record, in arrival order."""
-    root = work_root(spark, "topic_value_stream")
+    root = root or work_root(spark, "topic_value_stream")
     high_water = OffsetHighWater(spark, f"{root}/high_water")
     records = read_table_stream(spark, folder, "feed_records").where(F.col("topic") == topic)
 
@@ -305,14 +331,15 @@ def topic_value_stream(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{root}/out").select("partition", "offset", "value")
 
 
-def hourly_bucketed_file_sink(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_bucketed_file_sink(spark: SparkSession, folder: str,
+                              root: str | None = None) -> DataFrame:
     """Raw feed lines written as text, one folder per arrival hour, exactly once.
 
     Part files roll after 1 MiB or 1 minute and are named
     ``part-<batch>-<task>-<n>.log``; they become visible when their
     micro-batch commits.
     """
-    root = work_root(spark, "hourly_bucketed_file_sink")
+    root = root or work_root(spark, "hourly_bucketed_file_sink")
     lines = read_table_stream(spark, folder, "sensor_lines").select(
         F.col("line").alias("value"),
         F.date_format("received_at", "yyyy-MM-dd HH").alias("bucket"))
@@ -335,9 +362,9 @@ def hourly_text_archive(lines: DataFrame, out: str, checkpoint: str,
                processing_time=CHECKPOINT_INTERVAL)
 
 
-def topic_hourly_file_sink(spark: SparkSession, folder: str) -> DataFrame:
+def topic_hourly_file_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Message-log records archived as text lines in hourly folders of record time."""
-    root = work_root(spark, "topic_hourly_file_sink")
+    root = root or work_root(spark, "topic_hourly_file_sink")
     register_rolling_text(spark)
     high_water = OffsetHighWater(spark, f"{root}/high_water")
 
@@ -355,9 +382,10 @@ def topic_hourly_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_rolled_lines(spark, f"{root}/out")
 
 
-def sensor_index_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_index_upsert_stream(spark: SparkSession, folder: str,
+                               root: str | None = None) -> DataFrame:
     """Streaming index upsert: each micro-batch sends only the latest reading per sensor."""
-    root = work_root(spark, "sensor_index_upsert_stream")
+    root = root or work_root(spark, "sensor_index_upsert_stream")
     sender = FileBulkSender(f"{root}/index")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -368,9 +396,10 @@ def sensor_index_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plans.index_rows(spark, sender.content(spark))
 
 
-def word_count_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_totals_stream(spark: SparkSession, folder: str,
+                             root: str | None = None) -> DataFrame:
     """A per-word total kept up to date every micro-batch; the latest total per word wins."""
-    root = work_root(spark, "word_count_totals_stream")
+    root = root or work_root(spark, "word_count_totals_stream")
     tokens = tokens_in_order(read_table_stream(spark, folder, "text_lines"), keep=())
     totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -384,9 +413,9 @@ def word_count_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- joins, merges
 
-def keyed_join_stream(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_join_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Registrations and calibrations joined as two streams; state never expires."""
-    root = work_root(spark, "keyed_join_stream")
+    root = root or work_root(spark, "keyed_join_stream")
     regs = read_table_stream(spark, folder, "registrations").where(
         F.col("device_no").isNotNull()).select("reg_id", "device_no", "name").alias("r")
     cals = read_table_stream(spark, folder, "calibrations").where(
@@ -398,13 +427,13 @@ def keyed_join_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _sink(spark, root)
 
 
-def connected_co_map(spark: SparkSession, folder: str) -> DataFrame:
+def connected_co_map(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """A number feed and a text feed merged, then merged with a live line feed.
 
     Each output row carries its origin chain: ``outer`` is ``merged`` or
     ``live`` and ``inner`` is ``number``, ``letter`` or null.
     """
-    root = work_root(spark, "connected_co_map")
+    root = root or work_root(spark, "connected_co_map")
     numbers = read_table_stream(spark, folder, "number_lines")
     number_feed = numbers.where(F.col("feed") == "odd-gauge")
     letter_feed = numbers.where(F.col("feed") == "manual")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gaugeflow.paths import is_directory
 from gaugeflow.schemas import TABLE_SCHEMAS
 
 
@@ -31,12 +32,15 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` kept as ``<folder>/<name>.parquet``.
 
-    The folder is watched for files named like the table, so a landing
-    folder that receives ``<name>.parquet`` part files, or one holding the
-    table as a single file, are read the same way. Each file enters exactly
-    one micro-batch, and the source's offset log makes restarts exact.
+    If ``<name>.parquet`` is a folder, it is the table's landing folder and
+    every part file that lands in it is read; if it is a single file, the
+    stream holds that file. Each file enters exactly one micro-batch, and
+    the source's offset log makes restarts exact.
     """
     schema = schema or TABLE_SCHEMAS[name]
+    path = table_path(folder, name)
+    if is_directory(path):
+        return read_landing_stream(spark, path, schema, max_files_per_trigger)
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:

@@ -176,3 +176,15 @@ def test_strict_ingest_fails_on_bad_lines(spark, scratch):
         run_line_ingest(lines, f"{scratch}/t", f"{scratch}/q", strict=True)
     run_line_ingest(lines, f"{scratch}/t", f"{scratch}/q")
     assert [r["reason"] for r in spark.read.parquet(f"{scratch}/q").collect()] == ["ts"]
+
+
+def test_running_keeps_large_integers_and_nulls_exact(spark):
+    big = 2 ** 62
+    rows = [(big + 1, "k", big + 11, None), (big + 3, "k", None, big + 7), (big + 2, None, 5, 1)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long, extra long")
+    out = running(df, "seq", [Running("s", "sum", "v"), Running("m", "max", "v")], keys=["k"],
+                  partitions=2)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == sorted([(big + 1, "k", big + 11, None, big + 11, big + 11),
+                          (big + 3, "k", None, big + 7, big + 11, big + 11),
+                          (big + 2, None, 5, 1, 5, 5)])

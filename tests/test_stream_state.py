@@ -185,3 +185,24 @@ def test_running_count_job_any_cuts_and_restart(spark, scratch):
     stream = read_landing_stream(spark, landing, token_schema, max_files_per_trigger=1)
     for_each_batch(stream, job.process, f"{scratch}/ckpt")
     assert rows_of(job.output().select("line_id", "pos", "word", "n")) == expected
+
+
+def test_registered_stream_resumes_from_its_root(spark, scratch):
+    import pyarrow.parquet as pq_
+
+    from gaugeflow.plans.streams import running_reduce_stream
+    from gaugeflow.schemas import READINGS
+
+    # Two landings of the small readings table; the second run resumes.
+    source = pq_.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "readings.parquet"))
+    half = source.num_rows // 2
+    folder = f"{scratch}/tables"
+    os.makedirs(f"{folder}/readings.parquet")
+    pq_.write_table(source.slice(0, half), f"{folder}/readings.parquet/part-0.parquet")
+    first = running_reduce_stream(spark, folder, root=f"{scratch}/job").count()
+    pq_.write_table(source.slice(half), f"{folder}/readings.parquet/part-1.parquet")
+    os.utime(f"{folder}/readings.parquet/part-1.parquet", (4_000_000_000, 4_000_000_000))
+    whole = spark.createDataFrame(source.to_pandas(), READINGS)
+    out = running_reduce_stream(spark, folder, root=f"{scratch}/job")
+    assert first == half and out.count() == source.num_rows
+    assert rows_of(out) == rows_of(running_reduce(whole))
