@@ -69,7 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     Meant for tests and local runs; on a cluster the setting comes from the
     deployment and is left alone.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
