@@ -135,10 +135,12 @@ def closed_window_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_late_data_outputs(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Classify readings once and write ``firings`` and ``late_rows`` under ``out``."""
-    classified = _classified(spark, folder, DISORDER_SECONDS, LATENESS_SECONDS, READING_COLUMNS)
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
+    """Classify readings once and write ``firings`` and ``late_rows`` under ``out``.
+
+    The running maximum behind the classes is computed once and stored by
+    the ordered pass; both outputs read it from there.
+    """
+    stored = _classified(spark, folder, DISORDER_SECONDS, LATENESS_SECONDS, READING_COLUMNS)
     lateness.window_firings(stored).write.mode("overwrite").parquet(f"{out}/firings")
     lateness.dropped_rows(stored, READING_COLUMNS).write.mode("overwrite").parquet(
         f"{out}/late_rows")

@@ -90,18 +90,16 @@ class EventTimeWindowJob:
         end = window_start(self.ts, size) + size
         cls = (F.when(m.isNull() | (m - b < end), F.lit(ON_TIME))
                .when(m - b < end + l, F.lit(LATE)).otherwise(F.lit(DROPPED)))
-        classified = (marked.withColumn("_m", m).withColumn("window_start", window_start(self.ts, size))
+        classified = (marked.withColumn("_m", m)
+                      .withColumn("window_start", window_start(self.ts, size))
                       .withColumn("class", cls))
-        stage = f"{self.root}/classified/batch={batch_id}"
-        classified.write.mode("overwrite").parquet(stage)
-        classified = spark.read.parquet(stage)
 
         stats = classified.agg(F.max(self.ts).alias("mx"), F.max("_m").alias("fl")).first()
         new_max = _max(prev_max, stats["mx"])
         new_fire = _max(prev_fire, stats["fl"])
 
-        classified.where(F.col("class") == DROPPED).select(*keep).write.mode("overwrite").parquet(
-            f"{self.late_rows_path}/batch={batch_id}")
+        dropped = classified.where(F.col("class") == DROPPED).select(*keep)
+        dropped.write.mode("overwrite").parquet(f"{self.late_rows_path}/batch={batch_id}")
 
         counted = classified.where(F.col("class") != DROPPED).select(
             F.col(self.key).alias("key"), "window_start", "class", *self.order)
@@ -109,11 +107,12 @@ class EventTimeWindowJob:
                          .agg(F.sum((F.col("class") == ON_TIME).cast("bigint")).alias("b_on"),
                               F.sum((F.col("class") == LATE).cast("bigint")).alias("b_late")))
         prev_windows = self.windows.read(batch_id - 1)
+        zero = F.lit(0)
         merged = (prev_windows.join(batch_windows, ["key", "window_start"], "full_outer")
                   .select("key", "window_start",
-                          (F.coalesce("n_on", F.lit(0)) + F.coalesce("b_on", F.lit(0))).alias("n_on"),
-                          F.coalesce("n_late", F.lit(0)).alias("late_before"),
-                          (F.coalesce("n_late", F.lit(0)) + F.coalesce("b_late", F.lit(0))).alias("n_late"),
+                          (F.coalesce("n_on", zero) + F.coalesce("b_on", zero)).alias("n_on"),
+                          F.coalesce("n_late", zero).alias("late_before"),
+                          (F.coalesce("n_late", zero) + F.coalesce("b_late", zero)).alias("n_late"),
                           F.coalesce("fired", F.lit(False)).alias("was_fired")))
         merged.write.mode("overwrite").parquet(f"{self.root}/merged/batch={batch_id}")
         merged = spark.read.parquet(f"{self.root}/merged/batch={batch_id}")

@@ -56,9 +56,6 @@ class RunningCountJob:
         combined = rows.unionByName(prefix_rows)
         counted = running(combined, self.order, [Running("n", "sum", "_w")], keys=[self.key],
                           partitions=self.partitions)
-        stage = f"{self.root}/counted/batch={batch_id}"
-        counted.write.mode("overwrite").parquet(stage)
-        counted = self.spark.read.parquet(stage)
         counted.where("_real").select(*self.keep, self.key, "n").write.mode("overwrite") \
             .parquet(f"{self.output_path}/batch={batch_id}")
         totals = (counted.groupBy(self.key).agg(F.max("n").alias("total"))
@@ -102,9 +99,7 @@ class RunningFoldJob:
         name = f"{value}_sum"
         folded = running(rows.unionByName(prefix), order, [Running(name, "sum", value)],
                          keys=[key], partitions=self.partitions)
-        stage = f"{self.root}/folded/batch={batch_id}"
-        folded.write.mode("overwrite").parquet(stage)
-        folded = self.spark.read.parquet(stage).where("_real")
+        folded = folded.where("_real")
         folded.select(order, key, ts, name).write.mode("overwrite").parquet(
             f"{self.output_path}/batch={batch_id}")
         latest = folded.groupBy(key).agg(F.max_by(name, order).alias("total"))
