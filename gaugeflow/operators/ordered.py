@@ -213,7 +213,13 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
     when ``keys`` is empty). ``order`` must be unique within a key. The
     input's columns are kept; select what you need first, since every kept
     column passes through the vectorised pass.
+
+    The block pass runs, and its result is stored, when this is called; the
+    returned DataFrame reads the stored blocks. For a stream, call it on each
+    micro-batch inside ``foreachBatch``.
     """
+    if df.isStreaming:
+        raise ValueError("running() needs a batch DataFrame; apply it per micro-batch")
     keys = list(keys)
     specs = list(specs)
     order = [order] if isinstance(order, str) else list(order)
