@@ -62,3 +62,8 @@ def test_keyed_join_many_to_many(spark):
     out = keyed_join(left, right, "id", ["id", "name", "label", "amount"])
     assert out.count() == 8
     assert out.where("id = 1").count() == 4 and out.where("id = 6").count() == 0
+
+
+def test_level_filter_reaches_the_scan(spark, small):
+    plan = _plan(readings.level_one_filter(spark, small))
+    assert "PushedFilters: [EqualNullSafe(vc,1)]" in plan or "EqualTo(vc,1)" in plan
