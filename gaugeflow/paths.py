@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from pyarrow import fs as pafs
 
+# Hadoop connector schemes and the pyarrow scheme that reaches the same store.
+SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+
 
 def filesystem(path: str):
     """The ``pyarrow`` filesystem for ``path`` and the path within it (no trailing slash)."""
-    uri = path if "://" in path or path.startswith("file:") else f"file://{path}"
+    if "://" in path:
+        scheme, rest = path.split("://", 1)
+        uri = f"{SCHEME_ALIASES.get(scheme, scheme)}://{rest}"
+    elif path.startswith("file:"):
+        uri = path
+    else:
+        uri = f"file://{path}"
     found, root = pafs.FileSystem.from_uri(uri)
     return found, root.rstrip("/")
 
 
 def is_directory(path: str) -> bool:
-    found, root = filesystem(path)
-    return found.get_file_info(root).type == pafs.FileType.Directory
+    """True if ``path`` is a folder; False for a file, a missing path or an unknown scheme."""
+    try:
+        found, root = filesystem(path)
+        return found.get_file_info(root).type == pafs.FileType.Directory
+    except (OSError, ValueError):
+        return False

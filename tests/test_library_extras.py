@@ -70,3 +70,11 @@ def test_generated_rows(spark):
     assert [r["value"] for r in rows] == [f"Number:{i}" for i in range(5)]
     stream = generated_stream(spark, rows_per_second=10, partitions=3)
     assert stream.isStreaming and stream.columns == ["index", "value"]
+
+
+def test_paths(scratch):
+    from gaugeflow.paths import filesystem, is_directory
+    assert is_directory(scratch) and not is_directory(f"{scratch}/missing")
+    assert not is_directory("unknownscheme://bucket/x")
+    _, root = filesystem(f"file://{scratch}/")
+    assert root == scratch
