@@ -51,3 +51,14 @@ def test_union_casts_the_text_feed(spark):
         parse_int("line").alias("value"))
     merged = union_all(odd, even, text)
     assert merged.count() == 13 and merged.agg(F.sum("value")).first()[0] == 655
+
+
+def test_console_preview_prints_labelled_lines(spark, capsys):
+    from gaugeflow.functions.render import reading_text
+    from gaugeflow.sinks.console import labelled_lines, preview
+
+    df = spark.createDataFrame([("s1", 1, None)], "sensor_id string, ts long, vc int")
+    assert [r["value"] for r in labelled_lines(df, "err", reading_text()).collect()] == [
+        "err> WaterSensor{id='s1', ts=1, vc=null}"]
+    preview(df, "main", reading_text())
+    assert "main> WaterSensor{id='s1', ts=1, vc=null}" in capsys.readouterr().out
