@@ -15,7 +15,7 @@ def stored(df: DataFrame, job: str, partition_by: list[str] | None = None) -> Da
     """
     spark: SparkSession = df.sparkSession
     path = f"{work_root(spark, job)}/table"
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
