@@ -20,10 +20,11 @@ from gaugeflow.llm.textarrays import (
 
 WORDS = 5
 PERCENT = 75
-COUNTERS = 1 << 17
-BANDS = 16
-HOT_BITS = 20
+COUNTERS = 1 << 22
+COUNTER_ROW = 1 << 14
+HOT = 40
 SPREAD = 16
+JOIN_ROUNDS = 1
 
 
 def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,25 +35,37 @@ def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def commonness(texts: DataFrame, size: int) -> np.ndarray:
-    """How common runs are: the bit length of the count in each of ``COUNTERS`` hash slots.
+    """How common runs are, from 0 (like most) up to 63, for each of ``COUNTERS`` hash slots.
 
-    Every run of every text is counted. Slots hold many runs, so only runs far
-    more common than others stand out, which are the ones that must not lead
-    the order; the result has a fixed size.
+    Every run of every text is counted. A slot holds many runs, so a run
+    stands out only if it is far more common than most, which is what must not
+    lead the order; the result has a fixed size.
     """
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches, "text"):
+        total = np.zeros(COUNTERS, np.int32)
+        for batch in slices(batches, "text", 16 << 20):
             runs, _ = run_hashes(batch.column("text"), size)
-            total += np.bincount((runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(
-        F.sum("n").alias("n")).toArrow()
-    bits = np.zeros(COUNTERS, np.uint64)
-    bits[counts.column("slot").to_numpy()] = np.frexp(counts.column("n").to_numpy())[1]
-    return bits
+            slots, n = np.unique((runs % np.uint64(COUNTERS)).astype(np.int32), return_counts=True)
+            total[slots] += n.astype(np.int32)
+        if total.any():
+            yield pa.RecordBatch.from_pydict({
+                "part": np.arange(COUNTERS // COUNTER_ROW, dtype=np.int32),
+                "n": [row.tobytes() for row in total.reshape(-1, COUNTER_ROW)]})
+
+    def add(key, rows):
+        total = sum(np.frombuffer(n, np.int32).astype(np.int64) for n in rows.column("n").to_pylist())
+        return pa.table({"part": [key[0]], "n": [total.tobytes()]})
+
+    parts = (texts.select("text").mapInArrow(count, "part int, n binary")
+             .groupBy("part").applyInArrow(add, "part int, n binary").collect())
+    total = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW))
+    for part in parts:
+        total[part.part] = np.frombuffer(part.n, np.int64)
+    # What chance adds to a slot: five times the spread of a count of its size.
+    usual = float(np.median(total))
+    chance = usual + 5 * usual ** 0.5 + 3
+    ranks = np.ceil(3 * np.log2(np.maximum(total.ravel() / chance, 1)))
+    return np.clip(ranks, 0, 63).astype(np.uint8)
 
 
 def prefix_entries(texts: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -60,15 +73,16 @@ def prefix_entries(texts: DataFrame, size: int, percent: int, common: np.ndarray
 
     ``position`` is a run's rank in its text, ``n`` the size of the set. The
     row of the whole set has position -1, a hash of the set as ``token`` and
-    in ``bands`` how many runs fall into each part of the hash range. Tokens
-    that very many texts may share get a ``salt`` other than zero.
+    in ``bands`` how many runs fall into each part of the hash range, with more
+    parts for larger sets. Tokens that very many texts may share get a
+    ``salt`` other than zero.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in slices(batches, "text"):
             runs, firsts = run_hashes(batch.column("text"), size)
-            ranks = common[(runs % np.uint64(COUNTERS)).astype(np.int64)]
+            ranks = common[(runs % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
             tokens = (ranks << np.uint64(58)) | (runs >> np.uint64(6))
             rows, sizes, positions, found, bands = [], [], [], [], []
             for i in range(batch.num_rows):
@@ -80,11 +94,13 @@ def prefix_entries(texts: DataFrame, size: int, percent: int, common: np.ndarray
                 positions += [[-1], np.arange(len(prefix))]
                 rows.append(len(prefix) + 1)
                 sizes.append(n)
-                parts = (own >> np.uint64(54)).astype(np.int64) % BANDS
-                bands += [np.bincount(parts, minlength=BANDS).tolist(), *[None] * len(prefix)]
+                bits = max(3, (n // 4).bit_length())
+                parts = (own << np.uint64(6)) >> np.uint64(64 - bits)
+                counts = np.bincount(parts.astype(np.int64), minlength=1 << bits)
+                bands += [np.minimum(counts, 255).astype(np.uint8).tobytes(), *[None] * len(prefix)]
             index = np.repeat(np.arange(batch.num_rows), rows)
             token, position = np.concatenate(found), np.concatenate(positions).astype(np.int32)
-            salted = (position < 0) | ((token >> np.uint64(58)) >= HOT_BITS)
+            salted = (position < 0) | ((token >> np.uint64(58)) >= HOT)
             whole = token[np.concatenate([[0], np.cumsum(rows)[:-1]])]
             lot = mix(index.astype(np.uint64) + whole[index])
             salt = np.where(salted, 1 + (lot % np.uint64(SPREAD)).astype(np.int32), 0)
@@ -92,11 +108,11 @@ def prefix_entries(texts: DataFrame, size: int, percent: int, common: np.ndarray
                 [batch.column("doc_id").take(pa.array(index)),
                  pa.array(np.array(sizes, np.int32)[index]), pa.array(position),
                  pa.array(token.view(np.int64)), pa.array(salt.astype(np.int32)),
-                 pa.array(bands, pa.list_(pa.int32()))],
+                 pa.array(bands, pa.binary())],
                 ["doc_id", "n", "position", "token", "salt", "bands"])
 
     return texts.mapInArrow(run, f"doc_id {kind}, n int, position int, token long, salt int, "
-                                 "bands array<int>")
+                                 "bands binary")
 
 
 def may_agree(percent: int, a: Column, b: Column) -> Column:
@@ -110,24 +126,37 @@ def may_agree(percent: int, a: Column, b: Column) -> Column:
     return (100 + percent) * (before + after) >= percent * (a["n"] + b["n"])
 
 
-def bands_agree(percent: int, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def bands_agree(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Suffix filter: drop pairs whose sets differ too much in some parts of the hash range.
 
     The differences in how many runs fall into each part add up to no more
     than the runs that only one of the sets has.
     """
+    def run(batches):
+        for batch in batches:
+            keep = []
+            for n_a, n_b, a, b in zip(*(batch.column(c).to_pylist() for c in (
+                    "n_a", "n_b", "bands_a", "bands_b")), strict=True):
+                a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (a, b))
+                parts = min(len(a), len(b))
+                apart = np.abs(a.reshape(parts, -1).sum(1) - b.reshape(parts, -1).sum(1)).sum()
+                both = n_a + n_b
+                keep.append((100 + percent) * (both - apart) >= 2 * percent * both)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    schema = pairs.select("a", "b").schema
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
                                        F.col("bands").alias(f"bands_{side}")), side)
-    apart = F.aggregate(F.zip_with("bands_a", "bands_b", lambda x, y: F.abs(x - y)),
-                        F.lit(0), lambda total, x: total + x)
-    both = F.col("n_a") + F.col("n_b")
-    return pairs.where((100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b")
+    return pairs.mapInArrow(run, schema)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``pairs`` with ``linked``: whether the sets of both whole texts agree to ``percent``."""
     kind = texts.schema["doc_id"].dataType.simpleString()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(texts.join(small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+                   "ngram-texts")
 
     def run(batches):
         for batch in slices(slices(batches, "text_a"), "text_b"):
@@ -181,32 +210,68 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
         "doc_id", "n", "bands", F.coalesce("node", "doc_id").alias("node")), "ngram-sets")
     nodes = sets.where("n > 0").select("doc_id", "node").distinct()
     kept = sets.where("doc_id = node").dropDuplicates(["doc_id"])
-    shared = stored(entries.where("position >= 0").join(
-        small(nodes.where("doc_id <> node").select("doc_id")), "doc_id", "left_anti"), "ngram-shared")
-
-    def candidates(found: DataFrame) -> DataFrame:
-        """Distinct pairs of nodes that pass every filter."""
-        found = found.where(may_agree(percent, F.col("x"), F.col("y"))).select(
-            F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).where("a <> b")
-        return bands_agree(percent, found.distinct(), kept)
-
-    # The lowest text with each token, once the copies are gone.
-    leads = shared.groupBy("token").agg(F.min(me).alias("y"), F.count("*").alias("k")).where("k > 1")
-    led = candidates(shared.select("token", me.alias("x")).join(leads, "token"))
-    led = stored(led.groupBy("a").agg(F.min("b").alias("b")), "ngram-led")
-    wanted = shared.select("doc_id").distinct()
-    texts = stored(texts.join(small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                   "ngram-texts")
+    copies = small(nodes.where("doc_id <> node").select("doc_id"))
+    shared = stored(entries.where("position >= 0").join(copies, "doc_id", "left_anti")
+                    .select("token", "salt", me.alias("x"), F.col("first").alias("y")), "ngram-shared")
+
+    # Each text with the one of the lowest id that shares most of its rare runs.
+    hot = shared.where("salt > 0")
+    leads = hot.groupBy("token").agg(F.min("x").alias("y"))
+    led = (shared.where("salt = 0").select("x", "y")
+           .union(hot.select("token", "x").join(leads, "token").select("x", "y"))
+           .where("x.doc_id <> y.doc_id").where(may_agree(percent, F.col("x"), F.col("y")))
+           .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+           .agg(F.count("*").alias("k")).groupBy("a")
+           .agg(F.max(F.struct("k", "b")).alias("best")).select("a", "best.b"))
+    led = stored(bands_agree(led, kept, percent), "ngram-led")
     links = stored(verified(led, texts, size, percent), "ngram-links")
     groups = connected_components(links.where("linked").select("a", "b"))
 
-    placed = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "token", me.alias("x"), F.coalesce("component", "doc_id").alias("c"))
-    split = placed.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-    placed = stored(placed.join(split.where("low <> high").select("token"), "token"), "ngram-split")
-    others = placed.select("token", F.col("x").alias("y"), F.col("c").alias("d"))
-    rest = candidates(placed.join(others, "token").where("x.doc_id > y.doc_id and c <> d"))
-    rest = rest.join(links.select("a", "b"), ["a", "b"], "left_anti")
+    # Texts that share a run but no component yet: each is compared with one of
+    # another component, so that few are left to pair.
+    for _ in range(JOIN_ROUNDS):
+        placed = shared.withColumn("doc_id", F.col("x.doc_id")).join(
+            groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "token", "salt", "x", "y", F.coalesce("component", "doc_id").alias("c"))
+        ends = (placed.groupBy("token").agg(F.min(F.struct("c", "x")).alias("low"),
+                                            F.max(F.struct("c", "x")).alias("high"))
+                .where("low.c <> high.c"))
+        placed = stored(placed.join(ends, "token"), "ngram-split")
+        other = F.when(F.col("low.c") == F.col("c"), F.col("high.x")).otherwise(F.col("low.x"))
+        asked = (placed.select("x", other.alias("y")).where(
+            may_agree(percent, F.col("x"), F.col("y")))
+            .groupBy(F.greatest("x.doc_id", "y.doc_id").alias("a"),
+                     F.least("x.doc_id", "y.doc_id").alias("b"), "x.doc_id")
+            .agg(F.count("*").alias("k")).groupBy("doc_id")
+            .agg(F.max(F.struct("k", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+            .join(links.select("a", "b"), ["a", "b"], "left_anti"))
+        asked = stored(bands_agree(asked, kept, percent), "ngram-asked")
+        more = stored(verified(asked, texts, size, percent), "ngram-more-links")
+        links = stored(links.union(more), "ngram-links")
+        groups = connected_components(links.where("linked").select("a", "b"))
+
+    placed = shared.withColumn("doc_id", F.col("x.doc_id")).join(
+        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "token", "x", F.coalesce("component", "doc_id").alias("c"))
+    split = (placed.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high"))
+             .where("low <> high").select("token"))
+    placed = stored(placed.join(split, "token"), "ngram-split")
+
+    # What is left is paired, but only where both texts have shared runs enough: all
+    # but these must lie beyond the prefixes.
+    runs = placed.groupBy("x.doc_id").agg(F.count("*").alias("s"))
+    placed = placed.withColumn("doc_id", F.col("x.doc_id")).join(runs, "doc_id").select(
+        "token", "x", "c", "s")
+    others = placed.select("token", F.col("x").alias("y"), F.col("c").alias("d"),
+                           F.col("s").alias("r"))
+    beyond = F.ceil(F.greatest("x.n", "y.n") * percent / 100) - 1
+    rest = (placed.join(others, "token").where("x.doc_id > y.doc_id and c <> d")
+            .where((100 + percent) * (F.least("s", "r") + beyond)
+                   >= percent * (F.col("x.n") + F.col("y.n")))
+            .where(may_agree(percent, F.col("x"), F.col("y")))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+            .join(links.select("a", "b"), ["a", "b"], "left_anti"))
+    rest = stored(bands_agree(rest, kept, percent), "ngram-rest")
     more = stored(verified(rest, texts, size, percent), "ngram-more-links")
     groups = connected_components(links.union(more).where("linked").select("a", "b"))
     return (sets.join(groups.withColumnRenamed("component", "c"), "node", "left")
