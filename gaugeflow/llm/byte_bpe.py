@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +30,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # other characters after it; the split pattern never matches across its end.
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-PACK_BYTES = 16 << 20
+PACK_BYTES = 10 << 20
 WORD_GROUPS = 64
 
 
@@ -42,7 +43,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(
-            compression="zstd")) as writer:
+            compression=pa.Codec("zstd", 9))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -51,6 +52,16 @@ def _unpacked(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload).read_next_batch()
 
 
+def _row(**lists) -> bytes:
+    """Lists of numbers and texts as one packed row; lengths shrink better than offsets."""
+    return _packed(pa.RecordBatch.from_pydict({k: [v] for k, v in lists.items()}))
+
+
+def _cut(joined: str, lengths: np.ndarray) -> list[str]:
+    ends = np.cumsum(lengths).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
+
+
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Packs of documents under a name that a second run over the same rows repeats."""
     from pyspark import TaskContext
@@ -85,11 +96,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
 
         for pack, batch in _packs(batches):
             groups: list[list[str]] = [[] for _ in range(WORD_GROUPS)]
-            for word in sorted({word for found in _words(batch) for word in found}):
+            distinct: set[str] = set()
+            for text in batch.column("text"):
+                distinct.update(WORD.findall(text.as_py() or ""))
+            for word in sorted(distinct):
                 groups[zlib.crc32(word.encode()) % WORD_GROUPS].append(word)
             yield pa.RecordBatch.from_pydict({
                 "pack": [pack] * WORD_GROUPS, "word_group": np.arange(WORD_GROUPS, dtype=np.int32),
-                "payload": [_packed(pa.RecordBatch.from_pydict({"word": pa.array(g, pa.string())}))
+                "payload": [_row(words="".join(g), lengths=np.array([*map(len, g)], np.int32))
                             for g in groups]})
 
     def encode_words(batches):
@@ -103,23 +117,33 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
             for row in batch.to_pylist():
                 if row["word_group"] != group:
                     group, known = row["word_group"], {}
-                asked = _unpacked(row["payload"]).column("word")
-                new = [word for word in asked.to_pylist() if word not in known]
-                known.update(zip(new, map(coder.encode_ordinary, new), strict=True))
-                ids = pa.array([known[w] for w in asked.to_pylist()], pa.list_(pa.int32()))
-                answer = pa.RecordBatch.from_arrays([asked, ids], ["word", "ids"])
-                yield pa.RecordBatch.from_pydict({"pack": [row["pack"]],
-                                                  "payload": [_packed(answer)]})
+                asked = _unpacked(row["payload"])
+                words, lengths = asked.column("words")[0].as_py(), asked.column("lengths")[0].values
+                found = []
+                for word in _cut(words, lengths.to_numpy()):
+                    if word not in known:
+                        known[word] = coder.encode_ordinary(word)
+                    found.append(known[word])
+                answer = _row(words=words, lengths=lengths.to_numpy(),
+                              ids=np.array([*chain.from_iterable(found)], np.int32),
+                              counts=np.array([*map(len, found)], np.int32))
+                yield pa.RecordBatch.from_pydict({"pack": [row["pack"]], "payload": [answer]})
 
     def assemble(key, packs, answers):
-        answers = [_unpacked(p) for p in answers.column("payload").to_pylist()]
-        ids = pa.chunked_array([a.column("ids") for a in answers]).combine_chunks()
-        place = {word: i for i, word in enumerate(
-            word for a in answers for word in a.column("word").to_pylist())}
-        del answers
+        place: dict[str, int] = {}
+        ids, counts = [], []
+        for payload in answers.column("payload"):
+            answer = _unpacked(payload.as_py())
+            for word in _cut(answer.column("words")[0].as_py(),
+                             answer.column("lengths")[0].values.to_numpy()):
+                place[word] = len(place)
+            ids.append(answer.column("ids")[0].values.to_numpy())
+            counts.append(answer.column("counts")[0].values.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
         done = []
         for payload in packs.column("payload").to_pylist():
-            for batch in slices([_unpacked(payload)], "text"):
+            for batch in slices([_unpacked(payload)], "text", 1 << 20):
                 found = _words(batch)
                 order = np.fromiter((place[w] for words in found for w in words), np.int32)
                 taken = ids.take(pa.array(order))
