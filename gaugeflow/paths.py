@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs as pafs
+from pyspark.sql import SparkSession
 
 # Hadoop connector schemes and the pyarrow scheme that reaches the same store.
 SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
@@ -21,10 +22,11 @@ def filesystem(path: str):
     return found, root.rstrip("/")
 
 
-def is_directory(path: str) -> bool:
-    """True if ``path`` is a folder; False for a file, a missing path or an unknown scheme."""
-    try:
-        found, root = filesystem(path)
-        return found.get_file_info(root).type == pafs.FileType.Directory
-    except (OSError, ValueError):
-        return False
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, by the file system that Spark reads it with.
+
+    A missing path or a store that cannot be reached raises the store's error.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hadoop).isDirectory()

@@ -219,24 +219,17 @@ def _native_window_counts(stream: DataFrame, delay: str) -> DataFrame:
                     F.unix_seconds(F.col("w.end")).alias("window_end"), "n"))
 
 
-FEEDS = ("gw-north", "gw-south", "gw-east", "gw-west", "gw-backup")
-
-
 def multi_feed_idle_windows(spark: SparkSession, folder: str,
                             root: str | None = None) -> DataFrame:
     """Window counts over several gateway feeds where a silent feed holds nobody back.
 
-    The feeds are merged first and one watermark is put on the merge, so it
-    follows the newest event time of any feed: a gateway that goes quiet
+    The table holds the merged feeds of all gateways, whatever their names, and
+    one watermark follows the newest event time of any of them: a gateway that goes quiet
     cannot stall the other gateways' windows.
     """
     root = root or work_root(spark, "multi_feed_idle_windows")
     readings = read_table_stream(spark, folder, "readings")
-    feeds = [readings.where(F.col("feed") == name) for name in FEEDS]
-    merged = feeds[0]
-    for other in feeds[1:]:
-        merged = merged.unionByName(other)
-    counts = _native_window_counts(merged, NATIVE_WATERMARK_DELAY)
+    counts = _native_window_counts(readings, NATIVE_WATERMARK_DELAY)
     append_parquet(counts, f"{root}/out", f"{root}/checkpoint")
     return _sink(spark, root)
 

@@ -1,9 +1,4 @@
-"""Console previews of labelled text lines (for development, not for output).
-
-A batch preview shows at most ``rows`` lines, so only that many reach the
-driver; a stream preview prints each micro-batch through Spark's console
-sink. Durable output goes through text files (see ``labelled_readings``).
-"""
+"""Readings and other values rendered as labelled text lines."""
 
 from __future__ import annotations
 
@@ -15,13 +10,3 @@ from gaugeflow.functions.render import labelled
 def labelled_lines(df: DataFrame, label: str, text: Column) -> DataFrame:
     """One ``value`` per row: ``label> `` followed by the rendered text."""
     return df.select(labelled(label, text).alias("value"))
-
-
-def preview(df: DataFrame, label: str, text: Column, rows: int = 20):
-    """Print up to ``rows`` labelled lines of a batch, or start a console stream."""
-    lines = labelled_lines(df, label, text)
-    if df.isStreaming:
-        return (lines.writeStream.format("console").outputMode("append")
-                .option("truncate", "false").option("numRows", str(rows)).start())
-    lines.show(rows, truncate=False)
-    return None

@@ -39,7 +39,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     """
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(folder, name)
-    if is_directory(path):
+    if is_directory(spark, path):
         return read_landing_stream(spark, path, schema, max_files_per_trigger)
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))

@@ -22,9 +22,10 @@ LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
 def _relative(path_col, root: str):
-    """``path_col`` with everything up to and including ``root/`` removed."""
+    """``path_col``, a file's URI, as a plain path with everything up to ``root/`` removed."""
     tail = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/"))
-    return F.regexp_extract(path_col, f"{tail}/(.*)$", 1)
+    path = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, f"(?s){tail}/(.*)$", 1)
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:

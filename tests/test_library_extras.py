@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from gaugeflow.functions.lines import parse_lines
 from gaugeflow.operators import lateness, routing
 from gaugeflow.operators.windows import time_column_window_counts
@@ -72,9 +74,11 @@ def test_generated_rows(spark):
     assert stream.isStreaming and stream.columns == ["index", "value"]
 
 
-def test_paths(scratch):
+def test_paths(spark, scratch):
     from gaugeflow.paths import filesystem, is_directory
-    assert is_directory(scratch) and not is_directory(f"{scratch}/missing")
-    assert not is_directory("unknownscheme://bucket/x")
+    assert is_directory(spark, scratch)
+    for missing in (f"{scratch}/missing", "unknownscheme://bucket/x"):
+        with pytest.raises(Exception):
+            is_directory(spark, missing)
     _, root = filesystem(f"file://{scratch}/")
     assert root == scratch

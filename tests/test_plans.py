@@ -54,14 +54,13 @@ def test_count_window_takes_last_arrival_not_largest_time(spark):
 
 def test_keyed_join_many_to_many(spark):
     from gaugeflow.operators.combine import keyed_join
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e"), (1, "x"),
-                                  (6, "f"), (None, "n")], "id int, name string")
-    right = spark.createDataFrame([(1, "a1", 11), (2, "b1", 21), (3, "c1", 31), (4, "d1", 41),
-                                   (5, "e1", 51), (1, "x1", 12), (None, "n1", 0)],
-                                  "id int, label string, amount int")
+    # Device 17 has three names and two jobs; 40 has no job, 41 no name, and nulls never pair.
+    left = spark.createDataFrame([(17, "weir"), (17, "weir"), (17, "Weir"), (40, "lock"),
+                                  (None, "spare")], "id int, name string")
+    right = spark.createDataFrame([(17, "span", 4), (17, "clean", None), (41, "span", 2),
+                                   (None, "span", 9)], "id int, label string, amount int")
     out = keyed_join(left, right, "id", ["id", "name", "label", "amount"])
-    assert out.count() == 8
-    assert out.where("id = 1").count() == 4 and out.where("id = 6").count() == 0
+    assert out.count() == 6 and out.where("id <> 17").isEmpty()
 
 
 def test_level_filter_reaches_the_scan(spark, small):
