@@ -20,11 +20,10 @@ from gaugeflow.llm.textarrays import (
 
 WORDS = 5
 PERCENT = 75
-COUNTERS = 1 << 22
-COUNTER_ROW = 1 << 14
+COUNTERS = 1 << 20
+COUNTER_ROW = 1 << 12
 HOT = 40
 SPREAD = 16
-JOIN_ROUNDS = 1
 
 
 def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -227,29 +226,6 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     links = stored(verified(led, texts, size, percent), "ngram-links")
     groups = connected_components(links.where("linked").select("a", "b"))
 
-    # Texts that share a run but no component yet: each is compared with one of
-    # another component, so that few are left to pair.
-    for _ in range(JOIN_ROUNDS):
-        placed = shared.withColumn("doc_id", F.col("x.doc_id")).join(
-            groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "token", "salt", "x", "y", F.coalesce("component", "doc_id").alias("c"))
-        ends = (placed.groupBy("token").agg(F.min(F.struct("c", "x")).alias("low"),
-                                            F.max(F.struct("c", "x")).alias("high"))
-                .where("low.c <> high.c"))
-        placed = stored(placed.join(ends, "token"), "ngram-split")
-        other = F.when(F.col("low.c") == F.col("c"), F.col("high.x")).otherwise(F.col("low.x"))
-        asked = (placed.select("x", other.alias("y")).where(
-            may_agree(percent, F.col("x"), F.col("y")))
-            .groupBy(F.greatest("x.doc_id", "y.doc_id").alias("a"),
-                     F.least("x.doc_id", "y.doc_id").alias("b"), "x.doc_id")
-            .agg(F.count("*").alias("k")).groupBy("doc_id")
-            .agg(F.max(F.struct("k", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-            .join(links.select("a", "b"), ["a", "b"], "left_anti"))
-        asked = stored(bands_agree(asked, kept, percent), "ngram-asked")
-        more = stored(verified(asked, texts, size, percent), "ngram-more-links")
-        links = stored(links.union(more), "ngram-links")
-        groups = connected_components(links.where("linked").select("a", "b"))
-
     placed = shared.withColumn("doc_id", F.col("x.doc_id")).join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "token", "x", F.coalesce("component", "doc_id").alias("c"))
