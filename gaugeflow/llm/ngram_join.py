@@ -125,6 +125,16 @@ def may_agree(percent: int, a: Column, b: Column) -> Column:
     return (100 + percent) * (before + after) >= percent * (a["n"] + b["n"])
 
 
+def may_agree_from(percent: int, a: Column, b: Column) -> Column:
+    """Positional filter for the first run that two sets share: only runs from there on can agree.
+
+    Two sets that link pass it at the first run they share, so a pair that
+    passes at none of its shared runs cannot link.
+    """
+    after = F.least(a["n"] - a["position"], b["n"] - b["position"])
+    return (100 + percent) * after >= percent * (a["n"] + b["n"])
+
+
 def bands_agree(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Suffix filter: drop pairs whose sets differ too much in some parts of the hash range.
 
@@ -244,7 +254,7 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     rest = (placed.join(others, "token").where("x.doc_id > y.doc_id and c <> d")
             .where((100 + percent) * (F.least("s", "r") + beyond)
                    >= percent * (F.col("x.n") + F.col("y.n")))
-            .where(may_agree(percent, F.col("x"), F.col("y")))
+            .where(may_agree_from(percent, F.col("x"), F.col("y")))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
             .join(links.select("a", "b"), ["a", "b"], "left_anti"))
     rest = stored(bands_agree(rest, kept, percent), "ngram-rest")
