@@ -20,7 +20,7 @@ from gaugeflow.llm.textarrays import (
 
 WORDS = 5
 PERCENT = 75
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 COUNTER_ROW = 1 << 12
 HOT = 40
 SPREAD = 16
@@ -36,9 +36,10 @@ def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def commonness(texts: DataFrame, size: int) -> np.ndarray:
     """How common runs are, from 0 (like most) up to 63, for each of ``COUNTERS`` hash slots.
 
-    Every run of every text is counted. A slot holds many runs, so a run
-    stands out only if it is far more common than most, which is what must not
-    lead the order; the result has a fixed size.
+    Every run of every text is counted. A slot holds many runs, so what counts
+    is by how much it exceeds the usual slot. A rare run that chance puts into
+    a full slot only comes later in the order, which may be any. The result has
+    a fixed size.
     """
     def count(batches):
         total = np.zeros(COUNTERS, np.int32)
@@ -49,10 +50,13 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
         if total.any():
             yield pa.RecordBatch.from_pydict({
                 "part": np.arange(COUNTERS // COUNTER_ROW, dtype=np.int32),
-                "n": [row.tobytes() for row in total.reshape(-1, COUNTER_ROW)]})
+                "n": [row.astype(np.uint8 if row.max() < 256 else np.int32).tobytes()
+                      for row in total.reshape(-1, COUNTER_ROW)]})
 
     def add(key, rows):
-        total = sum(np.frombuffer(n, np.int32).astype(np.int64) for n in rows.column("n").to_pylist())
+        total = np.zeros(COUNTER_ROW, np.int64)
+        for n in rows.column("n").to_pylist():
+            total += np.frombuffer(n, np.uint8 if len(n) == COUNTER_ROW else np.int32)
         return pa.table({"part": [key[0]], "n": [total.tobytes()]})
 
     parts = (texts.select("text").mapInArrow(count, "part int, n binary")
@@ -60,10 +64,10 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
     total = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW))
     for part in parts:
         total[part.part] = np.frombuffer(part.n, np.int64)
-    # What chance adds to a slot: five times the spread of a count of its size.
+    # What chance often adds to a slot: twice the spread of a count of its size.
     usual = float(np.median(total))
-    chance = usual + 5 * usual ** 0.5 + 3
-    ranks = np.ceil(3 * np.log2(np.maximum(total.ravel() / chance, 1)))
+    excess = (total.ravel() - usual) / (2 * usual ** 0.5 + 2)
+    ranks = np.ceil(3 * np.log2(np.maximum(excess, 1)))
     return np.clip(ranks, 0, 63).astype(np.uint8)
 
 
