@@ -31,7 +31,7 @@ from gaugeflow.sinks.rolling_text import FORMAT as ROLLING_TEXT
 from gaugeflow.sinks.rolling_text import read_rolled_lines
 from gaugeflow.sinks.rolling_text import register as register_rolling_text
 from gaugeflow.sinks.search_index import FileBulkSender
-from gaugeflow.sources.message_log import OffsetHighWater, value_strings
+from gaugeflow.sources.message_log import SeenOffsets, value_strings
 from gaugeflow.sources.tables import read_table_stream
 from gaugeflow.sources.text_files import number_lines, stream_text_lines
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
@@ -177,7 +177,7 @@ def topic_event_time_windows(spark: SparkSession, folder: str,
                              root: str | None = None) -> DataFrame:
     """Final per-sensor window counts from message-log records after lateness handling."""
     root = root or work_root(spark, "topic_event_time_windows")
-    high_water = OffsetHighWater(spark, f"{root}/high_water")
+    seen = SeenOffsets(spark, f"{root}/seen")
     job = EventTimeWindowJob(spark, f"{root}/job", WINDOW_SECONDS, DISORDER_SECONDS,
                              LATENESS_SECONDS,
                              order=["record_time", "topic", "partition", "offset"],
@@ -185,7 +185,7 @@ def topic_event_time_windows(spark: SparkSession, folder: str,
                                       "sensor_id", "ts", "vc"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = high_water.fresh(batch, batch_id)
+        fresh = seen.fresh(batch, batch_id)
         accepted = topic_plans.accepted_readings(topic_plans.with_decoded_reading(fresh))
         job.process(accepted, batch_id)
 
@@ -293,10 +293,10 @@ def topic_reading_ingest(spark: SparkSession, folder: str, root: str | None = No
     quarantine table with their reason.
     """
     root = root or work_root(spark, "topic_reading_ingest")
-    high_water = OffsetHighWater(spark, f"{root}/high_water")
+    seen = SeenOffsets(spark, f"{root}/seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = topic_plans.with_decoded_reading(high_water.fresh(batch, batch_id))
+        decoded = topic_plans.with_decoded_reading(seen.fresh(batch, batch_id))
         decoded.write.mode("overwrite").parquet(f"{root}/decoded/batch={batch_id}")
         stored = spark.read.parquet(f"{root}/decoded/batch={batch_id}")
         topic_plans.accepted_readings(stored).write.mode("overwrite").parquet(
@@ -313,11 +313,11 @@ def topic_value_stream(spark: SparkSession, folder: str,
                        topic: str = topic_plans.MAIN_TOPIC, root: str | None = None) -> DataFrame:
     """Values of one topic as strings, once per record, in arrival order."""
     root = root or work_root(spark, "topic_value_stream")
-    high_water = OffsetHighWater(spark, f"{root}/high_water")
+    seen = SeenOffsets(spark, f"{root}/seen")
     records = read_table_stream(spark, folder, "feed_records").where(F.col("topic") == topic)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        value_strings(high_water.fresh(batch, batch_id)).write.mode("overwrite").parquet(
+        value_strings(seen.fresh(batch, batch_id)).write.mode("overwrite").parquet(
             f"{root}/out/batch={batch_id}")
 
     for_each_batch(records, process, f"{root}/checkpoint")
@@ -359,10 +359,10 @@ def topic_hourly_file_sink(spark: SparkSession, folder: str, root: str | None =
     """Message-log records archived as text lines in hourly folders of record time."""
     root = root or work_root(spark, "topic_hourly_file_sink")
     register_rolling_text(spark)
-    high_water = OffsetHighWater(spark, f"{root}/high_water")
+    seen = SeenOffsets(spark, f"{root}/seen")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = high_water.fresh(batch, batch_id).where(F.col("value").isNotNull())
+        fresh = seen.fresh(batch, batch_id).where(F.col("value").isNotNull())
         seconds = F.unix_seconds(F.col("timestamp"))
         (fresh.select(F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
                       utc_text(seconds - F.pmod(seconds, F.lit(3600)), "yyyy-MM-dd HH")

@@ -59,7 +59,7 @@ class BatchVersions:
     Batch ``n`` reads version ``n - 1`` and writes version ``n`` with
     overwrite, so re-running a batch after a failure or a restart gives the
     same state and outputs. Versions are complete tables, small by design:
-    open windows, a clock, a high-water mark per log partition.
+    open windows, a clock, the offsets seen per log partition.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from gaugeflow.plans import streams
-from gaugeflow.sources.message_log import OffsetHighWater
+from gaugeflow.sources.message_log import SeenOffsets
 
 
 def _records(folder):
@@ -36,16 +36,28 @@ def test_topic_hourly_file_sink(spark, small):
     assert got == want
 
 
-def test_high_water_drops_redeliveries_across_batches(spark, scratch):
+def test_redeliveries_are_dropped_across_batches(spark, scratch):
     schema = "topic string, partition int, offset long, value string"
-    hw = OffsetHighWater(spark, f"{scratch}/hw")
+    seen = SeenOffsets(spark, f"{scratch}/seen")
     first = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 0, 2, "b"),
                                    ("t", 1, 7, "x")], schema)
-    assert sorted(r["offset"] for r in hw.fresh(first, 0).collect()) == [1, 2, 7]
+    assert sorted(r["offset"] for r in seen.fresh(first, 0).collect()) == [1, 2, 7]
     again = spark.createDataFrame([("t", 0, 2, "b"), ("t", 0, 3, "c"), ("t", 1, 7, "x"),
                                    ("u", 0, 1, "z")], schema)
-    assert sorted((r["topic"], r["offset"]) for r in hw.fresh(again, 1).collect()) == [
+    assert sorted((r["topic"], r["offset"]) for r in seen.fresh(again, 1).collect()) == [
         ("t", 3), ("u", 1)]
     # A replayed batch sees the same state and gives the same rows.
-    assert sorted((r["topic"], r["offset"]) for r in hw.fresh(again, 1).collect()) == [
+    assert sorted((r["topic"], r["offset"]) for r in seen.fresh(again, 1).collect()) == [
         ("t", 3), ("u", 1)]
+
+
+def test_records_landing_out_of_offset_order_are_kept_once(spark, scratch):
+    schema = "topic string, partition int, offset long"
+    seen = SeenOffsets(spark, f"{scratch}/gaps")
+    batches = [[1, 3, 250_000], [2, 3, 5], [4, 1, 2, 99_999, 100_000], [100_000, 0, 250_000]]
+    got = [sorted(r["offset"] for r in seen.fresh(
+        spark.createDataFrame([("t", 0, o) for o in offsets], schema), i).collect())
+        for i, offsets in enumerate(batches)]
+    assert got == [[1, 3, 250_000], [2, 5], [4, 99_999, 100_000], [0]]
+    runs = sorted((r["first"], r["last"]) for r in seen.state.read(3).collect())
+    assert runs == [(0, 5), (99_999, 99_999), (100_000, 100_000), (250_000, 250_000)]
