@@ -36,7 +36,7 @@ from gaugeflow.sources.tables import read_table_stream
 from gaugeflow.sources.text_files import number_lines, stream_text_lines
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
 from gaugeflow.streaming.running_stream import CountWindowJob, RunningCountJob, RunningFoldJob
-from gaugeflow.streaming.runner import append_parquet, for_each_batch, run
+from gaugeflow.streaming.runner import BatchVersions, append_parquet, for_each_batch, run
 
 # Window size, disorder bound and allowed lateness of the event-time jobs, in seconds.
 WINDOW_SECONDS = 10
@@ -44,6 +44,7 @@ DISORDER_SECONDS = 3
 LATENESS_SECONDS = 2
 CUSTOM_WATERMARK_DELAY_SECONDS = 5
 NATIVE_WATERMARK_DELAY = "3 seconds"
+IDLE_SECONDS = 3
 CHECKPOINT_INTERVAL = "2 seconds"
 
 
@@ -221,17 +222,44 @@ def _native_window_counts(stream: DataFrame, delay: str) -> DataFrame:
 
 def multi_feed_idle_windows(spark: SparkSession, folder: str,
                             root: str | None = None) -> DataFrame:
-    """Window counts over several gateway feeds where a silent feed holds nobody back.
+    """Window counts over several gateway feeds, each with its own progress in event time.
 
-    The table holds the merged feeds of all gateways, whatever their names, and
-    one watermark follows the newest event time of any of them: a gateway that goes quiet
-    cannot stall the other gateways' windows.
+    A window closes once every active gateway is past its end by the allowed
+    disorder. A gateway not heard from for ``IDLE_SECONDS`` before the newest
+    arrival is idle and holds no window back; a slow one that still sends loses
+    nothing. Readings of closed windows are dropped, and windows still open at
+    the end of the input are left out.
     """
     root = root or work_root(spark, "multi_feed_idle_windows")
-    readings = read_table_stream(spark, folder, "readings")
-    counts = _native_window_counts(readings, NATIVE_WATERMARK_DELAY)
-    append_parquet(counts, f"{root}/out", f"{root}/checkpoint")
-    return _sink(spark, root)
+    gateways = BatchVersions(spark, f"{root}/gateways", "feed string, newest long, heard long")
+    closed = BatchVersions(spark, f"{root}/closed", "until long")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        heard = batch.select("feed", F.col("ts").alias("newest"),
+                             F.unix_micros("arrived_at").alias("heard"))
+        gateways.write(heard.unionByName(gateways.read(batch_id - 1)).groupBy("feed").agg(
+            F.max("newest").alias("newest"), F.max("heard").alias("heard")), batch_id)
+        start = F.floor(F.col("ts") / WINDOW_SECONDS) * WINDOW_SECONDS
+        before = closed.read(batch_id - 1).agg(F.max("until")).first()[0]
+        counts = (batch.groupBy("sensor_id", start.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+        if before is not None:
+            counts = counts.where(F.col("window_start") + WINDOW_SECONDS > before)
+        counts.write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
+
+        known = gateways.read(batch_id)
+        now = known.agg(F.max("heard")).first()[0]
+        slowest = (known.where(F.col("heard") >= F.lit(now) - IDLE_SECONDS * 1_000_000)
+                   .agg(F.min("newest") - DISORDER_SECONDS).first()[0])
+        reached = [t for t in (before, slowest) if t is not None]
+        closed.write(spark.createDataFrame([(max(reached, default=None),)], closed.schema), batch_id)
+
+    for_each_batch(read_table_stream(spark, folder, "readings"), process, f"{root}/checkpoint")
+    until = closed.read(closed.latest_id()).agg(F.max("until")).first()[0]
+    end = F.col("window_start") + WINDOW_SECONDS
+    return (spark.read.parquet(f"{root}/partials").groupBy("sensor_id", "window_start")
+            .agg(F.sum("n").alias("n")).where(end <= F.lit(until))
+            .select("sensor_id", "window_start", end.alias("window_end"), "n"))
 
 
 # ------------------------------------------------- processing-time windows
