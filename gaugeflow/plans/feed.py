@@ -78,10 +78,11 @@ SELECT seq, line, reason FROM g WHERE reason IS NOT NULL
 """
 
 
-def index_latest_readings(readings: DataFrame, sender, batch_id: int = 0) -> None:
-    """Send the latest reading of each sensor as its index document."""
+def index_latest_readings(readings: DataFrame, sender, batch_id: int = 0,
+                          index: str = INDEX_NAME) -> None:
+    """Send the latest reading of each sensor as its document in ``index``."""
     latest = latest_per_id(readings, "sensor_id", "seq", ["sensor_id", "ts", "vc"])
-    actions = upsert_actions(latest.withColumnRenamed("sensor_id", "id"), INDEX_NAME, "id",
+    actions = upsert_actions(latest.withColumnRenamed("sensor_id", "id"), index, "id",
                              ["id", "ts", "vc"], order="seq")
     sender.send(actions, batch_id)
 
@@ -93,12 +94,19 @@ def index_rows(spark: SparkSession, content: DataFrame) -> DataFrame:
         "doc_id", F.col("_b.data.ts").alias("ts"), F.col("_b.data.vc").alias("vc"), "document")
 
 
-def sensor_index_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings indexed under their sensor id; the last reading per sensor wins."""
+def sensor_index_upsert(spark: SparkSession, folder: str, index: str = INDEX_NAME,
+                        sender=None) -> DataFrame | None:
+    """Valid readings indexed under their sensor id; the last reading per sensor wins.
+
+    Without a ``sender`` the documents go to a folder and the index's content is
+    returned; a given one delivers them to ``index`` and nothing is returned.
+    """
     valid, _ = ingest_lines(sensor_lines(spark, folder))
-    sender = FileBulkSender(work_root(spark, "sensor_index_upsert"))
-    index_latest_readings(valid, sender)
-    return index_rows(spark, sender.content(spark))
+    if sender is not None:
+        return index_latest_readings(valid, sender, index=index)
+    files = FileBulkSender(work_root(spark, "sensor_index_upsert"))
+    index_latest_readings(valid, files, index=index)
+    return index_rows(spark, files.content(spark))
 
 
 SENSOR_INDEX_UPSERT_SQL = LINE_CHECKS_SQL.format(table="sensor_lines") + """,

@@ -127,24 +127,12 @@ WINDOW_FIRINGS_SQL = firings_sql("readings", 3, 2)
 def closed_window_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The late-row output: readings too late even for allowed lateness, unchanged.
 
-    The job classifies once, writes the window firings and the dropped rows
-    as two separate tables, and returns the dropped-row table.
+    Written as a table of its own, which is returned.
     """
-    outputs = write_late_data_outputs(spark, folder, work_root(spark, "closed_window_rows"))
-    return outputs["late_rows"]
-
-
-def write_late_data_outputs(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Classify readings once and write ``firings`` and ``late_rows`` under ``out``.
-
-    The running maximum behind the classes is computed once and stored by
-    the ordered pass; both outputs read it from there.
-    """
-    stored = _classified(spark, folder, DISORDER_SECONDS, LATENESS_SECONDS, READING_COLUMNS)
-    lateness.window_firings(stored).write.mode("overwrite").parquet(f"{out}/firings")
-    lateness.dropped_rows(stored, READING_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/late_rows")
-    return {name: spark.read.parquet(f"{out}/{name}") for name in ("firings", "late_rows")}
+    out = work_root(spark, "closed_window_rows")
+    classified = _classified(spark, folder, DISORDER_SECONDS, LATENESS_SECONDS, READING_COLUMNS)
+    lateness.dropped_rows(classified, READING_COLUMNS).write.parquet(f"{out}/late_rows")
+    return spark.read.parquet(f"{out}/late_rows")
 
 
 CLOSED_WINDOW_ROWS_SQL = lateness_cte("readings", 3, 2) + """

@@ -6,7 +6,9 @@ committed output as a batch DataFrame. ``availableNow`` makes a run process
 everything present and stop. Output, checkpoint and state live under
 ``root``, by default a fresh folder in the shared work area; calling a job
 again with the same ``root`` resumes where its last run committed, with no
-row lost or repeated.
+row lost or repeated. The jobs over message-log records also take a stream of
+``records``, for instance a subscription made by
+:func:`gaugeflow.sources.message_log.read_topics`; ``folder`` is then not read.
 """
 
 from __future__ import annotations
@@ -58,6 +60,11 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
                        keep=("seq", "received_at"))
 
 
+def _log_records(spark: SparkSession, folder: str, records: DataFrame | None) -> DataFrame:
+    """The stream ``records``, such as ``read_topics`` gives, or else the landed records."""
+    return read_table_stream(spark, folder, "feed_records") if records is None else records
+
+
 # ----------------------------------------------------- keyed running state
 
 def running_reduce_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -174,8 +181,8 @@ def feed_custom_watermark_window_report(spark: SparkSession, folder: str,
                                     CUSTOM_WATERMARK_DELAY_SECONDS, 0, root))
 
 
-def topic_event_time_windows(spark: SparkSession, folder: str,
-                             root: str | None = None) -> DataFrame:
+def topic_event_time_windows(spark: SparkSession, folder: str, root: str | None = None,
+                             records: DataFrame | None = None) -> DataFrame:
     """Final per-sensor window counts from message-log records after lateness handling."""
     root = root or work_root(spark, "topic_event_time_windows")
     seen = SeenOffsets(spark, f"{root}/seen")
@@ -190,7 +197,7 @@ def topic_event_time_windows(spark: SparkSession, folder: str,
         accepted = topic_plans.accepted_readings(topic_plans.with_decoded_reading(fresh))
         job.process(accepted, batch_id)
 
-    for_each_batch(read_table_stream(spark, folder, "feed_records"), process,
+    for_each_batch(_log_records(spark, folder, records), process,
                    f"{root}/checkpoint")
     job.finish()
     return (job.firings().groupBy("sensor_id", "window_start", "window_end")
@@ -314,7 +321,8 @@ def sensor_line_ingest_stream(spark: SparkSession, folder: str,
     return spark.read.parquet(f"{root}/readings").drop("batch")
 
 
-def topic_reading_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def topic_reading_ingest(spark: SparkSession, folder: str, root: str | None = None,
+                         records: DataFrame | None = None) -> DataFrame:
     """Both topics decoded and parsed into typed readings once per record.
 
     Rejected records (null, invalid UTF-8 or a malformed line) go to a
@@ -332,17 +340,18 @@ def topic_reading_ingest(spark: SparkSession, folder: str, root: str | None = No
         topic_plans.rejected_records(stored).write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id}")
 
-    for_each_batch(read_table_stream(spark, folder, "feed_records"), process,
+    for_each_batch(_log_records(spark, folder, records), process,
                    f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/readings").drop("batch")
 
 
 def topic_value_stream(spark: SparkSession, folder: str,
-                       topic: str = topic_plans.MAIN_TOPIC, root: str | None = None) -> DataFrame:
+                       topic: str = topic_plans.MAIN_TOPIC, root: str | None = None,
+                       records: DataFrame | None = None) -> DataFrame:
     """Values of one topic as strings, once per record, in arrival order."""
     root = root or work_root(spark, "topic_value_stream")
     seen = SeenOffsets(spark, f"{root}/seen")
-    records = read_table_stream(spark, folder, "feed_records").where(F.col("topic") == topic)
+    records = _log_records(spark, folder, records).where(F.col("topic") == topic)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         value_strings(seen.fresh(batch, batch_id)).write.mode("overwrite").parquet(
@@ -383,7 +392,8 @@ def hourly_text_archive(lines: DataFrame, out: str, checkpoint: str,
                processing_time=CHECKPOINT_INTERVAL)
 
 
-def topic_hourly_file_sink(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def topic_hourly_file_sink(spark: SparkSession, folder: str, root: str | None = None,
+                           records: DataFrame | None = None) -> DataFrame:
     """Message-log records archived as text lines in hourly folders of record time."""
     root = root or work_root(spark, "topic_hourly_file_sink")
     register_rolling_text(spark)
@@ -398,23 +408,27 @@ def topic_hourly_file_sink(spark: SparkSession, folder: str, root: str | None =
          .write.format(ROLLING_TEXT).mode("append").option("path", f"{root}/out")
          .option("batch_id", str(batch_id)).save())
 
-    for_each_batch(read_table_stream(spark, folder, "feed_records"), process,
+    for_each_batch(_log_records(spark, folder, records), process,
                    f"{root}/checkpoint")
     return read_rolled_lines(spark, f"{root}/out")
 
 
-def sensor_index_upsert_stream(spark: SparkSession, folder: str,
-                               root: str | None = None) -> DataFrame:
-    """Streaming index upsert: each micro-batch sends only the latest reading per sensor."""
+def sensor_index_upsert_stream(spark: SparkSession, folder: str, root: str | None = None,
+                               index: str = feed_plans.INDEX_NAME,
+                               sender=None) -> DataFrame | None:
+    """Streaming index upsert: each micro-batch sends only the latest reading per sensor.
+
+    ``index`` and ``sender`` are as for the batch job.
+    """
     root = root or work_root(spark, "sensor_index_upsert_stream")
-    sender = FileBulkSender(f"{root}/index")
+    files = FileBulkSender(f"{root}/index")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        feed_plans.index_latest_readings(batch, sender, batch_id)
+        feed_plans.index_latest_readings(batch, sender or files, batch_id, index)
 
     for_each_batch(read_table_stream(spark, folder, "readings"), process,
                    f"{root}/checkpoint")
-    return feed_plans.index_rows(spark, sender.content(spark))
+    return None if sender else feed_plans.index_rows(spark, files.content(spark))
 
 
 def word_count_totals_stream(spark: SparkSession, folder: str,

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import urllib.request
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,32 +46,40 @@ def upsert_actions(df: DataFrame, index: str, id_col: str, columns: list[str],
     return df.select(*cols)
 
 
+def post(url: str, body: bytes, timeout: float) -> bytes:
+    """POST newline-delimited JSON and return the reply's body."""
+    request = urllib.request.Request(url, data=body, method="POST",
+                                     headers={"Content-Type": "application/x-ndjson"})
+    with urllib.request.urlopen(request, timeout=timeout) as response:
+        return response.read()
+
+
 class HttpBulkSender:
     """Posts actions to ``<url>/_bulk``, flushing every ``flush_actions`` actions.
 
     Runs on the executors through ``foreachPartition``; each partition opens
-    its own requests, so no data passes through the driver.
+    its own requests, so no data passes through the driver. An action that the
+    index rejects fails the task. ``transport`` sends one request, as
+    :func:`post` does; give your own for authentication or another client.
     """
 
-    def __init__(self, url: str, flush_actions: int = 1, timeout: float = 60.0):
+    def __init__(self, url: str, flush_actions: int = 1, timeout: float = 60.0,
+                 transport: Callable[[str, bytes, float], bytes] = post):
         self.url = url.rstrip("/")
         self.flush_actions = flush_actions
         self.timeout = timeout
+        self.transport = transport
 
     def _post(self, lines: list[str]) -> None:
         body = ("\n".join(lines) + "\n").encode("utf-8")
-        request = urllib.request.Request(f"{self.url}/_bulk", data=body, method="POST",
-                                         headers={"Content-Type": "application/x-ndjson"})
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            reply = json.loads(response.read().decode("utf-8"))
+        reply = json.loads(self.transport(f"{self.url}/_bulk", body, self.timeout))
         if reply.get("errors"):
             raise RuntimeError(f"bulk request had failures: {reply}")
 
     def send(self, actions: DataFrame, batch_id: int | None = None) -> None:
-        url, flush, timeout = self.url, self.flush_actions, self.timeout
+        sender, flush = self, self.flush_actions
 
         def deliver(rows):
-            sender = HttpBulkSender(url, flush, timeout)
             pending: list[str] = []
             for row in rows:
                 pending += [row["action"], row["document"]]

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from gaugeflow.paths import is_directory
 from gaugeflow.schemas import TABLE_SCHEMAS
 
+# Files that one micro-batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -29,13 +32,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       schema: T.StructType | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of table ``name`` kept as ``<folder>/<name>.parquet``.
 
     If ``<name>.parquet`` is a folder, it is the table's landing folder and
     every part file that lands in it is read; if it is a single file, the
     stream holds that file. Each file enters exactly one micro-batch, and
-    the source's offset log makes restarts exact.
+    the source's offset log makes restarts exact. ``max_files_per_trigger``
+    bounds a micro-batch; None takes all files present.
     """
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(folder, name)
@@ -49,7 +53,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
 
 
 def read_landing_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of every Parquet file landing in ``folder``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

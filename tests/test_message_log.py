@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 
 from gaugeflow.plans import streams
-from gaugeflow.sources.message_log import SeenOffsets
+from gaugeflow.sources.message_log import SeenOffsets, read_topics
+from gaugeflow.sources.tables import read_table_stream
 
 
 def _records(folder):
@@ -61,3 +62,34 @@ def test_records_landing_out_of_offset_order_are_kept_once(spark, scratch):
     assert got == [[1, 3, 250_000], [2, 5], [4, 99_999, 100_000], [0]]
     runs = sorted((r["first"], r["last"]) for r in seen.state.read(3).collect())
     assert runs == [(0, 5), (99_999, 99_999), (100_000, 100_000), (250_000, 250_000)]
+
+
+class _Reader:
+    """Stands in for a session's stream reader and keeps what it is told."""
+
+    def __init__(self):
+        self.readStream, self.told = self, {}
+
+    def format(self, name):
+        self.told["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.told[key] = value
+        return self
+
+    def load(self):
+        return self.told
+
+
+def test_subscription_options():
+    assert read_topics(_Reader(), "h1:9092,h2:9092", ["a", "b"], "levels", "earliest") == {
+        "format": "kafka", "kafka.bootstrap.servers": "h1:9092,h2:9092", "subscribe": "a,b",
+        "kafka.group.id": "levels", "startingOffsets": "earliest"}
+
+
+def test_jobs_take_a_given_stream_of_records(spark, small):
+    records = read_table_stream(spark, small, "feed_records").where("partition = 0")
+    got = streams.topic_value_stream(spark, "/not/read", records=records)
+    want = [r for r in _records(small) if r["topic"] == "sensor-readings" and r["partition"] == 0]
+    assert got.count() == len(want) > 0
