@@ -76,13 +76,15 @@ def _words(batch: pa.RecordBatch) -> list[list[str]]:
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text",
+           word_groups: int = WORD_GROUPS) -> DataFrame:
     """One row per input row: ``id_col`` and ``ids``, the token ids of the whole text.
 
     Each match of ``pattern`` is encoded on its own and no special tokens are
     used. A null or empty text has no ids; repeated rows give repeated
     results; other columns are not read. ``pattern`` must not match across the
-    end of a word that white space follows.
+    end of a word that white space follows. Distinct words are encoded in
+    ``word_groups`` tasks at most; a large cluster wants more.
     """
     kind = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -95,14 +97,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
         import zlib
 
         for pack, batch in _packs(batches):
-            groups: list[list[str]] = [[] for _ in range(WORD_GROUPS)]
+            groups: list[list[str]] = [[] for _ in range(word_groups)]
             distinct: set[str] = set()
             for text in batch.column("text"):
                 distinct.update(WORD.findall(text.as_py() or ""))
             for word in sorted(distinct):
-                groups[zlib.crc32(word.encode()) % WORD_GROUPS].append(word)
+                groups[zlib.crc32(word.encode()) % word_groups].append(word)
             yield pa.RecordBatch.from_pydict({
-                "pack": [pack] * WORD_GROUPS, "word_group": np.arange(WORD_GROUPS, dtype=np.int32),
+                "pack": [pack] * word_groups, "word_group": np.arange(word_groups, dtype=np.int32),
                 "payload": [_row(words="".join(g), lengths=np.array([*map(len, g)], np.int32))
                             for g in groups]})
 
