@@ -2,6 +2,7 @@
 
 A line is parsed like a log line, down a tree of fixed depth: by its number of
 words, then by its leading words, with words that hold a digit as wildcards.
+Lines that are mostly such words are data, so theirs are compared as they are.
 The rest of the line is compared in sections, of which one may vary.
 """
 
@@ -22,6 +23,7 @@ SECTIONS = 4
 LEAST_WORDS = 4
 LEAST_DOCUMENTS = 5
 WILDCARD = np.uint64(42)
+SKETCH = 64
 
 
 def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -29,36 +31,31 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
 
     ``line`` counts from 0 in its text. ``leaf`` stands for the number of
     words and the leading ones, ``sections`` for the other words in equal
-    parts, ``template`` for all of it. ``family`` and ``kin`` are alike for
-    most near copies of a document.
+    parts, ``template`` for all of it. ``doc`` is a hash of the id and ``rest``
+    a sketch of the text, by which copies are told from unlike texts.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in slices(batches, "text"):
             data, offsets = text_buffer(batch.column("text"))
-            starts, ends, bounds = spans(data, offsets, word_bytes(SPACE_BYTES))
+            starts, ends, _ = spans(data, offsets, word_bytes(SPACE_BYTES))
             words = hash_spans(data, starts, ends, byte_codes())
-            runs, firsts = shingles(words, bounds, 3)
-            some = np.diff(firsts) > 0
-            groups = np.zeros((2, batch.num_rows), np.uint64)
-            if some.any():
-                for group, hashes in zip(groups, (runs, mix(runs + WILDCARD)), strict=True):
-                    group[some] = np.minimum.reduceat(hashes, firsts[:-1][some])
-            digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-            words[digits[ends] > digits[starts]] = WILDCARD
-
             breaks = np.flatnonzero(data == 10)
             edges = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
             first = np.searchsorted(starts, edges)
             count = np.diff(np.append(first, len(starts)))
-            keep = count >= least_words
-            edges, first, count = edges[keep], first[keep], count[keep]
+            edges, first, count = edges[count > 0], first[count > 0], count[count > 0]
             text = np.searchsorted(offsets, edges, side="right") - 1
             line = np.searchsorted(breaks, edges) - np.searchsorted(breaks, offsets[text])
+            runs, firsts = shingles(words, np.append(first, len(words)), 3)
+            digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
+            numeric = digits[ends] > digits[starts]
+            numbers = np.diff(np.concatenate([[0], np.cumsum(numeric)])[np.append(first, len(words))])
+            words[numeric & np.repeat(2 * numbers <= count, count)] = WILDCARD
 
             # A sum of words scrambled with their place gives any section by subtraction.
-            place = _places(first, count, len(words))
+            place = np.arange(len(words)) - np.repeat(first, count)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
                 mix(words + mix(place.astype(np.uint64))), dtype=np.uint64)])
             cuts = [first, first + np.minimum(count, LEADING_WORDS)]
@@ -66,51 +63,117 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
             cuts += [cuts[1] + rest * (k + 1) // SECTIONS for k in range(SECTIONS)]
             parts = [sums[b] - sums[a] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             leaf = mix(parts[0] + count.astype(np.uint64))
-            sections = np.stack(parts[1:], axis=1) if len(first) else np.zeros((0, SECTIONS), np.uint64)
             template = mix(leaf + sums[first + count] - sums[first])
+            keep = np.flatnonzero(count >= least_words)
+            sections = np.stack(parts[1:], axis=1)[keep]
+            sketches = _sketches(runs, np.repeat(text, np.diff(firsts)), batch.num_rows)[text[keep]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(line.astype(np.int32)),
-                 *(pa.array(group[text].view(np.int64)) for group in groups), pa.array(leaf.view(np.int64)),
-                 pa.array(template.view(np.int64)),
+                [batch.column("doc_id").take(pa.array(text[keep])), batch.column("doc").take(pa.array(text[keep])),
+                 pa.array(line[keep].astype(np.int32)), _binary(sketches),
+                 pa.array(leaf[keep].view(np.int64)), pa.array(template[keep].view(np.int64)),
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(0, sections.size + 1, SECTIONS, dtype=np.int32)),
                      pa.array(np.ascontiguousarray(sections).view(np.int64).ravel()))],
-                ["doc_id", "line", "family", "kin", "leaf", "template", "sections"])
+                ["doc_id", "doc", "line", "rest", "leaf", "template", "sections"])
+
+    return documents.select("doc_id", F.xxhash64("doc_id").alias("doc"), "text").mapInArrow(
+        run, f"doc_id {kind}, doc long, line int, rest binary, leaf long, template long, "
+             "sections array<long>")
+
+
+def _sketches(runs: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+    """For each text one byte of the smallest run in each of ``SKETCH`` classes; 0: no run."""
+    slot = text * SKETCH + (runs % np.uint64(SKETCH)).astype(np.int64)
+    order = np.lexsort((runs, slot))
+    lowest = order[np.diff(slot[order], prepend=-1) > 0]
+    found = np.zeros(texts * SKETCH, np.uint8)
+    found[slot[lowest]] = _byte(runs[lowest])
+    return found.reshape(texts, SKETCH)
 
-    return documents.mapInArrow(run, f"doc_id {kind}, line int, family long, kin long, "
-                                     "leaf long, template long, sections array<long>")
 
+def _byte(runs: np.ndarray) -> np.ndarray:
+    return ((runs >> np.uint64(8)) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
-def _places(first: np.ndarray, count: np.ndarray, words: int) -> np.ndarray:
-    """Each word's place in its line; 0 for words of lines that are left out."""
-    place = np.zeros(words, np.int64)
-    index = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    place[index] = index - np.repeat(first, count)
-    return place
+
+def _binary(sketches: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, sketches.size + 1, SKETCH, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sketches), [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(sketches))])
+
+
+def _unlike(keys: np.ndarray, docs: np.ndarray, sketches: np.ndarray, most: int) -> np.ndarray:
+    """Rows of up to ``most`` texts for each key, no two of them alike, in order of the keys.
+
+    Texts are alike if they share at least half of their sketch. If fewer than
+    ``most`` are left of a key, all its other texts are like one of those.
+    """
+    rows, kept = np.argsort(keys, kind="stable"), [np.zeros(0, np.int64)]
+    for _ in range(most):
+        new = np.diff(keys[rows], prepend=0) != 0
+        new[:1] = True
+        kept.append(rows[new])
+        head = rows[new][np.cumsum(new) - 1]
+        a, b = sketches[rows], sketches[head]
+        same = ((a == b) & (a > 0)).sum(axis=1)
+        rows = rows[(docs[rows] != docs[head]) & (2 * same < ((a | b) > 0).sum(axis=1))]
+    kept = np.concatenate(kept)
+    return kept[np.argsort(keys[kept], kind="stable")]
+
+
+def recurring_keys(rows: DataFrame, least: int) -> DataFrame:
+    """The ``key`` values that at least ``least`` unlike texts hold, given ``doc`` and ``rest``.
+
+    Each batch passes on a few unlike texts for each key only, so a line that
+    every text holds is no burden for the task that counts it.
+    """
+    names = ["key", "doc", "rest"]
+
+    def pick(batch: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+        keys, docs = (batch.column(c).to_numpy() for c in names[:2])
+        sketches = text_buffer(batch.column("rest"))[0].reshape(-1, SKETCH)
+        chosen = _unlike(keys, docs, sketches, least)
+        return batch.take(pa.array(chosen)), keys[chosen]
+
+    def thin(batches):
+        for batch in batches:
+            yield pick(batch)[0]
+
+    def count(batches):
+        carried = None
+        for batch in batches:
+            if carried is not None:
+                batch = pa.concat_batches([carried, batch])
+            if not batch.num_rows:
+                continue
+            batch, keys = pick(batch)
+            # The rows of the last key may go on in the next batch.
+            carried = batch.slice(int(np.searchsorted(keys, keys[-1])))
+            yield enough(keys[:-carried.num_rows])
+        if carried is not None:
+            yield enough(carried.column("key").to_numpy())
+
+    def enough(keys: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(keys, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n >= least])], ["key"])
+
+    return (rows.select(names).mapInArrow(thin, "key long, doc long, rest binary")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(count, "key long"))
 
 
 def recurring_templates(lines: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The ``template`` values of lines that recur in at least ``least`` different documents.
+    """The ``template`` values of lines that recur in at least ``least`` unlike documents.
 
     Lines of one leaf make a template together where they agree in all
-    sections but one. Near copies of one text count once, and a line that
-    mostly recurs within such copies is content, not boilerplate.
+    sections but one. Near copies of one text count once, however many.
     """
-    seen = stored(lines.groupBy("template", "leaf", "sections", "family", "kin")
-                  .agg(F.count("*").alias("n")), "line-templates")
-
-    def recurs(counted: DataFrame, key: str) -> DataFrame:
-        # A line can itself decide the family of the texts that hold it, but hardly both.
-        found = [counted.groupBy(key, by).agg(F.sum("n").alias("n")).groupBy(key)
-                 .agg(F.count("*").alias("families"), F.sum("n").alias("n"))
-                 .where((F.col("families") >= least) & (2 * F.col("families") >= F.col("n")))
-                 .select(key) for by in ("family", "kin")]
-        return found[0].union(found[1]).distinct()
-
-    busy = recurs(seen, "leaf")
-    seen = stored(seen.join(small(busy), "leaf"), "line-templates-busy")
-    usual = (seen.select("leaf", "n", F.posexplode("sections").alias("k", "value"))
-             .groupBy("leaf", "k", "value").agg(F.sum("n").alias("n"))
+    def recurs(rows: DataFrame, key: str) -> DataFrame:
+        return recurring_keys(rows.withColumn("key", F.col(key)), least).select(F.col("key").alias(key))
+
+    busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+                  .select("leaf"), "line-leaves")
+    seen = stored(lines.join(small(busy), "leaf"), "line-templates-busy")
+    usual = (seen.select("leaf", F.posexplode("sections").alias("k", "value"))
+             .groupBy("leaf", "k", "value").agg(F.count("*").alias("n"))
              .groupBy("leaf", "k").agg(F.max(F.struct("n", "value")).alias("top"))
              .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct(
                  "k", "top.value"))), lambda s: s["value"]).alias("usual")))

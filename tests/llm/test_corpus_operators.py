@@ -177,6 +177,22 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert got[i] == (kept, int(i < 20))
 
 
+def lines_left(spark, rows, part):
+    """How many of the texts still hold ``part`` once boilerplate is gone, and lines dropped in all."""
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_templates.drop_boilerplate(documents).collect()
+    return sum(part in r.text for r in got), sum(r.n_dropped for r in got)
+
+
+def test_copies_and_repeats_do_not_save_a_line(spark):
+    notice = "All prices on this page include the usual sales tax"
+    rows = [(i, f"{prose(i, 60)}\n{notice}") for i in range(20)]
+    rows += [(i, rows[0][1]) for i in range(20, 120)]
+    assert lines_left(spark, rows, notice) == (0, 120)
+    rows = [(i, f"{notice}\n{prose(i, 60)}\n{notice}\n{prose(i + 50, 60)}\n{notice}") for i in range(20)]
+    assert lines_left(spark, rows, notice) == (0, 60)
+
+
 def test_empty_tables(spark, texts, ranks, scratch):
     none = texts.where("false")
     assert ngram_join.near_duplicates(none).isEmpty() and byte_bpe.encode(none, ranks).isEmpty()
