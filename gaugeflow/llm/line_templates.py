@@ -32,7 +32,8 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
     ``line`` counts from 0 in its text. ``leaf`` stands for the number of
     words and the leading ones, ``sections`` for the other words in equal
     parts, ``template`` for all of it. ``doc`` is a hash of the id and ``rest``
-    a sketch of the text, by which copies are told from unlike texts.
+    a sketch of the text without the lines of this template, by which copies
+    are told from unlike texts. It is empty where the line is nearly the whole text.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -66,7 +67,11 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
             template = mix(leaf + sums[first + count] - sums[first])
             keep = np.flatnonzero(count >= least_words)
             sections = np.stack(parts[1:], axis=1)[keep]
-            sketches = _sketches(runs, np.repeat(text, np.diff(firsts)), batch.num_rows)[text[keep]]
+            sketches = _rest_sketches(runs, np.repeat(np.arange(len(text)), np.diff(firsts)), text, template,
+                                      keep, batch.num_rows)
+            others = np.bincount(text, count, batch.num_rows)[text[keep]] - count[keep]
+            # Two such texts share three quarters of their words and are near copies.
+            sketches[6 * others < count[keep]] = 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text[keep])), batch.column("doc").take(pa.array(text[keep])),
                  pa.array(line[keep].astype(np.int32)), _binary(sketches),
@@ -81,14 +86,29 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
              "sections array<long>")
 
 
-def _sketches(runs: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
-    """For each text one byte of the smallest run in each of ``SKETCH`` classes; 0: no run."""
-    slot = text * SKETCH + (runs % np.uint64(SKETCH)).astype(np.int64)
+def _rest_sketches(runs: np.ndarray, line: np.ndarray, text: np.ndarray, template: np.ndarray,
+                   keep: np.ndarray, texts: int) -> np.ndarray:
+    """For each line in ``keep``, a sketch of its text without the lines of the same template.
+
+    A sketch has one byte of the smallest run in each of ``SKETCH`` classes; 0: no run.
+    ``line`` is the line of each run, ``text`` and ``template`` those of each line.
+    """
+    slot = text[line] * SKETCH + (runs % np.uint64(SKETCH)).astype(np.int64)
     order = np.lexsort((runs, slot))
-    lowest = order[np.diff(slot[order], prepend=-1) > 0]
-    found = np.zeros(texts * SKETCH, np.uint8)
-    found[slot[lowest]] = _byte(runs[lowest])
-    return found.reshape(texts, SKETCH)
+    new = np.diff(slot[order], prepend=-1) > 0
+    lowest, owner = order[new], template[line[order]]
+    # Where the smallest run is the line's own, the smallest of another template stands in.
+    order = order[owner != owner[new][np.cumsum(new) - 1]]
+    second = order[np.diff(slot[order], prepend=-1) > 0]
+    least, spare = np.zeros((2, texts * SKETCH), np.uint8)
+    least[slot[lowest]], spare[slot[second]] = _byte(runs[lowest]), _byte(runs[second])
+    holder = np.zeros(texts * SKETCH, np.uint64)
+    holder[slot[lowest]] = template[line[lowest]]
+    sketches = np.empty((len(keep), SKETCH), np.uint8)
+    for k in range(SKETCH):
+        at = text[keep] * SKETCH + k
+        sketches[:, k] = np.where(holder[at] == template[keep], spare[at], least[at])
+    return sketches
 
 
 def _byte(runs: np.ndarray) -> np.ndarray:

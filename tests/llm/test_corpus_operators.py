@@ -193,6 +193,13 @@ def test_copies_and_repeats_do_not_save_a_line(spark):
     assert lines_left(spark, rows, notice) == (0, 60)
 
 
+def test_long_passages_go_from_short_texts(spark):
+    rows = [(i, f"{prose(i, 20)}\n{prose(1000 + i // 8, 60)}") for i in range(96)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(documents).collect()}
+    assert got == {i: prose(i, 20) for i in range(96)}
+
+
 def test_empty_tables(spark, texts, ranks, scratch):
     none = texts.where("false")
     assert ngram_join.near_duplicates(none).isEmpty() and byte_bpe.encode(none, ranks).isEmpty()
