@@ -30,8 +30,8 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
     """Every line of at least ``least_words`` words, as a path in the template tree.
 
     ``line`` counts from 0 in its text. ``leaf`` stands for the number of
-    words and the leading ones, ``sections`` for the other words in equal
-    parts, ``template`` for all of it. ``doc`` is a hash of the id and ``rest``
+    words and the leading ones, ``template`` for all words. The other words
+    fall into equal sections; ``shapes`` stand for the line without one of them. ``doc`` is a hash of the id and ``rest``
     a sketch of the text without the lines of this template, by which copies
     are told from unlike texts. It is empty where the line is nearly the whole text.
     """
@@ -64,9 +64,10 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
             cuts += [cuts[1] + rest * (k + 1) // SECTIONS for k in range(SECTIONS)]
             parts = [sums[b] - sums[a] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             leaf = mix(parts[0] + count.astype(np.uint64))
-            template = mix(leaf + sums[first + count] - sums[first])
+            total = sums[first + count] - sums[first]
+            template = mix(leaf + total)
             keep = np.flatnonzero(count >= least_words)
-            sections = np.stack(parts[1:], axis=1)[keep]
+            shapes = np.stack([mix(leaf + total - part) for part in parts[1:]], axis=1)[keep]
             sketches = _rest_sketches(runs, np.repeat(np.arange(len(text)), np.diff(firsts)), text, template,
                                       keep, batch.num_rows)
             others = np.bincount(text, count, batch.num_rows)[text[keep]] - count[keep]
@@ -77,13 +78,13 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
                  pa.array(line[keep].astype(np.int32)), _binary(sketches),
                  pa.array(leaf[keep].view(np.int64)), pa.array(template[keep].view(np.int64)),
                  pa.ListArray.from_arrays(
-                     pa.array(np.arange(0, sections.size + 1, SECTIONS, dtype=np.int32)),
-                     pa.array(np.ascontiguousarray(sections).view(np.int64).ravel()))],
-                ["doc_id", "doc", "line", "rest", "leaf", "template", "sections"])
+                     pa.array(np.arange(0, shapes.size + 1, SECTIONS, dtype=np.int32)),
+                     pa.array(np.ascontiguousarray(shapes).view(np.int64).ravel()))],
+                ["doc_id", "doc", "line", "rest", "leaf", "template", "shapes"])
 
     return documents.select("doc_id", F.xxhash64("doc_id").alias("doc"), "text").mapInArrow(
         run, f"doc_id {kind}, doc long, line int, rest binary, leaf long, template long, "
-             "sections array<long>")
+             "shapes array<long>")
 
 
 def _rest_sketches(runs: np.ndarray, line: np.ndarray, text: np.ndarray, template: np.ndarray,
@@ -183,24 +184,15 @@ def recurring_keys(rows: DataFrame, least: int) -> DataFrame:
 def recurring_templates(lines: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """The ``template`` values of lines that recur in at least ``least`` unlike documents.
 
-    Lines of one leaf make a template together where they agree in all
-    sections but one. Near copies of one text count once, however many.
+    Lines of one leaf recur together where they agree in all sections but
+    one, whichever that is. Near copies of one text count once, however many.
     """
-    def recurs(rows: DataFrame, key: str) -> DataFrame:
-        return recurring_keys(rows.withColumn("key", F.col(key)), least).select(F.col("key").alias(key))
-
     busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
                   .select("leaf"), "line-leaves")
-    seen = stored(lines.join(small(busy), "leaf"), "line-templates-busy")
-    usual = (seen.select("leaf", F.posexplode("sections").alias("k", "value"))
-             .groupBy("leaf", "k", "value").agg(F.count("*").alias("n"))
-             .groupBy("leaf", "k").agg(F.max(F.struct("n", "value")).alias("top"))
-             .groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct(
-                 "k", "top.value"))), lambda s: s["value"]).alias("usual")))
-    agree = F.size(F.filter(F.zip_with("sections", "usual", lambda a, b: a == b), lambda same: same))
-    alike = seen.join(usual, "leaf").where(agree >= SECTIONS - 1)
-    return (alike.join(recurs(alike, "leaf"), "leaf").select("template")
-            .union(recurs(seen, "template")).distinct())
+    shapes = lines.join(small(busy), "leaf").select(
+        "template", "doc", "rest", F.explode(F.array_distinct("shapes")).alias("key"))
+    recurring = stored(recurring_keys(shapes, least), "line-shapes")
+    return shapes.join(small(recurring), "key").select("template").distinct()
 
 
 def drop_boilerplate(documents: DataFrame, least: int = LEAST_DOCUMENTS, id_col: str = "doc_id",

@@ -200,6 +200,14 @@ def test_long_passages_go_from_short_texts(spark):
     assert got == {i: prose(i, 20) for i in range(96)}
 
 
+def test_notices_of_one_length_and_opening_all_go(spark):
+    names = [a + b for a in ("an", "be", "ca", "do", "el") for b in ("na", "ra", "la", "mi", "so", "tu")]
+    notices = ["This page was written by our friend {} for the weekly city paper",
+               "This page was written in the town of {} and belongs to them"]
+    rows = [(i, f"{prose(i, 60)}\n{notices[i % 3 == 0].format(names[i])}") for i in range(30)]
+    assert lines_left(spark, rows, "This page") == (0, 30)
+
+
 def test_empty_tables(spark, texts, ranks, scratch):
     none = texts.where("false")
     assert ngram_join.near_duplicates(none).isEmpty() and byte_bpe.encode(none, ranks).isEmpty()
