@@ -22,6 +22,8 @@ LEADING_WORDS = 4
 SECTIONS = 4
 LEAST_WORDS = 4
 LEAST_DOCUMENTS = 5
+# Chance hardly repeats a line of more words than this, so two unlike texts are enough.
+LONG_WORDS, LEAST_FOR_LONG = 50, 2
 WILDCARD = np.uint64(42)
 SKETCH = 64
 
@@ -31,7 +33,8 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
 
     ``line`` counts from 0 in its text. ``leaf`` stands for the number of
     words and the leading ones, ``template`` for all words. The other words
-    fall into equal sections; ``shapes`` stand for the line without one of them. ``doc`` is a hash of the id and ``rest``
+    fall into equal sections; ``shapes`` stand for the line without one of them.
+    ``words`` counts them all. ``doc`` is a hash of the id and ``rest``
     a sketch of the text without the lines of this template, by which copies
     are told from unlike texts. It is empty where the line is nearly the whole text.
     """
@@ -70,20 +73,21 @@ def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
             shapes = np.stack([mix(leaf + total - part) for part in parts[1:]], axis=1)[keep]
             sketches = _rest_sketches(runs, np.repeat(np.arange(len(text)), np.diff(firsts)), text, template,
                                       keep, batch.num_rows)
-            others = np.bincount(text, count, batch.num_rows)[text[keep]] - count[keep]
-            # Two such texts share three quarters of their words and are near copies.
-            sketches[6 * others < count[keep]] = 0
+            size = np.diff(firsts)
+            others = np.bincount(text, size, batch.num_rows)[text[keep]] - size[keep]
+            # Two such texts share three quarters of their runs and are near copies.
+            sketches[6 * others < size[keep]] = 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(text[keep])), batch.column("doc").take(pa.array(text[keep])),
-                 pa.array(line[keep].astype(np.int32)), _binary(sketches),
+                 pa.array(line[keep].astype(np.int32)), pa.array(count[keep]), _binary(sketches),
                  pa.array(leaf[keep].view(np.int64)), pa.array(template[keep].view(np.int64)),
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(0, shapes.size + 1, SECTIONS, dtype=np.int32)),
                      pa.array(np.ascontiguousarray(shapes).view(np.int64).ravel()))],
-                ["doc_id", "doc", "line", "rest", "leaf", "template", "shapes"])
+                ["doc_id", "doc", "line", "words", "rest", "leaf", "template", "shapes"])
 
     return documents.select("doc_id", F.xxhash64("doc_id").alias("doc"), "text").mapInArrow(
-        run, f"doc_id {kind}, doc long, line int, rest binary, leaf long, template long, "
+        run, f"doc_id {kind}, doc long, line int, words long, rest binary, leaf long, template long, "
              "shapes array<long>")
 
 
@@ -141,18 +145,21 @@ def _unlike(keys: np.ndarray, docs: np.ndarray, sketches: np.ndarray, most: int)
     return kept[np.argsort(keys[kept], kind="stable")]
 
 
-def recurring_keys(rows: DataFrame, least: int) -> DataFrame:
+def recurring_keys(rows: DataFrame, most: int) -> DataFrame:
     """The ``key`` values that at least ``least`` unlike texts hold, given ``doc`` and ``rest``.
 
+    ``least`` is a column, alike for all rows of a key and at most ``most``.
+
     Each batch passes on a few unlike texts for each key only, so a line that
     every text holds is no burden for the task that counts it.
     """
-    names = ["key", "doc", "rest"]
+    names = ["key", "doc", "least", "rest"]
+    kinds = "key long, doc long, least int, rest binary"
 
-    def pick(batch: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
+    def pick(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         keys, docs = (batch.column(c).to_numpy() for c in names[:2])
         sketches = text_buffer(batch.column("rest"))[0].reshape(-1, SKETCH)
-        chosen = _unlike(keys, docs, sketches, least)
+        chosen = _unlike(keys, docs, sketches, most)
         return batch.take(pa.array(chosen)), keys[chosen]
 
     def thin(batches):
@@ -169,15 +176,16 @@ def recurring_keys(rows: DataFrame, least: int) -> DataFrame:
             batch, keys = pick(batch)
             # The rows of the last key may go on in the next batch.
             carried = batch.slice(int(np.searchsorted(keys, keys[-1])))
-            yield enough(keys[:-carried.num_rows])
+            yield enough(batch.slice(0, len(keys) - carried.num_rows))
         if carried is not None:
-            yield enough(carried.column("key").to_numpy())
+            yield enough(carried)
 
-    def enough(keys: np.ndarray) -> pa.RecordBatch:
-        found, n = np.unique(keys, return_counts=True)
+    def enough(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, first, n = np.unique(batch.column("key").to_numpy(), return_index=True, return_counts=True)
+        least = batch.column("least").to_numpy()[first]
         return pa.RecordBatch.from_arrays([pa.array(found[n >= least])], ["key"])
 
-    return (rows.select(names).mapInArrow(thin, "key long, doc long, rest binary")
+    return (rows.select(names).mapInArrow(thin, kinds)
             .repartition("key").sortWithinPartitions("key").mapInArrow(count, "key long"))
 
 
@@ -186,11 +194,14 @@ def recurring_templates(lines: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
 
     Lines of one leaf recur together where they agree in all sections but
     one, whichever that is. Near copies of one text count once, however many.
+    For lines of more than ``LONG_WORDS`` words two unlike documents are enough.
     """
-    busy = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-                  .select("leaf"), "line-leaves")
+    enough = F.when(F.col("words") > LONG_WORDS, min(least, LEAST_FOR_LONG)).otherwise(least)
+    lines = lines.withColumn("least", enough)
+    busy = stored(lines.groupBy("leaf", "least").agg(F.count("*").alias("n"))
+                  .where(F.col("n") >= F.col("least")).select("leaf"), "line-leaves")
     shapes = lines.join(small(busy), "leaf").select(
-        "template", "doc", "rest", F.explode(F.array_distinct("shapes")).alias("key"))
+        "template", "doc", "least", "rest", F.explode(F.array_distinct("shapes")).alias("key"))
     recurring = stored(recurring_keys(shapes, least), "line-shapes")
     return shapes.join(small(recurring), "key").select("template").distinct()
 

@@ -208,6 +208,15 @@ def test_notices_of_one_length_and_opening_all_go(spark):
     assert lines_left(spark, rows, "This page") == (0, 30)
 
 
+def test_two_unlike_texts_are_enough_for_long_lines(spark):
+    passage, short = prose(1000, 60), prose(1001, 12)
+    copies = [f"{prose(5, 60)}\n{prose(6, 60)}\n{prose(7, 60)} {end}" for end in ("", "more", "and more")]
+    rows = [(i, f"{prose(i, 60)}\n{passage}\n{short}") for i in range(2)]
+    rows += [(i + 2, text) for i, text in enumerate(copies)]
+    assert lines_left(spark, rows, passage) == (0, 2)
+    assert lines_left(spark, rows, short) == (2, 2)
+
+
 def test_empty_tables(spark, texts, ranks, scratch):
     none = texts.where("false")
     assert ngram_join.near_duplicates(none).isEmpty() and byte_bpe.encode(none, ranks).isEmpty()
