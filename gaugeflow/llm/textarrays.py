@@ -127,3 +127,34 @@ def shingles(words: np.ndarray, bounds: np.ndarray,
         word = words[np.minimum(start + k, len(words) - 1)] if total else value
         value = np.where(there, mix(value * np.uint64(_ODD) + word + np.uint64(k + 1)), value)
     return value, firsts
+
+
+def distinct_words(column: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words of each text, A-Z in lower case, with how often each occurs.
+
+    Returns five arrays: the word's hash, the row of its text, its count there,
+    and the bytes ``start`` and ``end`` of one occurrence in the joined texts;
+    then the number of words of every text, repeats included. Rows come by text
+    and hash.
+    """
+    data, offsets = text_buffer(column)
+    starts, ends, bounds = spans(data, offsets, is_word)
+    sizes = np.diff(bounds)
+    small = np.uint16 if len(sizes) < 1 << 16 else np.int64
+    owner = np.repeat(np.arange(len(sizes)).astype(small), sizes)
+    words = hash_spans(data, starts, ends, byte_codes())
+    order = np.lexsort((words, owner))
+    words, owner = words[order], owner[order]
+    first = np.ones(len(words), bool)
+    first[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(first)
+    some = order[at]
+    counts = np.diff(at, append=len(words))
+    return words[at], owner[at].astype(np.int64), counts, starts[some], ends[some], sizes
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers of the half-open ranges, one range after the other."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.labelled import fold_of, labelled_sample
-from gaugeflow.llm.storage import table
+from gaugeflow.llm.storage import stored, table
 from gaugeflow.llm.textarrays import (
     byte_codes, hash_spans, shingles, slices, spans, text_buffer, word_bytes)
 
@@ -22,6 +22,8 @@ WORD_SEPARATORS = [*range(0, 48), *range(58, 65), *range(91, 97), *range(123, 12
 # Besides whole words, these first bytes of longer words count as tokens, so
 # that a toxic stem is known whatever ending it takes.
 STEM_BYTES = (4, 5, 6, 7)
+# Labelled documents that word odds are learnt from, at most about so many.
+LABELLED_ROWS = 200_000
 
 
 @dataclass
@@ -97,84 +99,95 @@ def token_hashes(column: pa.Array, stems: tuple[int, ...] = STEM_BYTES,
     return hashes, bounds, starts - base, ends - base
 
 
-def without_copies(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """One labelled document, ``doc_id`` and ``toxic``, of each group of near copies.
+def without_copies(sample: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of one document of each group of near copies with one label.
 
-    Near copies share the smallest hash among their three-word runs. Without
+    Near copies share the two smallest hashes among their three-word runs. Without
     this, the chance words of a text copied a thousand times would look toxic.
     """
-    rows = documents.select("doc_id", "text").join(labels, "doc_id").select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    kind = sample.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for batch in slices(batches, "text"):
             hashes, bounds, _, _ = token_hashes(batch.column("text"), stems=())
             runs, firsts = shingles(hashes[0], bounds, 3)
-            lowest = np.zeros(batch.num_rows, np.uint64)
-            some = np.diff(firsts) > 0
-            if some.any():
-                lowest[some] = np.minimum.reduceat(runs, firsts[:-1][some])
+            lowest = [np.unique(runs[a:b])[:2].view(np.int64).tolist()
+                      for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array(lowest.view(np.int64))],
-                ["doc_id", "toxic", "lowest"])
+                [batch.column("doc_id"), batch.column("label"), pa.array(lowest, pa.list_(pa.int64()))],
+                ["doc_id", "label", "lowest"])
 
-    marked = rows.mapInArrow(run, f"doc_id {kind}, toxic int, lowest long")
-    return (marked.groupBy("lowest").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
-            .select("first.*"))
+    marked = sample.select("doc_id", F.col("label").cast("int"), "text").mapInArrow(
+        run, f"doc_id {kind}, label int, lowest array<long>")
+    return marked.groupBy("lowest", "label").agg(F.min("doc_id").alias("doc_id")).select(
+        "doc_id", "label")
 
 
-def token_odds(documents: DataFrame, labels: DataFrame, least_z: float = 4.0,
-               max_tokens: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and log-odds of the words and stems that mark toxic texts.
+def count_tokens(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """``token``, ``label`` and the number ``n`` of texts with both; a token counts once for each text.
 
-    Counts cover every document, a token once for each text: labelled ones
-    outside the held-out fold by class, all of them for the Dirichlet prior.
-    The prior spreads as many pseudo-counts as the toxic texts have over the
-    tokens, in the proportions of the corpus. Tokens enter if their log-odds lie
-    ``least_z`` standard errors above zero; ``max_tokens`` bounds the list.
+    With ``wanted``, a sorted array of hashes, all other tokens are counted together as token 0.
     """
-    usable = labels.where((fold_of("doc_id", FOLDS) != HELD_OUT_FOLD) & F.col("toxic").isin(0, 1))
-    known = without_copies(documents, usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    rows = documents.select("doc_id", "text").join(known, "doc_id", "left").select(
-        "text", F.coalesce(F.col("toxic"), F.lit(2)).cast("int").alias("kind"))
 
-    def count(batches):
+    def run(batches):
         for batch in slices(batches, "text", 16 << 20):
             hashes, bounds, _, _ = token_hashes(batch.column("text"))
             own = [np.unique(np.concatenate([h[low:high] for h in hashes]))
                    for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
-            kind = np.repeat(batch.column("kind").to_numpy(), [len(tokens) for tokens in own])
-            found, place = np.unique(np.concatenate(own), return_inverse=True)
-            counts = np.bincount(place * 3 + kind, minlength=3 * len(found)).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), *(pa.array(c) for c in counts.T)],
-                ["token", "clean", "toxic", "unknown"])
-
-    counts = (rows.mapInArrow(count, "token long, clean long, toxic long, unknown long")
-              .groupBy("token").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "unknown"))))
-    seen = F.col("clean") + F.col("toxic") + F.col("unknown")
-    # Totals and the odds need two passes over the counts, which are kept for that.
-    counts = counts.withColumn("seen", seen).persist()
-    totals = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c)
-                          for c in ("clean", "toxic", "seen"))).first()
-    share = F.col("seen") * (totals.toxic / max(totals.seen, 1))
-
-    def odds(column: str, total: int):
-        hits = F.col(column) + share
-        return F.log(hits / (total + totals.toxic - hits))
-
-    spread = F.sqrt(1 / (F.col("toxic") + share) + 1 / (F.col("clean") + share))
-    chosen = (counts.where("toxic > 0")
-              .where("token <> 0").select("token", (odds("toxic", totals.toxic) - odds("clean", totals.clean))
-                      .alias("odds"), spread.alias("spread"))
-              .where(F.col("odds") > least_z * F.col("spread"))
-              .orderBy(F.desc(F.col("odds") / F.col("spread")), "token").limit(max_tokens)
-              .toArrow())
-    counts.unpersist()
-    tokens = chosen.column("token").to_numpy().view(np.uint64)
+            label = np.repeat(batch.column("label").to_numpy(), [len(tokens) for tokens in own])
+            tokens = np.concatenate(own)
+            if wanted is not None:
+                known = np.append(wanted, np.uint64(0))[np.searchsorted(wanted, tokens)] == tokens
+                tokens = np.where(known, tokens, np.uint64(0))
+            found, place = np.unique(tokens, return_inverse=True)
+            for one in np.unique(label):
+                counts = np.bincount(place[label == one], minlength=len(found))
+                there = counts > 0
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[there].view(np.int64)), pa.array(np.full(there.sum(), one)),
+                     pa.array(counts[there])], ["token", "label", "n"])
+
+    return (rows.select(F.col("label").cast("long"), "text")
+            .mapInArrow(run, "token long, label long, n long")
+            .groupBy("token", "label").agg(F.sum("n").alias("n")))
+
+
+def token_odds(documents: DataFrame, labels: DataFrame, least_z: float = 4.0,
+               max_rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and log-odds of the words and stems that mark toxic texts.
+
+    The classes are counted over about ``max_rows`` labelled documents outside the
+    held-out fold, the Dirichlet prior over every document. The prior spreads as
+    many pseudo-counts as the toxic texts have over the tokens, in the proportions
+    of the corpus. Tokens enter if their log-odds lie ``least_z`` standard errors
+    above zero. What is learnt is bounded by the words of the labelled documents,
+    and no text is shuffled.
+    """
+    usable = fold_of("doc_id", FOLDS) != HELD_OUT_FOLD
+    chosen = without_copies(labelled_sample(documents, labels, "toxic", usable, max_rows))
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    classes = stored(count_tokens(texts).groupBy("token").agg(
+        *(F.coalesce(F.sum(F.when(F.col("label") == value, F.col("n"))), F.lit(0)).alias(name)
+          for value, name in enumerate(("clean", "toxic")))), "toxicity-classes")
+    totals = classes.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("clean", "toxic"))).first()
+    rows = classes.where("toxic > 0 and token <> 0").toArrow()
+    tokens = rows.column("token").to_numpy().view(np.uint64)
     order = np.argsort(tokens)
-    return tokens[order], chosen.column("odds").to_numpy()[order]
+    tokens, clean, toxic = (tokens[order], *(rows.column(c).to_numpy()[order] for c in ("clean", "toxic")))
+
+    everything = count_tokens(documents.select("text", F.lit(0).alias("label")), tokens).toArrow()
+    counted = everything.column("token").to_numpy().view(np.uint64)
+    n = everything.column("n").to_numpy()
+    seen = np.zeros(len(tokens))
+    seen[np.searchsorted(tokens, counted[counted != 0])] = n[counted != 0]
+    share = seen * (totals.toxic / max(int(n.sum()), 1))
+
+    def odds(hits: np.ndarray, total: int) -> np.ndarray:
+        return np.log(hits / (total + totals.toxic - hits))
+
+    value = odds(toxic + share, totals.toxic) - odds(clean + share, totals.clean)
+    marks = value > least_z * np.sqrt(1 / (toxic + share) + 1 / (clean + share))
+    return tokens[marks], value[marks]
 
 
 def find_passages(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -224,7 +237,7 @@ def find_passages(documents: DataFrame, model: ToxicityModel, id_col: str = "doc
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
                    other: float = -0.5) -> ToxicityModel:
-    """Word log-odds from all labelled rows, calibrated on about ``max_rows`` clean and toxic texts.
+    """Word log-odds from labelled rows, calibrated on about ``max_rows`` clean and toxic texts.
 
     The passages of clean texts follow an extreme-value law that grows with the
     log of the text length; it is placed by the weight that one clean text in a
