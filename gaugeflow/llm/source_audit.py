@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.storage import stored, table
-from gaugeflow.llm.textarrays import distinct_words, ranges, slices, word_bytes
+from gaugeflow.llm.textarrays import distinct_words, ranges, slices, text_buffer, word_bytes
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -25,7 +25,7 @@ SHARE_UNIT = 1_000_000_000
 PRIOR_COUNT = 5
 # Terms are runs of ASCII letters and of all non-ASCII characters.
 TERM_BYTES = word_bytes([*range(0, 65), *range(91, 97), *range(123, 128)])
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def count_terms(documents: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def count_terms(documents: DataFrame) -> DataFrame:
             first = np.flatnonzero(new)
             if not len(first):
                 continue
-            text = b"".join(t.encode() for t in texts.to_pylist() if t is not None).lower()
+            text = text_buffer(texts)[0].tobytes().lower()
             terms = [text[a:b] for a, b in zip(starts[order[first]].tolist(),
                                                ends[order[first]].tolist(), strict=True)]
             langs, sources = (pa.array(names, pa.string()) for names in zip(*groups, strict=True))
