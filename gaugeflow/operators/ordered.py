@@ -2,206 +2,105 @@
 
 Running results (a running sum per sensor, the row number inside a key, the
 largest event time seen so far across all sensors) are prefix computations
-over an order column. The obvious SQL forms put a whole key, or the whole
-table for a global prefix, into one task: ``Window.partitionBy(key)`` or
-``Window.orderBy(seq)``. A hot key holding a third of the rows would then run
-on one core.
-
-Here the rows are range-partitioned on ``(keys..., order)`` into ``P``
-partitions, so a hot key is cut into many contiguous blocks. Each task sorts
-its block and runs the prefix locally in one vectorised pass (numpy over
-Arrow batches in ``mapInArrow``; a window function would need a second full
-shuffle). What a
-block misses is the total of its *first* key over earlier blocks: every other
-key of a block starts inside it. Those carries come from per-block summaries
-of at most ``keys + P`` rows, reduced to one row per block, so the table that
-is broadcast back has at most ``P`` rows whatever the data size.
-
-Both passes must see the same blocks. Two range exchanges over the same data
-do not promise the same cut points (the partitioner samples with a seed tied
-to the exchange), so the locally processed rows, with their block id as a
-column, are written once as a Parquet table under the shared
-``spark.checkpoint.dir``; the block summaries and the final rows are both
-read from it, and the stored block id makes them agree. Writing the table
-also cuts the lineage, so a lost executor does not replay the shuffle. (A
-reliable ``checkpoint()`` would do the same but computes the pass twice:
-once to count, once to write.)
+over an order column. A plain window puts a whole key, or the whole table for
+a prefix over all rows, into one task, so a hot key holding a third of the
+rows would run on one core.
+
+Here the order is cut into ranges of about equally many rows. The rows of a
+hot key (or all rows, without a key) are windowed range by range. What a range
+misses are the totals of its key over earlier ranges; these come from a
+map-side aggregate and enter the range as one more row that sorts before all
+others, so the same window carries on from them. The rows are shuffled once,
+and no row passes through Python or is written anywhere.
+
+Only the cut points and the hashes of the hot keys are fixed beforehand, from
+a count and a small sample. There are at most as many of each as ranges, and
+wherever the cuts fall, the results are the same.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from gaugeflow.session import work_root
 
-_BLOCK = "_blk"
-_LONG_MIN = -(2 ** 63)
+# A range of fewer rows than this is not worth a task of its own.
+ROWS_PER_RANGE = 200_000
+SAMPLES_PER_RANGE = 50
+_RANGE, _CARRIED = "_range", "_carried"
 
 
 @dataclass(frozen=True)
 class Running:
     """One running aggregate.
 
-    ``kind`` is ``count`` (rows so far), ``sum`` (sum of non-null values so
-    far; null while all are null), ``max`` (largest value so far) or
+    ``kind`` is ``count`` (rows so far), ``sum`` (64-bit sum of non-null values
+    so far; null while all are null), ``max`` (largest value so far) or
     ``max_before`` (largest value among strictly earlier rows; null for the
-    first row). ``column`` is unused for ``count``.
+    first row). A ``max`` column may have any type that can be compared, also a
+    struct whose first field decides and whose others come along. ``column``
+    is unused for ``count``.
     """
 
     name: str
     kind: str
     column: str | None = None
 
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _prepared(df: DataFrame, specs: list[Running]) -> DataFrame:
-    """Add integer helper columns so the pandas pass never sees NaN."""
-    out = df
-    for i, spec in enumerate(specs):
-        if spec.kind == "sum":
-            out = (out.withColumn(f"_v{i}", F.coalesce(F.col(spec.column).cast("bigint"), F.lit(0)))
-                   .withColumn(f"_n{i}", F.col(spec.column).isNotNull().cast("bigint")))
-        elif spec.kind in ("max", "max_before"):
-            out = out.withColumn(
-                f"_m{i}", F.coalesce(F.col(spec.column).cast("bigint"), F.lit(_LONG_MIN)))
-        elif spec.kind != "count":
-            raise ValueError(f"unknown running aggregate kind {spec.kind!r}")
-    return out
-
-
-def _key_changes(batch, keys: list[str]) -> np.ndarray:
-    """``change[i]`` is True where row ``i`` starts a new key (nulls equal each other)."""
-    n = batch.num_rows
-    change = np.zeros(n, dtype=bool)
-    for key in keys:
-        column = batch.column(key)
-        if n > 1:
-            this, prev = column.slice(1), column.slice(0, n - 1)
-            differs = pc.fill_null(pc.not_equal(this, prev), True)
-            both_null = pc.and_(pc.is_null(this), pc.is_null(prev))
-            differs = pc.and_(differs, pc.invert(both_null))
-            change[1:] |= differs.to_numpy(zero_copy_only=False)
-    return change
-
-
-def _first_key(batch, keys: list[str], row: int) -> tuple:
-    return tuple(batch.column(key)[row].as_py() for key in keys)
-
-
-def _int64(batch, name: str) -> np.ndarray:
-    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def _nullable(values: np.ndarray, missing: np.ndarray):
-    return pa.array(values, type=pa.int64(), mask=missing)
-
-
-def _local_pass(keys: list[str], specs: list[Running], out_names: list[str]):
-    """Per-partition function: prefix of each sorted block, batch after batch.
-
-    Works on Arrow record batches: pass-through columns are handed back
-    untouched (no pandas conversion, so large integers and nulls survive
-    exactly), and only the key and value columns are read into numpy.
+    def value(self) -> Column:
+        """What one row adds."""
+        if self.kind == "count":
+            return F.lit(1).cast("bigint")
+        if self.kind == "sum":
+            return F.col(self.column).cast("bigint")
+        if self.kind in ("max", "max_before"):
+            return F.col(self.column)
+        raise ValueError(f"unknown running aggregate kind {self.kind!r}")
+
+    def total(self, value: str) -> Column:
+        return F.max(value) if self.kind.startswith("max") else F.sum(value)
+
+
+def range_of(order: Column, cuts: list) -> Column:
+    """How many of the sorted ``cuts`` are at or below ``order`` (null: none), by binary search."""
+    if not cuts:
+        return F.lit(0)
+    known = F.array(*(F.lit(cut) for cut in cuts))
+    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(
+        F.array(*(F.lit(step) for step in steps)), F.lit(0),
+        lambda at, step: at + F.when(F.get(known, at + step - 1) <= order, step).otherwise(0))
+
+
+def with_ranges(df: DataFrame, keys: list[str], order: str,
+                partitions: int | None = None) -> tuple[DataFrame, bool]:
+    """Add ``_range``: the part of ``order`` in which a row of a hot key falls, else -1.
+
+    A key is hot if it has more rows than a range. No key and range together
+    hold many more rows than an even share, except where ``order`` itself ties.
+    Also tells whether any key is cut at all.
     """
-
-    def run(batches):
-        last_key = None
-        totals = None
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            change = _key_changes(batch, keys)
-            change[0] = last_key is None or (bool(keys) and _first_key(batch, keys, 0) != last_key)
-            group = np.cumsum(change)
-            continues = not change[0]
-            head = group == group[0]
-            columns = [batch.column(name) for name in out_names]
-            new_totals = []
-            for i, spec in enumerate(specs):
-                carry = totals[i] if continues else None
-                if spec.kind == "count":
-                    local = pd.Series(np.ones(n, dtype=np.int64)).groupby(group).cumsum().to_numpy()
-                    if carry is not None:
-                        local = local + np.where(head, carry, 0)
-                    columns.append(pa.array(local, type=pa.int64()))
-                    new_totals.append(int(local[-1]))
-                elif spec.kind == "sum":
-                    v = pd.Series(_int64(batch, f"_v{i}")).groupby(group).cumsum().to_numpy()
-                    k = pd.Series(_int64(batch, f"_n{i}")).groupby(group).cumsum().to_numpy()
-                    if carry is not None:
-                        v = v + np.where(head, carry[0], 0)
-                        k = k + np.where(head, carry[1], 0)
-                    columns.append(_nullable(v, k == 0))
-                    new_totals.append((int(v[-1]), int(k[-1])))
-                else:
-                    m = pd.Series(_int64(batch, f"_m{i}"))
-                    inclusive = m.groupby(group).cummax().to_numpy()
-                    if carry is not None:
-                        inclusive = np.where(head, np.maximum(inclusive, carry), inclusive)
-                    if spec.kind == "max":
-                        value = inclusive
-                    else:
-                        value = np.empty(n, dtype=np.int64)
-                        value[1:] = inclusive[:-1]
-                        value[0] = carry if carry is not None else _LONG_MIN
-                        value[1:][change[1:]] = _LONG_MIN
-                    columns.append(_nullable(value, value == _LONG_MIN))
-                    new_totals.append(int(inclusive[-1]))
-            totals = new_totals
-            last_key = _first_key(batch, keys, n - 1) if keys else ()
-            yield pa.RecordBatch.from_arrays(columns, names=[*out_names, *[s.name for s in specs]])
-
-    return run
-
-
-def _carries(ranged: DataFrame, keys: list[str], specs: list[Running]) -> DataFrame:
-    """For each block, totals of its first key over all earlier blocks (<= P rows)."""
-    aggs = []
-    for i, spec in enumerate(specs):
-        if spec.kind == "count":
-            aggs.append(F.count(F.lit(1)).alias(f"_c{i}"))
-        elif spec.kind == "sum":
-            aggs += [F.sum(f"_v{i}").alias(f"_s{i}"), F.sum(f"_n{i}").alias(f"_k{i}")]
-        else:
-            aggs.append(F.max(f"_m{i}").alias(f"_x{i}"))
-    per_block = ranged.groupBy(_BLOCK, *keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block
-    for i, spec in enumerate(specs):
-        if spec.kind == "count":
-            carried = carried.withColumn(f"_cc{i}", F.sum(f"_c{i}").over(before))
-        elif spec.kind == "sum":
-            carried = (carried.withColumn(f"_cs{i}", F.sum(f"_s{i}").over(before))
-                       .withColumn(f"_ck{i}", F.sum(f"_k{i}").over(before)))
-        else:
-            carried = carried.withColumn(f"_cx{i}", F.max(f"_x{i}").over(before))
+    rows = df.count()
+    if partitions is None:
+        most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = min(most, rows // ROWS_PER_RANGE + 1)
+    whole = df.withColumn(_RANGE, F.lit(-1)), False
+    if partitions < 2 or rows == 0:
+        return whole
+    hot = F.lit(True)
     if keys:
-        first = Window.partitionBy(_BLOCK).orderBy(*keys)
-        carried = (carried.withColumn("_rank", F.row_number().over(first))
-                   .where(F.col("_rank") == 1))
-    keep = [_BLOCK, *keys]
-    for i, spec in enumerate(specs):
-        if spec.kind == "count":
-            keep.append(f"_cc{i}")
-        elif spec.kind == "sum":
-            keep += [f"_cs{i}", f"_ck{i}"]
-        else:
-            keep.append(f"_cx{i}")
-    return carried.select(*keep)
+        key = F.xxhash64(*keys)
+        # At most `partitions` keys can have more than an even share of the rows.
+        largest = (df.groupBy(key.alias("key")).count().orderBy(F.desc("count")).limit(partitions)
+                   .where(F.col("count") > rows // partitions).collect())
+        if not largest:
+            return whole
+        hot = key.isin([r["key"] for r in largest])
+    share = min(1.0, SAMPLES_PER_RANGE * partitions / rows)
+    seen = sorted(r[0] for r in df.select(order).sample(share, seed=1).where(F.col(order).isNotNull())
+                  .collect())
+    cuts = sorted({seen[len(seen) * i // partitions] for i in range(1, partitions)}) if seen else []
+    return df.withColumn(_RANGE, F.when(hot, range_of(F.col(order), cuts)).otherwise(-1)), True
 
 
 def running(df: DataFrame, order: str | list[str], specs: list[Running],
@@ -209,57 +108,36 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
     """Add the running aggregates ``specs`` to every row of ``df``.
 
     Rows are taken in ascending ``order`` (one column or a list compared
-    left to right) within each combination of ``keys`` (all rows together
-    when ``keys`` is empty). ``order`` must be unique within a key. The
+    left to right, nulls first) within each combination of ``keys`` (all rows
+    together when ``keys`` is empty). ``order`` must be unique within a key. The
     input's columns are kept; select what you need first, since every kept
-    column passes through the vectorised pass.
+    column is shuffled.
 
-    The block pass runs, and its result is stored, when this is called; the
-    returned DataFrame reads the stored blocks. For a stream, call it on each
-    micro-batch inside ``foreachBatch``.
+    ``partitions`` is the number of ranges, by default as many as the rows
+    need. For a stream, call this on each micro-batch inside ``foreachBatch``.
     """
     if df.isStreaming:
         raise ValueError("running() needs a batch DataFrame; apply it per micro-batch")
-    keys = list(keys)
-    specs = list(specs)
-    order = [order] if isinstance(order, str) else list(order)
-    n_blocks = _partitions(df, partitions)
-    base_cols = df.columns
-    prepared = _prepared(df, specs)
-    ranged = (prepared.repartitionByRange(n_blocks, *[F.col(c) for c in [*keys, *order]])
-              .withColumn(_BLOCK, F.spark_partition_id()))
-    helpers = [c for c in prepared.columns if c not in base_cols]
-    out_names = [*base_cols, *helpers, _BLOCK]
-    fields = [f for f in ranged.schema.fields if f.name in out_names]
-    fields = sorted(fields, key=lambda f: out_names.index(f.name))
-    for spec in specs:
-        fields.append(T.StructField(spec.name, T.LongType()))
-    local = (ranged.sortWithinPartitions(*keys, *order)
-             .mapInArrow(_local_pass(keys, specs, out_names), T.StructType(fields)))
-    stored = work_root(df.sparkSession, "running_blocks")
-    local.write.parquet(stored)
-    local = df.sparkSession.read.parquet(stored)
-    carries = _carries(local, keys, specs).alias("_carry")
-    local = local.alias("_local")
-    condition = F.col(f"_local.{_BLOCK}") == F.col(f"_carry.{_BLOCK}")
-    for key in keys:
-        condition = condition & F.col(f"_local.{key}").eqNullSafe(F.col(f"_carry.{key}"))
-    joined = local.join(F.broadcast(carries), on=condition, how="left")
-    result = []
-    for i, spec in enumerate(specs):
-        own = F.col(f"_local.{spec.name}")
-        if spec.kind == "count":
-            value = own + F.coalesce(F.col(f"_carry._cc{i}"), F.lit(0))
-        elif spec.kind == "sum":
-            has_before = F.coalesce(F.col(f"_carry._ck{i}"), F.lit(0)) > 0
-            value = (F.when(own.isNull() & ~has_before, F.lit(None).cast("bigint"))
-                     .otherwise(F.coalesce(own, F.lit(0))
-                                + F.when(has_before, F.col(f"_carry._cs{i}")).otherwise(F.lit(0))))
-        else:
-            carry = F.when(F.col(f"_carry._cx{i}") != F.lit(_LONG_MIN), F.col(f"_carry._cx{i}"))
-            value = F.greatest(own, carry)
-        result.append(value.alias(spec.name))
-    return joined.select(*[F.col(f"_local.{c}") for c in base_cols], *result)
+    keys, order = list(keys), [order] if isinstance(order, str) else list(order)
+    values = [f"_value{i}" for i in range(len(specs))]
+    named = list(zip(specs, values, strict=True))
+    ranged, cut = with_ranges(df, keys, order[0], partitions)
+    rows = ranged.select("*", *(spec.value().alias(v) for spec, v in named), F.lit(False).alias(_CARRIED))
+    if cut:
+        totals = rows.where(F.col(_RANGE) >= 0).groupBy(*keys, _RANGE).agg(
+            *(spec.total(v).alias(v) for spec, v in named))
+        earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(*keys, _RANGE, *(spec.total(v).over(earlier).alias(v) for spec, v in named),
+                                F.lit(True).alias(_CARRIED)).where(F.col(_RANGE) > 0)
+        rows = rows.unionByName(carried, allowMissingColumns=True)
+
+    upto = Window.partitionBy(*keys, _RANGE).orderBy(F.desc(_CARRIED), *order)
+    before = upto.rowsBetween(Window.unboundedPreceding, -1)
+    upto = upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select("*", *(
+        spec.total(v).over(before if spec.kind == "max_before" else upto).alias(spec.name)
+        for spec, v in named)).where(~F.col(_CARRIED)).select(
+        *df.columns, *(spec.name for spec in specs))
 
 
 def running_max(df: DataFrame, order: str, column: str, name: str, inclusive: bool = True,

@@ -85,6 +85,9 @@ class EventTimeWindowJob:
         rows = batch.select(*dict.fromkeys([*keep, *self.order]))
         marked = running(rows, self.order, [Running("_mb", "max_before", self.ts)],
                          partitions=self.partitions)
+        # Read several times below, so the running pass is kept for this batch.
+        marked.write.mode("overwrite").parquet(f"{self.root}/marked/batch={batch_id}")
+        marked = spark.read.schema(marked.schema).parquet(f"{self.root}/marked/batch={batch_id}")
         carried = F.lit(prev_max).cast("bigint")
         m = F.greatest(F.col("_mb"), carried) if prev_max is not None else F.col("_mb")
         end = window_start(self.ts, size) + size

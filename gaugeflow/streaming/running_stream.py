@@ -58,9 +58,8 @@ class RunningCountJob:
                           partitions=self.partitions)
         counted.where("_real").select(*self.keep, self.key, "n").write.mode("overwrite") \
             .parquet(f"{self.output_path}/batch={batch_id}")
-        totals = (counted.groupBy(self.key).agg(F.max("n").alias("total"))
-                  .unionByName(previous)
-                  .groupBy(self.key).agg(F.max("total").alias("total")))
+        totals = (rows.select(self.key, F.col("_w").alias("total")).unionByName(previous)
+                  .groupBy(self.key).agg(F.sum("total").alias("total")))
         self.state.write(totals, batch_id)
 
     def output(self) -> DataFrame:
@@ -102,9 +101,9 @@ class RunningFoldJob:
         folded = folded.where("_real")
         folded.select(order, key, ts, name).write.mode("overwrite").parquet(
             f"{self.output_path}/batch={batch_id}")
-        latest = folded.groupBy(key).agg(F.max_by(name, order).alias("total"))
-        untouched = previous.join(latest.select(key), key, "left_anti")
-        self.state.write(latest.unionByName(untouched), batch_id)
+        totals = (rows.select(key, F.col(value).alias("total")).unionByName(previous)
+                  .groupBy(key).agg(F.sum("total").alias("total")))
+        self.state.write(totals, batch_id)
 
     def output(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path).drop("batch")
