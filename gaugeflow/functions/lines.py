@@ -1,7 +1,7 @@
 """Parsing ``id,ts,vc`` sensor lines into typed columns.
 
-The line is split at every comma. It needs at least three fields; the second
-must be a strict 64-bit integer (event time, epoch seconds) and the third a
+The line is split at every comma. It needs at least three fields, not counting
+empty ones at its end; the second must be a strict 64-bit integer (event time, epoch seconds) and the third a
 strict 32-bit integer (water level). Nothing is trimmed, extra fields are
 ignored and the id is the first field exactly, possibly empty.
 """
@@ -34,7 +34,8 @@ def with_parsed_line(df: DataFrame, line: str = "line", prefix: str = "_p_") ->
     out = df.withColumn(fields, line_fields(line))
     ts = parse_long(F.get(F.col(fields), 1))
     vc = parse_int(F.get(F.col(fields), 2))
-    reason = (F.when(F.col(line).isNull() | (F.size(fields) < 3), F.lit(REASON_FIELDS))
+    filled = F.size(F.split(F.rtrim(F.col(line), F.lit(",")), ","))
+    reason = (F.when(F.col(line).isNull() | (filled < 3), F.lit(REASON_FIELDS))
               .when(ts.isNull(), F.lit(REASON_TS))
               .when(vc.isNull(), F.lit(REASON_VC)))
     out = out.withColumn("reason", reason)

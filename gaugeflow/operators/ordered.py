@@ -36,11 +36,11 @@ class Running:
     """One running aggregate.
 
     ``kind`` is ``count`` (rows so far), ``sum`` (64-bit sum of non-null values
-    so far; null while all are null), ``max`` (largest value so far) or
-    ``max_before`` (largest value among strictly earlier rows; null for the
-    first row). A ``max`` column may have any type that can be compared, also a
-    struct whose first field decides and whose others come along. ``column``
-    is unused for ``count``.
+    so far; null while all are null), ``max`` or ``min`` (largest or smallest
+    value so far) or ``max_before`` (largest value among strictly earlier rows;
+    null for the first row). The column of these three may have any type that can
+    be compared, also a struct whose first field decides and whose others come
+    along. ``column`` is unused for ``count``.
     """
 
     name: str
@@ -53,12 +53,12 @@ class Running:
             return F.lit(1).cast("bigint")
         if self.kind == "sum":
             return F.col(self.column).cast("bigint")
-        if self.kind in ("max", "max_before"):
+        if self.kind in ("max", "min", "max_before"):
             return F.col(self.column)
         raise ValueError(f"unknown running aggregate kind {self.kind!r}")
 
     def total(self, value: str) -> Column:
-        return F.max(value) if self.kind.startswith("max") else F.sum(value)
+        return {"max": F.max, "max_before": F.max, "min": F.min}.get(self.kind, F.sum)(value)
 
 
 def range_of(order: Column, cuts: list) -> Column:

@@ -22,11 +22,28 @@ def filesystem(path: str):
     return found, root.rstrip("/")
 
 
+def _spark_files(spark: SparkSession, path: str):
+    """The file system that Spark reads ``path`` with, and the path for it."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, by the file system that Spark reads it with.
 
     A missing path or a store that cannot be reached raises the store's error.
     """
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, hadoop = _spark_files(spark, path)
     return files.getFileStatus(hadoop).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that Spark reads it from."""
+    files, hadoop = _spark_files(spark, path)
+    return files.exists(hadoop)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller wrote itself in this run."""
+    files, hadoop = _spark_files(spark, path)
+    files.delete(hadoop, True)

@@ -45,13 +45,13 @@ def sensor_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings")
 
 
-# Validity of an id,ts,vc line: at least three fields, the second a strict
+# Validity of an id,ts,vc line: at least three fields (empty ones at the end don't count), the second a strict
 # 64-bit integer and the third a strict 32-bit integer.
 LINE_CHECKS_SQL = """
 WITH f AS (SELECT *, string_split(line, ',') AS parts FROM {table}),
 g AS (
   SELECT *,
-    CASE WHEN len(parts) < 3 THEN 'fields'
+    CASE WHEN len(string_split(rtrim(line, ','), ',')) < 3 THEN 'fields'
          WHEN NOT regexp_full_match(parts[2], '[+-]?[0-9]+')
               OR TRY_CAST(parts[2] AS BIGINT) IS NULL THEN 'ts'
          WHEN NOT regexp_full_match(parts[3], '[+-]?[0-9]+')

@@ -98,12 +98,12 @@ def window_firings(spark: SparkSession, folder: str) -> DataFrame:
 def firings_sql(table: str, disorder: int, lateness_s: int, end_of_input: bool = True) -> str:
     """SQL for the firings of the windows of ``table`` under the lateness rule.
 
-    Without ``end_of_input``, a window's first firing is kept only if some
-    row's watermark base passed its end (windows still open when the input
-    stops have not fired yet).
+    Without ``end_of_input``, a window's first firing is kept only if the
+    largest event time, less the disorder, reached its end (windows still open
+    when the input stops have not fired yet).
     """
     passed = "" if end_of_input else (
-        f"HAVING ws + 10 <= (SELECT max(mb) FROM m) - {disorder}")
+        f"HAVING ws + 10 <= (SELECT max(ts) FROM m) - {disorder}")
     return lateness_cte(table, disorder, lateness_s) + """,
 k AS (
   SELECT *, sum(CASE WHEN cls = 'on_time' THEN 1 ELSE 0 END)

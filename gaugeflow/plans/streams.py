@@ -24,7 +24,7 @@ from gaugeflow.operators.windows import utc_text
 from gaugeflow.plans import feed as feed_plans
 from gaugeflow.plans import topics as topic_plans
 from gaugeflow.plans.feed import LINE_CHECKS_SQL
-from gaugeflow.plans.readings import (COUNT_WINDOW_REDUCE_SQL, RUNNING_REDUCE_SQL,
+from gaugeflow.plans.readings import (COUNT_WINDOW_REDUCE_SQL, ERROR_LEVEL, RUNNING_REDUCE_SQL,
                                       count_window_sql, firings_sql, lateness_cte,
                                       on_time_counts_sql)
 from gaugeflow.plans.text import RUNNING_WORD_COUNT_IN_LINE_ORDER_SQL, WORD_COUNT_SQL
@@ -37,6 +37,7 @@ from gaugeflow.sources.message_log import SeenOffsets, value_strings
 from gaugeflow.sources.tables import read_table_stream
 from gaugeflow.sources.text_files import number_lines, stream_text_lines
 from gaugeflow.streaming.lateness_stream import EventTimeWindowJob
+from gaugeflow.streaming.record_stream import RecordLevelJob
 from gaugeflow.streaming.running_stream import CountWindowJob, RunningCountJob, RunningFoldJob
 from gaugeflow.streaming.runner import BatchVersions, append_parquet, for_each_batch, run
 
@@ -54,15 +55,20 @@ def _sink(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
+def _ordered_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` as a stream for jobs that depend on the order of its rows."""
+    return read_table_stream(spark, folder, name, max_files_per_trigger=None)
+
+
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The sensor line feed as a stream of valid ``seq, received_at, sensor_id, ts, vc``."""
-    return parse_lines(read_table_stream(spark, folder, "sensor_lines"),
+    return parse_lines(_ordered_stream(spark, folder, "sensor_lines"),
                        keep=("seq", "received_at"))
 
 
 def _log_records(spark: SparkSession, folder: str, records: DataFrame | None) -> DataFrame:
     """The stream ``records``, such as ``read_topics`` gives, or else the landed records."""
-    return read_table_stream(spark, folder, "feed_records") if records is None else records
+    return _ordered_stream(spark, folder, "feed_records") if records is None else records
 
 
 # ----------------------------------------------------- keyed running state
@@ -71,7 +77,7 @@ def running_reduce_stream(spark: SparkSession, folder: str, root: str | None = N
     """Per-sensor running fold over the readings stream, one row per reading."""
     root = root or work_root(spark, "running_reduce_stream")
     job = RunningFoldJob(spark, f"{root}/job")
-    for_each_batch(read_table_stream(spark, folder, "readings"), job.process,
+    for_each_batch(_ordered_stream(spark, folder, "readings"), job.process,
                    f"{root}/checkpoint")
     return job.output().select("seq", "sensor_id", "ts", "vc_sum")
 
@@ -87,7 +93,7 @@ def _count_windows(spark: SparkSession, stream: DataFrame, name: str,
 def count_window_reduce_stream(spark: SparkSession, folder: str,
                                root: str | None = None) -> DataFrame:
     """Count windows of 5 readings per sensor over the readings stream."""
-    return _count_windows(spark, read_table_stream(spark, folder, "readings"),
+    return _count_windows(spark, _ordered_stream(spark, folder, "readings"),
                           "count_window_reduce_stream", root)
 
 
@@ -110,12 +116,31 @@ def feed_count_window_aggregate(spark: SparkSession, folder: str,
 def feed_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running per-word count for every token of the line stream, in line order."""
     root = root or work_root(spark, "feed_word_count")
-    tokens = tokens_in_order(read_table_stream(spark, folder, "text_lines"), keep=("line_id",))
+    tokens = tokens_in_order(_ordered_stream(spark, folder, "text_lines"), keep=("line_id",))
     job = RunningCountJob(spark, f"{root}/job", "word", ["line_id", "pos"], ["line_id", "pos"])
     for_each_batch(tokens, job.process, f"{root}/checkpoint")
     return job.output().select("line_id", "pos", "word", "n")
 
 
+def record_level_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """An alert for every reading above all earlier levels of its sensor."""
+    root = root or work_root(spark, "record_level_alerts")
+    job = RecordLevelJob(spark, f"{root}/job")
+    levels = _ordered_stream(spark, folder, "readings").where(F.col("vc") != ERROR_LEVEL)
+    for_each_batch(levels, job.process, f"{root}/checkpoint")
+    return job.alerts()
+
+
+RECORD_LEVEL_ALERTS_SQL = """
+WITH l AS (SELECT * FROM readings WHERE vc <> -1),
+p AS (SELECT *, max(vc) OVER before AS previous_vc,
+             (max(struct_pack(vc := vc, earliest := -seq, since := ts)) OVER before).since AS previous_ts
+      FROM l WINDOW before AS (PARTITION BY sensor_id ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT seq, sensor_id, ts, vc, previous_vc, previous_ts FROM p WHERE vc > previous_vc
+"""
+
+
 # ------------------------------------------------- exact event-time windows
 
 def _run_window_job(spark: SparkSession, stream: DataFrame, name: str, disorder: int,
@@ -132,7 +157,7 @@ def _run_window_job(spark: SparkSession, stream: DataFrame, name: str, disorder:
 
 def window_firings_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Exact firings over the readings stream; the dropped rows go to a late-row table."""
-    stream = read_table_stream(spark, folder, "readings")
+    stream = _ordered_stream(spark, folder, "readings")
     job = _run_window_job(spark, stream, "window_firings_stream", DISORDER_SECONDS,
                           LATENESS_SECONDS, False,
                           ["seq", "sensor_id", "ts", "vc", "arrived_at", "feed"], root)

@@ -40,6 +40,11 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     stream holds that file. Each file enters exactly one micro-batch, and
     the source's offset log makes restarts exact. ``max_files_per_trigger``
     bounds a micro-batch; None takes all files present.
+
+    Files enter by the time they landed. Jobs whose result depends on the order
+    of rows pass None: one Spark job writes its files in no fixed order, so only
+    a batch that holds all of them can put their rows in order. Files that land
+    later must hold later rows.
     """
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(folder, name)

@@ -6,14 +6,12 @@ operators also stop seeing late rows once event-time timeouts are on. This
 job applies the per-row rule of :mod:`gaugeflow.operators.lateness` inside
 ``foreachBatch`` instead, carrying between batches:
 
-* a one-row clock: the largest event time seen so far (``max_ts``) and the
-  largest watermark base any row has seen (``fire_level``, the ``M`` of the
-  rule), and
+* a one-row clock: the largest event time seen so far, and
 * the open windows: on-time count, late rows so far and whether the first
   firing was emitted.
 
-A window's first firing is emitted in the batch where some row's ``M - B``
-reaches its end; each late row emits a firing at once. A window leaves the
+A window's first firing is emitted in the batch where the largest event time,
+the newest row's included, less ``B`` reaches its end; each late row emits a firing at once. A window leaves the
 state when no later row can reach it (``max_ts - B >= end + L``) and its
 first firing is out. Batch ``n`` reads state version ``n - 1`` and
 overwrites version ``n`` and its own output folders, so a retried or
@@ -32,7 +30,7 @@ from gaugeflow.operators.windows import window_start
 from gaugeflow.streaming.runner import BatchVersions
 
 WINDOW_STATE = "key string, window_start long, n_on long, n_late long, fired boolean"
-CLOCK_STATE = "max_ts long, fire_level long"
+CLOCK_STATE = "max_ts long"
 
 
 class EventTimeWindowJob:
@@ -80,7 +78,6 @@ class EventTimeWindowJob:
         keep = self.columns or list(dict.fromkeys([*self.order, self.key, self.ts]))
         prev_clock = self.clock.read(batch_id - 1).first()
         prev_max = prev_clock["max_ts"] if prev_clock else None
-        prev_fire = prev_clock["fire_level"] if prev_clock else None
 
         rows = batch.select(*dict.fromkeys([*keep, *self.order]))
         marked = running(rows, self.order, [Running("_mb", "max_before", self.ts)],
@@ -93,13 +90,12 @@ class EventTimeWindowJob:
         end = window_start(self.ts, size) + size
         cls = (F.when(m.isNull() | (m - b < end), F.lit(ON_TIME))
                .when(m - b < end + l, F.lit(LATE)).otherwise(F.lit(DROPPED)))
-        classified = (marked.withColumn("_m", m)
+        classified = (marked
                       .withColumn("window_start", window_start(self.ts, size))
                       .withColumn("class", cls))
 
-        stats = classified.agg(F.max(self.ts).alias("mx"), F.max("_m").alias("fl")).first()
-        new_max = _max(prev_max, stats["mx"])
-        new_fire = _max(prev_fire, stats["fl"])
+        newest = marked.agg(F.max(self.ts)).first()[0]
+        new_max = max((t for t in (prev_max, newest) if t is not None), default=None)
 
         dropped = classified.where(F.col("class") == DROPPED).select(*keep)
         dropped.write.mode("overwrite").parquet(f"{self.late_rows_path}/batch={batch_id}")
@@ -120,8 +116,8 @@ class EventTimeWindowJob:
         merged.write.mode("overwrite").parquet(f"{self.root}/merged/batch={batch_id}")
         merged = spark.read.parquet(f"{self.root}/merged/batch={batch_id}")
 
-        passed = (F.lit(new_fire).cast("bigint") - b >= F.col("window_start") + size
-                  if new_fire is not None else F.lit(False))
+        passed = F.coalesce(F.lit(new_max).cast("bigint") - b >= F.col("window_start") + size,
+                            F.lit(False))
         first = (merged.where(~F.col("was_fired") & (F.col("n_on") > 0) & passed)
                  .select("key", "window_start", F.lit(1).alias("firing"), F.col("n_on").alias("n")))
         order_in_window = Window.partitionBy("key", "window_start").orderBy(*self.order)
@@ -145,7 +141,7 @@ class EventTimeWindowJob:
         state = (merged.withColumn("fired", fired).where(still_open)
                  .select("key", "window_start", "n_on", "n_late", "fired"))
         self.windows.write(state, batch_id)
-        self.clock.write(spark.createDataFrame([(new_max, new_fire)], CLOCK_STATE), batch_id)
+        self.clock.write(spark.createDataFrame([(new_max,)], CLOCK_STATE), batch_id)
 
     def finish(self) -> None:
         """End of a bounded input: fire every window whose first firing is still due."""
@@ -158,7 +154,3 @@ class EventTimeWindowJob:
                        F.lit(1).alias("firing"), F.col("n_on").alias("n")))
         due.write.mode("overwrite").parquet(f"{self.firings_path}/batch=end")
 
-
-def _max(a, b):
-    values = [v for v in (a, b) if v is not None]
-    return max(values) if values else None

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeflow.paths import remove_folder
+
 
 def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
@@ -89,3 +91,62 @@ class BatchVersions:
         except AnalysisException:
             return -1
         return -1 if found is None else int(found)
+
+
+class KeyedState:
+    """State per key under ``root``, of which a micro-batch writes only the keys it touched.
+
+    Batch ``n`` writes its changes as ``changes/v=n``. Every ``snapshot_every``
+    batches all keys are written together, so a reader needs one snapshot and the
+    changes after it. A batch that runs again replaces its own files. Versions that
+    no batch can need again are removed if this object wrote them. ``columns`` is
+    the schema besides the key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, columns: str, snapshot_every: int = 20):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        self.schema = f"{key} string, {columns}"
+        self.snapshot_every = snapshot_every
+        self._written: list[tuple[int, str]] = []
+
+    def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = f"{self.root}/{kind}/v={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written.append((batch_id, path))
+
+    def _remove_before(self, batch_id: int) -> None:
+        for version, path in self._written:
+            if version < batch_id:
+                remove_folder(self.spark, path)
+        self._written = [(version, path) for version, path in self._written if version >= batch_id]
+
+    @staticmethod
+    def _newest(rows: DataFrame, key: str) -> DataFrame:
+        fields = [c for c in rows.columns if c not in (key, "v")]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*fields), "v").alias("s")).select(key, "s.*")
+
+    def _versions(self, kind: str, first: int, last: int) -> DataFrame:
+        schema = f"{self.schema}, v int"
+        versions = range(first, last + 1)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+                .parquet(*(f"{self.root}/{kind}/v={n}" for n in versions)))
+
+    def read(self, batch_id: int) -> DataFrame:
+        """The latest state of every key after batch ``batch_id`` (-1: before the first)."""
+        snapshot = (batch_id + 1) // self.snapshot_every * self.snapshot_every - 1
+        rows = self._versions("changes", snapshot + 1, batch_id)
+        if snapshot >= 0:
+            rows = rows.unionByName(self._versions("snapshots", snapshot, snapshot))
+        return self._newest(rows, self.key)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Keep the new state of the keys that batch ``batch_id`` touched."""
+        self._save(changed, "changes", batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0:
+            before = self.read(batch_id - 1).withColumn("v", F.lit(batch_id - 1))
+            changes = self._versions("changes", batch_id, batch_id)
+            self._save(self._newest(before.unionByName(changes), self.key), "snapshots", batch_id)
+            # If this batch runs again it still starts from the snapshot before.
+            self._remove_before(batch_id - self.snapshot_every)

@@ -11,9 +11,8 @@ gathered in one task or one pandas frame. (A per-key state callback such as
 ``applyInPandasWithState`` would call Python once per key and batch and hold
 a key's whole batch in one frame.)
 
-State is one table per batch id (batch ``n`` reads version ``n - 1`` and
-overwrites version ``n``, and each batch overwrites its own output folder),
-so a replayed batch writes the same rows, and state never expires.
+A batch writes the state of the keys it touched (see ``KeyedState``) and its own
+output folder, so a replayed batch writes the same rows. State never expires.
 Micro-batches are taken in arrival order: files land in the order of the
 rows they hold.
 """
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.ordered import Running, running
-from gaugeflow.streaming.runner import BatchVersions
+from gaugeflow.streaming.runner import KeyedState
 
 
 class RunningCountJob:
@@ -36,7 +35,7 @@ class RunningCountJob:
         self.root = root.rstrip("/")
         self.key, self.order, self.keep = key, list(order), list(keep)
         self.partitions = partitions
-        self.state = BatchVersions(spark, f"{self.root}/state", f"{key} string, total long")
+        self.state = KeyedState(spark, f"{self.root}/state", key, "total long")
 
     @property
     def output_path(self) -> str:
@@ -46,9 +45,7 @@ class RunningCountJob:
         cols = list(dict.fromkeys([*self.keep, *self.order, self.key]))
         rows = batch.select(*cols).withColumn("_w", F.lit(1).cast("bigint")) \
             .withColumn("_real", F.lit(True))
-        previous = self.state.read(batch_id - 1)
-        touched = rows.select(self.key).distinct()
-        prefix = previous.join(touched, self.key, "left_semi")
+        prefix = self.state.read(batch_id - 1).join(rows.select(self.key).distinct(), self.key, "left_semi")
         types = dict(rows.dtypes)
         prefix_rows = prefix.select(
             *[F.lit(None).cast(types[c]).alias(c) for c in cols if c != self.key],
@@ -58,7 +55,7 @@ class RunningCountJob:
                           partitions=self.partitions)
         counted.where("_real").select(*self.keep, self.key, "n").write.mode("overwrite") \
             .parquet(f"{self.output_path}/batch={batch_id}")
-        totals = (rows.select(self.key, F.col("_w").alias("total")).unionByName(previous)
+        totals = (rows.select(self.key, F.col("_w").alias("total")).unionByName(prefix)
                   .groupBy(self.key).agg(F.sum("total").alias("total")))
         self.state.write(totals, batch_id)
 
@@ -80,7 +77,7 @@ class RunningFoldJob:
         self.root = root.rstrip("/")
         self.key, self.order, self.ts, self.value = key, order, ts, value
         self.partitions = partitions
-        self.state = BatchVersions(spark, f"{self.root}/state", f"{key} string, total long")
+        self.state = KeyedState(spark, f"{self.root}/state", key, "total long")
 
     @property
     def output_path(self) -> str:
@@ -90,18 +87,17 @@ class RunningFoldJob:
         key, order, ts, value = self.key, self.order, self.ts, self.value
         rows = batch.select(order, key, ts, F.col(value).cast("bigint").alias(value),
                             F.lit(True).alias("_real"))
-        previous = self.state.read(batch_id - 1)
-        prefix = (previous.join(rows.select(key).distinct(), key, "left_semi")
-                  .select(F.lit(None).cast("bigint").alias(order), key,
-                          F.lit(None).cast("bigint").alias(ts), F.col("total").alias(value),
-                          F.lit(False).alias("_real")))
+        known = self.state.read(batch_id - 1).join(rows.select(key).distinct(), key, "left_semi")
+        prefix = known.select(F.lit(None).cast("bigint").alias(order), key,
+                              F.lit(None).cast("bigint").alias(ts), F.col("total").alias(value),
+                              F.lit(False).alias("_real"))
         name = f"{value}_sum"
         folded = running(rows.unionByName(prefix), order, [Running(name, "sum", value)],
                          keys=[key], partitions=self.partitions)
         folded = folded.where("_real")
         folded.select(order, key, ts, name).write.mode("overwrite").parquet(
             f"{self.output_path}/batch={batch_id}")
-        totals = (rows.select(key, F.col(value).alias("total")).unionByName(previous)
+        totals = (rows.select(key, F.col(value).alias("total")).unionByName(known)
                   .groupBy(key).agg(F.sum("total").alias("total")))
         self.state.write(totals, batch_id)
 
@@ -125,9 +121,8 @@ class CountWindowJob:
         self.size = size
         self.key, self.order, self.ts, self.value = key, order, ts, value
         self.partitions = partitions
-        self.state = BatchVersions(
-            spark, f"{self.root}/state",
-            f"{key} string, rows long, part_rows long, part_sum long, part_filled long")
+        self.state = KeyedState(spark, f"{self.root}/state", key,
+                                "rows long, part_rows long, part_sum long, part_filled long")
 
     @property
     def output_path(self) -> str:
@@ -170,8 +165,7 @@ class CountWindowJob:
                                          .otherwise(F.lit(0)).alias("part_filled")),
                                 "window_no").alias("_p"))
                   .select(key, "rows", "_p.part_rows", "_p.part_sum", "_p.part_filled"))
-        untouched = previous.join(latest.select(key), key, "left_anti")
-        self.state.write(latest.unionByName(untouched), batch_id)
+        self.state.write(latest, batch_id)
 
     def output(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path).drop("batch")

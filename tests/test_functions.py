@@ -52,7 +52,8 @@ def test_strict_integers(spark):
 def test_sensor_line_checks(spark):
     cases = {"s1,1,2": None, "s1,+1,2": None, "s1,1,2,extra": None, ",1,2": None,
              "": "fields", "a,1": "fields", "a, 1,2": "ts", "a,1,2.5": "vc", "a,1,2\r": "vc",
-             "a,1,2147483648": "vc", "a;1;2": "fields", "a,1,": "vc"}
+             "a,1,2147483648": "vc", "a;1;2": "fields", "a,1,": "fields",
+             "a,1,,": "fields", ",,,": "fields", "a,,2": "ts", "a,1,,x": "vc"}
     df = with_parsed_line(one_col(spark, list(cases), "line"), "line")
     got = {r["line"]: r["reason"] for r in df.collect()}
     assert got == cases

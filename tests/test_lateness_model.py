@@ -17,7 +17,7 @@ from tests.test_stream_state import cut, land
 
 def model(rows, size, b, l):
     """Classes and firings, one row at a time, as a per-row watermark gives them."""
-    classes, firings, on, late, fired_max = {}, [], {}, {}, None
+    classes, firings, on, late = {}, [], {}, {}
     best = None
     for seq, sensor, ts in rows:
         end = ts - ts % size + size
@@ -35,12 +35,10 @@ def model(rows, size, b, l):
             late[key] = late.get(key, 0) + 1
             firings.append((sensor, end - size, late[key] + (1 if on.get(key) else 0),
                             on.get(key, 0) + late[key]))
-        if best is not None:
-            fired_max = best if fired_max is None else max(fired_max, best)
         best = ts if best is None else max(best, ts)
     for (sensor, start), n in on.items():
         firings.append((sensor, start, 1, n))
-    return classes, sorted(firings), fired_max
+    return classes, sorted(firings), best
 
 
 events = st.lists(st.tuples(st.sampled_from(["a", "b", "hot", "hot"]), st.integers(-5, 60)),
@@ -68,13 +66,13 @@ def test_stream_engine_matches_model_for_random_cuts(spark, scratch):
         clock += rng.randint(0, 4)
         ts = clock - rng.choice([0, 0, 1, 2, 5, 12, 25])
         data.append((i + 1, rng.choice(["hot", "hot", "a", "b"]), ts, 1))
-    _, firings, fired_max = model([(s, k, t) for s, k, t, _ in data], 10, 3, 2)
-    # On a stream a window's on-time firing appears only once a row's
-    # watermark base has passed its end; late firings always appear.
+    _, firings, newest = model([(s, k, t) for s, k, t, _ in data], 10, 3, 2)
+    # On a stream a window's on-time firing appears only once the largest
+    # time, less the disorder, reaches its end; late firings always appear.
     on_time_first = {(f[0], f[1]) for f in firings if f[2] == 1 and f[3] > 0}
     expected = sorted(f for f in firings
                       if not (f[2] == 1 and (f[0], f[1]) in on_time_first
-                              and f[1] + 10 > fired_max - 3))
+                              and f[1] + 10 > newest - 3))
     for attempt, sizes in enumerate([[60], [1, 1, 1, 2, 55], [7, 13, 1, 20, 19]]):
         landing = f"{scratch}/in{attempt}"
         land(landing, cut(data, sizes))

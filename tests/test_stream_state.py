@@ -114,10 +114,13 @@ def test_exact_windows_one_row_per_batch(spark, scratch):
 def test_exact_windows_same_for_other_cuts(spark, scratch):
     job = _run_exact(spark, scratch, cut(LATE_DATA, [4, 1, 4]), finish=False)
     firings = rows_of(job.firings().select("window_start", "firing", "n"))
-    # Without end of input only windows that a later row's watermark passed
-    # have fired: the last row (ts 23) is followed by no row, so [10, 20)
-    # and [20, 30) are still open.
-    assert firings == [(0, 1, 2), (0, 2, 3)]
+    # The last row (ts 23, less 3 s) still fires [10, 20); only [20, 30) stays open.
+    assert firings == [(0, 1, 2), (0, 2, 3), (10, 1, 3)]
+
+
+def test_newest_row_fires_the_window_before_it(spark, scratch):
+    job = _run_exact(spark, scratch, [[(1, "s", 5, 1), (2, "s", 23, 1)]], finish=False)
+    assert rows_of(job.firings().select("window_start", "firing", "n")) == [(0, 1, 1)]
 
 
 def test_exact_windows_restart_keeps_state(spark, scratch):
@@ -206,3 +209,54 @@ def test_registered_stream_resumes_from_its_root(spark, scratch):
     out = running_reduce_stream(spark, folder, root=f"{scratch}/job")
     assert first == half and out.count() == source.num_rows
     assert rows_of(out) == rows_of(running_reduce(whole))
+
+
+def record_alerts(rows):
+    """The alerts that one pass over the readings gives."""
+    records, alerts = {}, []
+    for seq, sensor, ts, vc in rows:
+        if vc is None:
+            continue
+        if sensor in records and vc > records[sensor][0]:
+            alerts.append((seq, sensor, ts, vc, *records[sensor]))
+        if sensor not in records or vc > records[sensor][0]:
+            records[sensor] = vc, ts
+    return sorted(alerts)
+
+
+def test_record_levels_any_cuts_and_restart(spark, scratch):
+    from gaugeflow.streaming.record_stream import RecordLevelJob
+
+    # Made-up levels that rise slowly, so that records fall in every part.
+    rows = [(i, "hot" if i % 3 else f"s{i % 4}", 500 - i, None if i % 11 == 0 else i // 4 + (i * 5) % 9)
+            for i in range(1, 61)]
+    expected = record_alerts(rows)
+    assert len(expected) > 10
+    landing, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+
+    def make():
+        return RecordLevelJob(spark, f"{scratch}/job", partitions=3, snapshot_every=2)
+
+    land(landing, cut(rows[:32], [1, 5, 9, 17]))
+    _run_job(spark, make, landing, ckpt, 1)
+    land(landing, cut(rows[32:], [3, 1, 24]), start=4)
+    job = _run_job(spark, make, landing, ckpt, 1)
+    assert rows_of(job.alerts()) == expected
+    # Superseded versions of the first run's own state are gone; the newest ones stay.
+    assert not os.path.exists(f"{scratch}/job/state/changes/v=0")
+    assert os.path.exists(f"{scratch}/job/state/snapshots/v=5")
+
+
+def test_many_files_landed_in_any_order(spark, scratch):
+    from gaugeflow.plans.streams import count_window_reduce_stream, record_level_alerts, running_reduce_stream
+
+    rows = [(i, "hot" if i % 2 else f"s{i % 5}", i, i // 9 + i % 7) for i in range(1, 1501)]
+    results = []
+    for files in (1, 1500):
+        folder = f"{scratch}/tables{files}"
+        parts = cut(rows, [len(rows) // files] * files)
+        land(f"{folder}/readings.parquet", parts[::-1])
+        results.append([rows_of(job(spark, folder)) for job in (
+            running_reduce_stream, count_window_reduce_stream, record_level_alerts)])
+    assert results[0] == results[1]
+    assert results[0][2] == record_alerts(rows)
