@@ -26,6 +26,8 @@ LEAST_DOCUMENTS = 5
 LONG_WORDS, LEAST_FOR_LONG = 50, 2
 WILDCARD = np.uint64(42)
 SKETCH = 64
+# Holders of one line that a task compares at once, about.
+TEXTS_PER_PART = 20_000
 
 
 def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -126,67 +128,77 @@ def _binary(sketches: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(sketches))])
 
 
-def _unlike(keys: np.ndarray, docs: np.ndarray, sketches: np.ndarray, most: int) -> np.ndarray:
-    """Rows of up to ``most`` texts for each key, no two of them alike, in order of the keys.
+def _unlike(groups: np.ndarray, docs: np.ndarray, sketches: np.ndarray, most: int,
+            backwards: bool) -> np.ndarray:
+    """Rows of up to ``most`` texts for each group, no two of them alike.
 
-    Texts are alike if they share at least half of their sketch. If fewer than
-    ``most`` are left of a key, all its other texts are like one of those.
+    Texts are alike if they share at least half of their sketch. They are taken by
+    ``docs``, a random but fixed order, or against it.
     """
-    rows, kept = np.argsort(keys, kind="stable"), [np.zeros(0, np.int64)]
+    tie = np.ascontiguousarray(sketches[:, :8]).view(np.int64).ravel()
+    rows = np.lexsort((tie, ~docs if backwards else docs, groups))
+    kept = [np.zeros(0, np.int64)]
     for _ in range(most):
-        new = np.diff(keys[rows], prepend=0) != 0
-        new[:1] = True
+        new = np.diff(groups[rows], prepend=-1) != 0
         kept.append(rows[new])
         head = rows[new][np.cumsum(new) - 1]
         a, b = sketches[rows], sketches[head]
         same = ((a == b) & (a > 0)).sum(axis=1)
         rows = rows[(docs[rows] != docs[head]) & (2 * same < ((a | b) > 0).sum(axis=1))]
-    kept = np.concatenate(kept)
-    return kept[np.argsort(keys[kept], kind="stable")]
+    return np.concatenate(kept)
 
 
-def recurring_keys(rows: DataFrame, most: int) -> DataFrame:
+def recurring_keys(rows: DataFrame, most: int, parts: int = 1) -> DataFrame:
     """The ``key`` values that at least ``least`` unlike texts hold, given ``doc`` and ``rest``.
 
-    ``least`` is a column, alike for all rows of a key and at most ``most``.
-
-    Each batch passes on a few unlike texts for each key only, so a line that
-    every text holds is no burden for the task that counts it.
+    ``least`` is a column, alike for all rows of a key and at most ``most``. The
+    texts of a key are dealt out by ``doc`` over ``parts`` tasks; only a few unlike
+    ones of each part are then compared with those of the others. Texts are taken
+    in a fixed order and also against it, so that one text like many others can't
+    hide them, and the result does not depend on how rows are ordered or stored.
     """
-    names = ["key", "doc", "least", "rest"]
-    kinds = "key long, doc long, least int, rest binary"
-
-    def pick(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
-        keys, docs = (batch.column(c).to_numpy() for c in names[:2])
-        sketches = text_buffer(batch.column("rest"))[0].reshape(-1, SKETCH)
-        chosen = _unlike(keys, docs, sketches, most)
-        return batch.take(pa.array(chosen)), keys[chosen]
-
-    def thin(batches):
-        for batch in batches:
-            yield pick(batch)[0]
+    names = ["key", "part", "doc", "least", "rest"]
 
-    def count(batches):
+    def whole_groups(batches):
+        """The rows again, in batches that end where a key and part end."""
         carried = None
         for batch in batches:
-            if carried is not None:
-                batch = pa.concat_batches([carried, batch])
+            batch = batch if carried is None else pa.concat_batches([carried, batch])
             if not batch.num_rows:
                 continue
-            batch, keys = pick(batch)
-            # The rows of the last key may go on in the next batch.
-            carried = batch.slice(int(np.searchsorted(keys, keys[-1])))
-            yield enough(batch.slice(0, len(keys) - carried.num_rows))
+            keys, part = (batch.column(c).to_numpy() for c in names[:2])
+            last = int(np.argmax((keys == keys[-1]) & (part == part[-1])))
+            carried = batch.slice(last)
+            if last:
+                yield batch.slice(0, last)
         if carried is not None:
-            yield enough(carried)
+            yield carried
+
+    def chosen(batch):
+        keys, part, docs = (batch.column(c).to_numpy() for c in names[:3])
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (part[1:] != part[:-1])
+        groups = np.cumsum(new) - 1
+        sketches = text_buffer(batch.column("rest"))[0].reshape(-1, SKETCH)
+        return np.flatnonzero(new), groups, [
+            _unlike(groups, docs, sketches, most, backwards) for backwards in (False, True)]
 
-    def enough(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, first, n = np.unique(batch.column("key").to_numpy(), return_index=True, return_counts=True)
-        least = batch.column("least").to_numpy()[first]
-        return pa.RecordBatch.from_arrays([pa.array(found[n >= least])], ["key"])
+    def thin(batches):
+        for batch in whole_groups(batches):
+            yield batch.take(pa.array(np.union1d(*chosen(batch)[2])))
+
+    def count(batches):
+        for batch in whole_groups(batches):
+            first, groups, ways = chosen(batch)
+            n = np.max([np.bincount(groups[rows], minlength=len(first)) for rows in ways], axis=0)
+            enough = first[n >= batch.column("least").to_numpy()[first]]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(enough))], ["key"])
 
-    return (rows.select(names).mapInArrow(thin, kinds)
-            .repartition("key").sortWithinPartitions("key").mapInArrow(count, "key long"))
+    dealt = rows.withColumn("part", F.pmod("doc", F.lit(parts)).cast("int")).select(names)
+    if parts > 1:
+        dealt = dealt.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(
+            thin, "key long, part int, doc long, least int, rest binary").withColumn("part", F.lit(0))
+    return dealt.repartition("key").sortWithinPartitions("key", "part").mapInArrow(count, "key long")
 
 
 def recurring_templates(lines: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -199,10 +211,12 @@ def recurring_templates(lines: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     enough = F.when(F.col("words") > LONG_WORDS, min(least, LEAST_FOR_LONG)).otherwise(least)
     lines = lines.withColumn("least", enough)
     busy = stored(lines.groupBy("leaf", "least").agg(F.count("*").alias("n"))
-                  .where(F.col("n") >= F.col("least")).select("leaf"), "line-leaves")
-    shapes = lines.join(small(busy), "leaf").select(
+                  .where(F.col("n") >= F.col("least")), "line-leaves")
+    # All lines of a key are of one leaf.
+    parts = (busy.agg(F.max("n")).first()[0] or 0) // TEXTS_PER_PART + 1
+    shapes = lines.join(small(busy.select("leaf")), "leaf").select(
         "template", "doc", "least", "rest", F.explode(F.array_distinct("shapes")).alias("key"))
-    recurring = stored(recurring_keys(shapes, least), "line-shapes")
+    recurring = stored(recurring_keys(shapes, least, parts), "line-shapes")
     return shapes.join(small(recurring), "key").select("template").distinct()
 
 
