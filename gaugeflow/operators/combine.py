@@ -52,3 +52,22 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, columns: list[str])
         else:
             out.append(F.col(f"r.{name}").alias(name))
     return joined.select(*out)
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, columns: list[str], spread_by: str,
+                parts: int) -> DataFrame:
+    """:func:`keyed_join` that deals the ``right`` rows of each key out over ``parts`` tasks.
+
+    Each ``left`` row goes to all of them, so ``left`` should be the side with few
+    rows for a key. ``spread_by`` is a column of ``right`` that differs within a
+    key. Meant for streams, whose join state can't be split at run time.
+    """
+    part = "_part"
+    keyed = F.struct(key, part)
+    everywhere = left.where(F.col(key).isNotNull()).withColumn(
+        part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = right.where(F.col(key).isNotNull()).withColumn(
+        part, F.pmod(F.hash(spread_by), F.lit(parts)))
+    joined = keyed_join(everywhere.withColumn("_keyed", keyed), dealt.withColumn("_keyed", keyed),
+                        "_keyed", ["_keyed", *(c for c in columns if c != key)])
+    return joined.select(*(F.col(f"_keyed.{key}").alias(key) if c == key else F.col(c) for c in columns))

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.integers import parse_int
 from gaugeflow.functions.lines import parse_lines
-from gaugeflow.operators.combine import co_map
+from gaugeflow.operators.combine import co_map, spread_join
 from gaugeflow.operators.running import tokens_in_order
 from gaugeflow.operators.windows import utc_text
 from gaugeflow.plans import feed as feed_plans
 from gaugeflow.plans import topics as topic_plans
+from gaugeflow.plans.devices import JOIN_COLUMNS
 from gaugeflow.plans.feed import LINE_CHECKS_SQL
 from gaugeflow.plans.readings import (COUNT_WINDOW_REDUCE_SQL, ERROR_LEVEL, RUNNING_REDUCE_SQL,
                                       count_window_sql, firings_sql, lateness_cte,
@@ -49,6 +50,8 @@ CUSTOM_WATERMARK_DELAY_SECONDS = 5
 NATIVE_WATERMARK_DELAY = "3 seconds"
 IDLE_SECONDS = 3
 CHECKPOINT_INTERVAL = "2 seconds"
+# Parts that the stream join deals one device's calibrations out to.
+JOIN_PARTS = 8
 
 
 def _sink(spark: SparkSession, root: str) -> DataFrame:
@@ -474,15 +477,15 @@ def word_count_totals_stream(spark: SparkSession, folder: str,
 # ----------------------------------------------------------- joins, merges
 
 def keyed_join_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Registrations and calibrations joined as two streams; state never expires."""
+    """Registrations and calibrations joined as two streams; state never expires.
+
+    The calibrations of a busy device are spread over ``JOIN_PARTS`` partitions of the state.
+    """
     root = root or work_root(spark, "keyed_join_stream")
-    regs = read_table_stream(spark, folder, "registrations").where(
-        F.col("device_no").isNotNull()).select("reg_id", "device_no", "name").alias("r")
-    cals = read_table_stream(spark, folder, "calibrations").where(
-        F.col("device_no").isNotNull()).select("cal_id", "device_no", "label", "amount").alias("c")
-    pairs = regs.join(cals, F.col("r.device_no") == F.col("c.device_no")).select(
-        "r.reg_id", "c.cal_id", F.col("r.device_no").alias("device_no"), "r.name", "c.label",
-        "c.amount")
+    pairs = spread_join(
+        read_table_stream(spark, folder, "registrations").select("reg_id", "device_no", "name"),
+        read_table_stream(spark, folder, "calibrations").select("cal_id", "device_no", "label", "amount"),
+        "device_no", JOIN_COLUMNS, spread_by="cal_id", parts=JOIN_PARTS)
     append_parquet(pairs, f"{root}/out", f"{root}/checkpoint")
     return _sink(spark, root)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.operators.running import running_word_count, tokens_in_order
 from gaugeflow.plans.shared import text_word_counts
 from gaugeflow.sources.tables import read_table
-from gaugeflow.sources.text_files import read_text_lines
+from gaugeflow.sources.text_files import raw_lines, read_text_lines
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ FROM t
 
 def folder_word_count(spark: SparkSession, inbox: str) -> DataFrame:
     """Word count over all lines of all text files under ``inbox``, in one batch."""
-    return text_word_counts(read_text_lines(spark, inbox).select("line"))
+    return text_word_counts(raw_lines(spark, inbox).select("line"))
 
 
 def folder_running_word_count(spark: SparkSession, inbox: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.sources.tables import FILES_PER_BATCH
+
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -59,11 +61,12 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_text_lines(spark: SparkSession, root: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Files landing under ``root`` as a stream of raw lines with file metadata.
 
-    Each file enters exactly one micro-batch; :func:`number_lines` numbers a
-    batch's lines inside ``foreachBatch``.
+    Each file enters exactly one micro-batch, which takes at most
+    ``max_files_per_trigger`` of them; :func:`number_lines` numbers a batch's
+    lines inside ``foreachBatch``.
     """
     reader = (spark.readStream.schema(LINE_SCHEMA).option("lineSep", "\n")
               .option("recursiveFileLookup", "true"))

@@ -66,3 +66,18 @@ def test_keyed_join_many_to_many(spark):
 def test_level_filter_reaches_the_scan(spark, small):
     plan = _plan(readings.level_one_filter(spark, small))
     assert "PushedFilters: [EqualNullSafe(vc,1)]" in plan or "EqualTo(vc,1)" in plan
+
+
+def test_spread_join_deals_a_busy_key_out(spark):
+    from gaugeflow.operators.combine import keyed_join, spread_join
+    names = spark.createDataFrame([(17, "weir"), (17, "Weir"), (3, "lock"), (None, "spare")], "id int, name string")
+    jobs = spark.range(400).select(F.when(F.col("id") % 50 > 0, 17).alias("id"), F.col("id").alias("job"))
+    columns = ["id", "name", "job"]
+    out = spread_join(names, jobs.hint("merge"), "id", columns, "job", 8)
+    assert sorted(out.collect()) == sorted(keyed_join(names, jobs, "id", columns).collect())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = out.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) > 1 and out.columns == columns
