@@ -27,7 +27,7 @@ LONG_WORDS, LEAST_FOR_LONG = 50, 2
 WILDCARD = np.uint64(42)
 SKETCH = 64
 # Holders of one line that a task compares at once, about.
-TEXTS_PER_PART = 20_000
+TEXTS_PER_PART = 4_000
 
 
 def parse_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
