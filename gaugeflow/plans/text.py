@@ -7,7 +7,11 @@ matter).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from gaugeflow.operators.running import running_word_count, tokens_in_order
 from gaugeflow.plans.shared import text_word_counts
@@ -71,3 +75,52 @@ def table_running_word_count(lines: DataFrame) -> DataFrame:
     """Running per-word count over lines taken in ``line_id`` order."""
     tokens = tokens_in_order(lines, keep=("line_id",))
     return running_word_count(tokens, ["line_id", "pos"]).select("line_id", "pos", "word", "n")
+
+
+KEYWORDS_PER_FILE = 10
+
+
+def keywords(lines: DataFrame, most: int = KEYWORDS_PER_FILE) -> DataFrame:
+    """The words that set each file apart: frequent in it and found in few others.
+
+    A word is a run of letters and combining marks in composed, lower-case text.
+    ``score`` is its count in the file times the log of how rare files with it are,
+    so a word of every file never shows up.
+    """
+
+    def compose(batches):
+        for batch in batches:
+            composed = [line and unicodedata.normalize("NFC", line) for line in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(composed, batch.schema.field(1).type)], ["file_name", "line"])
+
+    plain = lines.select("file_name", "line").mapInArrow(compose, "file_name string, line string")
+    words = F.explode(F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    counts = plain.select("file_name", words.alias("word")).groupBy("file_name", "word").agg(
+        F.count("*").alias("n"))
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    everything = lines.select("file_name").distinct().count()
+    score = F.round(F.col("n") * F.log(F.lit(float(everything)) / F.col("files")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return (counts.join(files, "word").withColumn("score", score).where("score > 0")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+            .select("file_name", "rank", "word", "n", "files", "score"))
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten search terms for each text file of the inbox."""
+    return keywords(text_lines(spark, folder))
+
+
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(lower(nfc_normalize(line)), '[\p{L}\p{M}]+')) AS word
+           FROM text_lines),
+c AS (SELECT file_name, word, count(*) AS n FROM w GROUP BY ALL),
+d AS (SELECT word, count(*) AS files FROM c GROUP BY 1),
+s AS (SELECT file_name, word, n, files,
+             round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files), 6) AS score
+      FROM c JOIN d USING (word)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank
+      FROM s WHERE score > 0)
+SELECT file_name, rank, word, n, files, score FROM r WHERE rank <= 10
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.plans import history, levels
 from gaugeflow.plans import readings as plans
+from gaugeflow.plans import series, text
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -25,6 +27,14 @@ CASES = [
     (plans.count_window_reduce, plans.COUNT_WINDOW_REDUCE_SQL),
     (plans.reading_registration_join, plans.READING_REGISTRATION_JOIN_SQL),
     (plans.reading_quality_report, plans.READING_QUALITY_REPORT_SQL),
+    (levels.site_daily_levels, levels.SITE_DAILY_LEVELS_SQL),
+    (levels.calibration_effect, levels.CALIBRATION_EFFECT_SQL),
+    (levels.sensor_silence_report, levels.SENSOR_SILENCE_REPORT_SQL),
+    (series.disorder_wait_report, series.DISORDER_WAIT_REPORT_SQL),
+    (series.hourly_level_series, series.HOURLY_LEVEL_SERIES_SQL),
+    (series.high_water_episodes, series.HIGH_WATER_EPISODES_SQL),
+    (history.reading_history_load, history.READING_HISTORY_LOAD_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
 ]
 
 

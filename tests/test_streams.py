@@ -29,6 +29,7 @@ CASES = [
     (streams.word_count_totals_stream, streams.WORD_COUNT_TOTALS_STREAM_SQL),
     (streams.keyed_join_stream, streams.KEYED_JOIN_STREAM_SQL),
     (streams.connected_co_map, streams.CONNECTED_CO_MAP_SQL),
+    (streams.record_level_alerts, streams.RECORD_LEVEL_ALERTS_SQL),
 ]
 
 
