@@ -44,9 +44,6 @@ def test_search_equals_scores_of_all_documents(spark, scratch, monkeypatch, per_
     folder = written(spark, scratch, rows(90), ITEMS)
     documents, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     index = ranked_search.build_index(documents, ranked_search.query_terms(items, most=known))
-    import sys
-    tables = sys.modules[assert_matches_sql.__module__].TABLES
-    monkeypatch.setattr(sys.modules[assert_matches_sql.__module__], "TABLES", [*tables, "benchmark"])
     assert_matches_sql(ranked_search.search(index, items), folder, ranked_search.BENCHMARK_SEARCH_SQL)
 
 
