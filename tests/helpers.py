@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["readings", "sensor_lines", "feed_records", "text_lines", "number_lines",
-          "registrations", "calibrations", "events", "customer", "orders", "documents"]
+          "registrations", "calibrations", "events", "customer", "orders", "documents", "benchmark"]
 
 
 def _cell(value) -> str:
