@@ -7,7 +7,7 @@ first arrival and the number of times it was sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.lines import with_parsed_line
@@ -26,6 +26,12 @@ LINE_FEED = "lines"
 FIRST_SECOND, LAST_SECOND = 946_684_800, 4_102_444_800  # 2000-01-01 and 2100-01-01
 
 
+def day_of(seconds: Column) -> Column:
+    """The UTC day of an epoch second as text; ``other`` for times that no working clock sends."""
+    date = F.date_format(F.timestamp_seconds(seconds), "yyyy-MM-dd")
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND - 1), date).otherwise("other")
+
+
 def line_arrivals(lines: DataFrame) -> DataFrame:
     """Every sensor line as an arrival, with a ``reason`` if it holds no valid reading."""
     return with_parsed_line(lines).select(
@@ -59,16 +65,12 @@ class ReadingHistory:
 
     def load(self, arrivals: DataFrame) -> None:
         """Merge arrivals into the history; those with a ``reason`` go to the rejects."""
-        def day(seconds):
-            date = F.date_format(F.timestamp_seconds(seconds), "yyyy-MM-dd")
-            return F.when(seconds.between(FIRST_SECOND, LAST_SECOND - 1), date).otherwise("other")
-
         def once(known: DataFrame, new: DataFrame) -> DataFrame:
             return known.unionByName(new.select(known.columns)).dropDuplicates(ARRIVAL_ID)
 
         self.rejects.merge(arrivals.where("reason is not null").withColumn(
-            "day", day(F.unix_seconds("arrived_at"))), once)
-        valid = arrivals.where("reason is null").withColumn("day", day(F.col("ts")))
+            "day", day_of(F.unix_seconds("arrived_at"))), once)
+        valid = arrivals.where("reason is null").withColumn("day", day_of(F.col("ts")))
         touched = self.arrivals.merge(valid, once)
         readings = self.arrivals.read(touched).groupBy("day", *READING).agg(
             F.min("arrived_at").alias("first_arrival"), F.count("*").alias("copies"))

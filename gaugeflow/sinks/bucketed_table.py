@@ -39,6 +39,10 @@ class BucketedTable:
             return self.spark.createDataFrame([], LOG)
         return self.spark.read.schema(LOG).parquet(path)
 
+    def buckets(self) -> list[str]:
+        """The names of all buckets that hold rows or once did."""
+        return sorted(row.bucket for row in self._log().select("bucket").distinct().collect())
+
     def read(self, buckets: list[str] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some."""
         log = self._log()
@@ -56,9 +60,13 @@ class BucketedTable:
             merged = merged.unionByName(part)
         return merged
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
-        """Replace the buckets of ``rows`` by ``combine(current rows, rows)``; return their names."""
-        touched = sorted(r[0] for r in rows.select(self.bucket).distinct().collect())
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              also: list[str] | tuple = ()) -> list[str]:
+        """Replace the buckets of ``rows`` by ``combine(current rows, rows)``; return their names.
+
+        ``also`` names further buckets to rewrite.
+        """
+        touched = sorted({r[0] for r in rows.select(self.bucket).distinct().collect()} | set(also))
         if touched:
             load = uuid.uuid4().hex
             columns = [field.name for field in self.schema.fields]
