@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.storage import stored, table
+from gaugeflow.paths import filesystem
+from gaugeflow.session import work_root
 
 LEAST_COSINE = 0.9
 LEAST_SHARDS = 8
 SHARD_ROWS = 50_000
-BLOCK_ROWS = 20_000
+MOST_TASKS = 10_000
 DEGREE = 16
 BUILD_BEAM = 48
 AUDITED, LEAST_RECALL = 64, 0.98
@@ -158,40 +161,67 @@ class Graph:
             start = self.walk(level, queries, start, 4)[0][:, 0]
         return self.walk(0, queries, start, beam)
 
-    def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (query, node) found with a cosine of at least ``least``.
+    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (query, node) with a cosine of at least ``least`` that a ``beam`` finds.
 
-        A query whose beam ends above the limit is asked again with twice the
-        beam. An exact search for a few queries audits the rest: until enough
-        of their pairs are found, every beam is doubled.
+        A query whose beam ends above the limit is asked again with twice the beam.
         """
-        n, beam = len(self.vectors), 16
-        audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-        truth = (queries[audit] @ self.vectors.T >= least).sum()
-        while True:
-            rows, width, pairs = np.arange(len(queries)), beam, []
-            while len(rows):
-                ids, likeness = self.search(queries[rows], min(width, n))
-                full = (likeness[:, -1] >= least) & (width < n)
-                r, c = np.nonzero((likeness >= least) & ~full[:, None])
-                pairs.append((rows[r], ids[r, c]))
-                rows, width = rows[full], width * 2
-            query, node = (np.concatenate(side) for side in zip(*pairs, strict=True))
-            if beam >= n or np.isin(query, audit).sum() >= LEAST_RECALL * truth:
-                return query, node
-            beam *= 2
-
-    def to_bytes(self) -> bytes:
+        n, rows, width, pairs = len(self.vectors), np.arange(len(queries)), beam, []
+        while len(rows):
+            ids, likeness = self.search(queries[rows], min(width, n))
+            full = (likeness[:, -1] >= least) & (width < n)
+            r, c = np.nonzero((likeness >= least) & ~full[:, None])
+            pairs.append((rows[r], ids[r, c]))
+            rows, width = rows[full], width * 2
+        query, node = (np.concatenate(side) for side in zip(*pairs, strict=True))
+        return query, node
+
+    def to_bytes(self, ids: np.ndarray, copies: np.ndarray) -> bytes:
+        """The graph with the id of each node and how many equal vectors it stands for."""
         sink = io.BytesIO()
-        np.savez(sink, vectors=self.vectors, entry=self.entry,
+        np.savez(sink, vectors=self.vectors, entry=self.entry, ids=ids, copies=copies,
                  **{f"level{i}": links for i, links in enumerate(self.links)})
         return sink.getvalue()
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> Graph:
+    def from_bytes(cls, data: bytes) -> tuple[Graph, np.ndarray, np.ndarray]:
+        """A stored graph, the ids of its nodes and their copies."""
         held = np.load(io.BytesIO(data))
-        levels = [held[f"level{i}"] for i in range(len(held.files) - 2)]
-        return cls(held["vectors"], levels, int(held["entry"]))
+        levels = [held[f"level{i}"] for i in range(len(held.files) - 4)]
+        return cls(held["vectors"], levels, int(held["entry"])), held["ids"], held["copies"]
+
+
+def linked_pairs(a: Graph, b: Graph, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (node of ``a``, node of ``b``) found with a cosine of at least ``least``.
+
+    Each graph is asked for the nodes of the other, and a pair counts if either
+    side finds it. Some nodes, among them those with partners, are compared with
+    all others to audit the rest: until enough of their pairs are found, every
+    beam is doubled. For one graph with itself, both directions of a pair are
+    returned and no node is paired with itself.
+    """
+    n, beam = len(b.vectors), 16
+    while True:
+        query, near = b.within(a.vectors, least, beam)
+        if a is b:
+            back, node = near, query
+        else:
+            back, node = a.within(b.vectors, least, beam)[::-1]
+        found = np.unique(np.concatenate([query * n + near, back * n + node]))
+        left, right = found // n, found % n
+        if a is b:
+            left, right = left[left != right], right[left != right]
+        if beam >= max(len(a.vectors), n):
+            return left, right
+        audit = np.unique(np.concatenate([
+            ids[np.linspace(0, len(ids) - 1, min(AUDITED, len(ids))).astype(int)]
+            for ids in (np.arange(len(a.vectors)), np.unique(left))]))
+        true = a.vectors[audit] @ b.vectors.T >= least
+        if a is b:
+            true[np.arange(len(audit)), audit] = False
+        if np.isin(left, audit).sum() >= LEAST_RECALL * true.sum():
+            return left, right
+        beam *= 2
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -239,54 +269,63 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, id_col: str =
     nodes = stored(usable_rows.groupBy("same").agg(
         F.min("id").alias("node"), F.count("*").alias("copies")), "vector-nodes")
     shards = max(LEAST_SHARDS, -(-nodes.count() // SHARD_ROWS))
-    blocks = -(-shards * SHARD_ROWS // BLOCK_ROWS) if shards > LEAST_SHARDS else 3
-    points = stored(usable_rows.join(nodes.select(F.col("node").alias("id"), "copies"), "id").select(
+    points = usable_rows.join(nodes.select(F.col("node").alias("id"), "copies"), "id").select(
         F.col("id").alias("node"), "copies", "v", F.size("v").alias("width"),
-        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")), "vector-points")
+        F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    folder = work_root(vectors.sparkSession, "vector-graphs")
 
     def build(key, group):
         group = group.sort_by("node")
         unit = _matrix(group.column("v"))
         unit /= np.abs(unit).max(axis=1, keepdims=True)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        return pa.table({"width": [key[0]], "shard": [key[1]], "graph": [Graph.build(unit).to_bytes()],
-                         "nodes": [group.column("node").to_pylist()],
-                         "copies": [group.column("copies").to_pylist()]},
-                        pa.schema([("width", pa.int32()), ("shard", pa.int32()),
-                                   ("graph", pa.binary()), ("nodes", pa.list_(pa.int64())),
-                                   ("copies", pa.list_(pa.int64()))]))
-
+        files, root = filesystem(folder)
+        name = f"{uuid.uuid4().hex}.npz"
+        with files.open_output_stream(f"{root}/{name}", compression=None) as file:
+            file.write(Graph.build(unit).to_bytes(group.column("node").to_numpy(),
+                                                  group.column("copies").to_numpy()))
+        return pa.table({"width": [key[0].as_py()], "shard": [key[1].as_py()], "file": [name]},
+                        pa.schema([("width", pa.int32()), ("shard", pa.int32()), ("file", pa.string())]))
+
+    filesystem(folder)[0].create_dir(filesystem(folder)[1], recursive=True)
     graphs = stored(points.groupBy("width", "shard").applyInArrow(
-        build, "width int, shard int, graph binary, nodes array<long>, copies array<long>"),
-        "vector-graphs")
-
-    def ask(queries, graph):
-        found = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("other", pa.int64())])
-        if not len(queries) or not len(graph):
-            return found.empty_table()
-        ids = queries.column("node").to_numpy()
-        unit = _matrix(queries.column("v"))
-        unit /= np.abs(unit).max(axis=1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        nodes, copies = (np.array(graph.column(c)[0].as_py()) for c in ("nodes", "copies"))
-        query, near = Graph.from_bytes(graph.column("graph")[0].as_py()).within(unit, least)
-        other = nodes[near] != ids[query]
-        query, near = query[other], near[other]
-        n = np.bincount(query, copies[near], len(ids)).astype(np.int64)
-        links = np.array(spanning_links(ids[query], nodes[near]), np.int64).reshape(-1, 2)
-        return pa.table([np.concatenate([ids, links[:, 0]]),
-                         np.concatenate([n, np.zeros(len(links), np.int64)]),
-                         pa.array([*[None] * len(ids), *links[:, 1].tolist()], pa.int64())],
-                        schema=found)
-
-    # Every block of queries visits every shard's graph.
-    key = ["width", "shard", "block"]
-    asked = points.drop("shard", "copies").withColumn("block", F.pmod(
-        F.xxhash64("node", F.lit("block")), F.lit(blocks)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    there = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = stored(asked.groupBy(*key).cogroup(there.groupBy(*key)).applyInArrow(
-        ask, "node long, n long, other long"), "vector-links")
+        build, "width int, shard int, file string"), "vector-shards")
+
+    def compare(batches):
+        files, root = filesystem(folder)
+        held = {}
+
+        def load(name):
+            if name not in held:
+                with files.open_input_file(f"{root}/{name}") as file:
+                    held[name] = Graph.from_bytes(file.read())
+            return held[name]
+
+        for batch in batches:
+            for pair in batch.to_pylist():
+                names = pair["a"], pair["b"]
+                held = {name: graph for name, graph in held.items() if name in names}
+                (a, ids_a, copies_a), (b, ids_b, copies_b) = map(load, names)
+                left, right = linked_pairs(a, b, least)
+                counts = [(ids_a, np.bincount(left, copies_b[right], len(ids_a)))]
+                if a is not b:
+                    counts.append((ids_b, np.bincount(right, copies_a[left], len(ids_b))))
+                for ids, n in counts:
+                    some = n > 0
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[some]), pa.array(n[some].astype(np.int64)),
+                         pa.nulls(int(some.sum()), pa.int64())], ["node", "n", "other"])
+                links = np.array(spanning_links(ids_a[left], ids_b[right]), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(links[:, 0]), pa.array(np.zeros(len(links), np.int64)),
+                     pa.array(links[:, 1])], ["node", "n", "other"])
+
+    # Every two shards meet once. Only the names of their graphs travel.
+    pairs = graphs.select("width", F.col("shard").alias("s"), F.col("file").alias("a")).join(
+        graphs.select("width", F.col("shard").alias("t"), F.col("file").alias("b")), "width").where("s <= t")
+    tasks = min(shards * (shards + 1) // 2, MOST_TASKS)
+    found = stored(pairs.select("a", "b").repartition(tasks).sortWithinPartitions("a", "b").mapInArrow(
+        compare, "node long, n long, other long"), "vector-links")
     groups = connected_components(found.where("other is not null").select(
         F.col("node").alias("a"), F.col("other").alias("b")))
     links = (nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")

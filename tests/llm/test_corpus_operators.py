@@ -149,9 +149,29 @@ def test_vectors_equal_brute_force(spark):
     got = {r.vec_id: r for r in vector_search.near_vectors(rows).collect()}
     ids = [*range(320), 324]
     assert [got[i].n_links for i in ids] == links.tolist()
+    group = np.arange(len(unit))
+    for _ in group:
+        group = np.where(unit @ unit.T >= 0.9, group, len(unit)).min(axis=1)
+    assert [got[i].component_id for i in ids] == [ids[g] for g in group]
     assert all(got[i].n_links == 0 and got[i].kept for i in (320, 321, 322, 323, 325))
 
 
+def test_links_count_for_both_vectors():
+    # Two shards of random vectors and partners just above the limit: no link may be one-sided.
+    random = np.random.default_rng(8)
+    base = random.normal(size=(3000, 64))
+    base[2400:2700] = base[:300] + random.normal(size=(300, 64)) * 0.4
+    base[2701:] = base[:299] + random.normal(size=(299, 64)) * 0.4
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    shards = [vector_search.Graph.build(base[i::2]) for i in range(2)]
+    for a, b in ((0, 0), (0, 1)):
+        true = base[a::2] @ base[b::2].T >= 0.9
+        if a == b:
+            np.fill_diagonal(true, False)
+        left, right = vector_search.linked_pairs(shards[a], shards[b], 0.9)
+        assert true.any() and set(zip(left.tolist(), right.tolist())) == set(zip(*map(list, np.nonzero(true))))
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     item = " ".join(WORDS[:14])
     docs = [(1, "Intro. " + item.upper() + " end"), (2, " ".join(WORDS[:9])), (3, "so: Tiny, item!"),
