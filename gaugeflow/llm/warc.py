@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from gaugeflow.session import work_root
 
 LEAST_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 64 << 20
+# Index rows that one task merges, and those it turns into Python values at a time.
+RANGE_ROWS, CURSOR_ROWS = 1_000_000, 256
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -31,13 +35,13 @@ def url_key(url: Column) -> Column:
     return F.concat(host, F.lit(")"), F.regexp_extract(url, parts, 2))
 
 
-def record(page: dict, captured: str) -> bytes:
+def record(page: dict) -> bytes:
     """One gzip member with the WARC record of a page, or of a revisit without its payload."""
     payload, first = page["payload"] or b"", page["refers_to"]
     http = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             b"Content-Length: %d\r\n\r\n" % len(payload))
     head = ["WARC/1.1", f"WARC-Type: {'response' if first is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page['id']}>", f"WARC-Date: {captured}",
+            f"WARC-Record-ID: <urn:page:{page['id']}>", f"WARC-Date: {page['captured']}",
             f"WARC-Payload-Digest: sha256:{page['digest']}",
             "Content-Type: application/http; msgtype=response"]
     if page["url"]:
@@ -69,8 +73,8 @@ def parsed(member: bytes) -> tuple[str, int, str, str, str | None]:
     return page, len(payload), hashlib.sha256(payload).hexdigest(), kind, None
 
 
-def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
-    """Merge sorted runs with a loser tree: one comparison per level for each row."""
+def merge_runs(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
+    """Merge sorted runs, read as they are used up, with a loser tree: one comparison per level for each row."""
     count, heads = len(runs), [iter(run) for run in runs]
     row = [next(head, None) for head in heads]
 
@@ -94,29 +98,39 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
-                  html_col: str = "html", captured: str | None = None) -> DataFrame:
+                  html_col: str = "html", captured_col: str | None = None,
+                  range_rows: int = RANGE_ROWS) -> DataFrame:
     """Write every page to WARC files under ``folder`` and return the captures' merged index.
 
     The payload is the HTML in UTF-8 (null: empty). Of pages with equal
     payloads of at least ``LEAST_REVISIT_BYTES``, the one with the lowest id is
     a response and the others revisit it. The index has one row per record
     with a ``url_key``, the capture time, ``id`` and where the record lies
-    (``archive``, ``start``, ``length``), ordered over all partitions by key,
-    time and id. Rows without an id are left out. Each task writes files of
-    its own, and the index names only those of finished tasks.
+    (``archive``, ``start``, ``length``). Its files, in the order of their names,
+    hold it ordered by key, time and id, so that the captures of a URL follow
+    each other. Capture times come from the timestamps in ``captured_col``; where
+    there is none, it is the time of this call. Rows without an id are left out.
+
+    Each task writes files of its own, and the index names only those of
+    finished tasks. Each archive's part of the index is a sorted run. The runs
+    are merged in ranges of about ``range_rows`` rows, which bounds the memory
+    of a task whatever the number of pages.
     """
     spark = pages.sparkSession
     kind = pages.schema[id_col].dataType.simpleString()
-    captured = captured or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    captured = F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    if captured_col:
+        utc = F.to_utc_timestamp(F.col(captured_col), F.current_timezone())
+        captured = F.coalesce(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), captured)
     html = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("payload"),
-        F.sha2(html, 256).alias("digest"))
+        F.sha2(html, 256).alias("digest"), captured.alias("captured"))
     first = stored(rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest")
                    .agg(F.min("id").alias("first"), F.count("*").alias("k")).where("k > 1"),
                    "warc-repeats").drop("k")
     rows = rows.join(small(first), "digest", "left").select(
-        "id", "url", "payload", "digest", url_key(F.col("url")).alias("url_key"),
+        "id", "url", "payload", "digest", "captured", url_key(F.col("url")).alias("url_key"),
         F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
 
     def write(batches):
@@ -137,10 +151,10 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                     name = f"{uuid.uuid4().hex}.warc.gz"
                     out, at, entries = files.open_output_stream(f"{root}/{name}",
                                                                 compression=None), 0, []
-                member = record(page, captured)
+                member = record(page)
                 out.write(member)
-                entries.append({"url_key": page["url_key"], "captured": captured, "id": page["id"],
-                                "archive": name, "start": at, "length": len(member)})
+                entries.append({"url_key": page["url_key"], "captured": page["captured"],
+                                "id": page["id"], "archive": name, "start": at, "length": len(member)})
                 at += len(member)
                 if at >= ARCHIVE_BYTES:
                     yield run()
@@ -152,23 +166,30 @@ def archive_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     index = f"url_key string, captured string, id {kind}, archive string, start long, length long"
     runs = stored(rows.mapInArrow(write, index), "warc-runs")
 
+    def cursor(pieces):
+        for piece in pieces:
+            for at in range(0, piece.num_rows, CURSOR_ROWS):
+                part = piece.slice(at, CURSOR_ROWS)
+                yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
+
     def merge(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        names = batches[0].schema.names
-        parts: dict[str, list[tuple]] = {}
+        parts: dict[str, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                parts.setdefault(row[3], []).append(row)
-        # A run that reached this range in several pieces is put in order first.
-        merged = list(merge_runs([sorted(part) for part in parts.values()]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, field.type) for column, field in
-             zip(zip(*merged, strict=True), batches[0].schema, strict=True)], names)
-
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return stored(runs.repartitionByRange(partitions, "url_key", "captured", "id")
+            same = pc.run_end_encode(batch.column("archive"))
+            start = 0
+            for name, end in zip(same.values.to_pylist(), same.run_ends.to_pylist(), strict=True):
+                parts.setdefault(name, []).append(batch.slice(start, end - start))
+                start = end
+        merged = merge_runs([cursor(pieces) for pieces in parts.values()])
+        while rows := list(islice(merged, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, field.type) for column, field in
+                 zip(zip(*rows, strict=True), batch.schema, strict=True)], batch.schema.names)
+
+    # The shuffle delivers the pieces of a run in any order; sorted by archive, each run is whole again.
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // range_rows))
+    order = ["url_key", "captured", "id"]
+    return stored(runs.repartitionByRange(ranges, *order).sortWithinPartitions("archive", *order)
                   .mapInArrow(merge, index), "warc-index")
 
 

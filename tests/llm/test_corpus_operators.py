@@ -6,6 +6,7 @@ nulls, empty and long texts, repeats and columns with clashing names.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import re
@@ -85,8 +86,6 @@ def test_archives_round_trip(spark, scratch):
             (4, "http://b.org/x", "short"), (5, "x\ny", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     index = warc.archive_pages(pages, scratch)
-    keys = [(r.url_key, r.captured, r.id) for r in index.collect()]
-    assert sorted(keys) == sorted(keys, key=lambda k: k) and len(keys) == 5
     got = {r.id: r for r in warc.read_archives(index, scratch).collect()}
     for page, _, html in rows:
         data = (html or "").encode()
@@ -95,6 +94,28 @@ def test_archives_round_trip(spark, scratch):
         assert got[page].refers_to == (1 if page == 3 else None)
 
 
+def test_captures_of_a_url_follow_each_other(spark, scratch):
+    # Made-up captures: few URLs, many times, dealt over several archives.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    random = np.random.default_rng(4)
+    rows = [(i, f"http://{'abc'[int(u)]}.org/é", f"<p>{i % 50} {'x' * 120}",
+             None if i == 7 else start + dt.timedelta(hours=int(h)))
+            for i, (u, h) in enumerate(zip(random.integers(0, 3, 900), random.integers(0, 300, 900)))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen timestamp").repartition(6)
+    index = warc.archive_pages(pages, scratch, captured_col="seen", range_rows=60)
+    files = {}
+    for r in index.select("*", F.input_file_name().alias("file")).collect():
+        files.setdefault(r.file, []).append((r.url_key, r.captured, r.id))
+    got = [key for name in sorted(files) for key in files[name]]
+    now = next(time for _, time, page in got if page == 7)
+    assert len(files) > 8 and now > "2026-06"
+    assert got == sorted((f"org,{url[7]})/é", seen.strftime("%Y-%m-%dT%H:%M:%SZ") if seen else now, i)
+                         for i, url, _, seen in rows)
+    records = warc.read_archives(index, scratch).collect()
+    assert {r.id: (r.record_type, r.refers_to) for r in records} == {
+        i: ("response", None) if i < 50 else ("revisit", i % 50) for i in range(900)}
+
+
 @pytest.mark.parametrize("runs", [[], [[1, 4]], [[1, 3, 3], [], [2, 3], [0]]])
 def test_loser_tree_merges_runs(runs):
     runs = [[(x,) for x in run] for run in runs]
