@@ -31,7 +31,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 PACK_BYTES = 10 << 20
-WORD_GROUPS = 64
+LEAST_WORD_GROUPS = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,6 +40,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def groups_for(text_bytes: int) -> int:
+    """Into how many groups to divide the distinct words of so much text.
+
+    Texts bring new words about with the square root of their length, so the
+    groups grow alike: each keeps a size that one task can hold.
+    """
+    return max(LEAST_WORD_GROUPS, round(LEAST_WORD_GROUPS * (text_bytes / (1 << 30)) ** 0.5))
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(
@@ -77,17 +86,18 @@ def _words(batch: pa.RecordBatch) -> list[list[str]]:
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
            id_col: str = "doc_id", text_col: str = "text",
-           word_groups: int = WORD_GROUPS) -> DataFrame:
+           word_groups: int | None = None) -> DataFrame:
     """One row per input row: ``id_col`` and ``ids``, the token ids of the whole text.
 
     Each match of ``pattern`` is encoded on its own and no special tokens are
     used. A null or empty text has no ids; repeated rows give repeated
     results; other columns are not read. ``pattern`` must not match across the
     end of a word that white space follows. Distinct words are encoded in
-    ``word_groups`` tasks at most; a large cluster wants more.
+    ``word_groups`` groups, by default as many as the amount of text calls for.
     """
     kind = documents.schema[id_col].dataType.simpleString()
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    word_groups = word_groups or groups_for(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def texts(batches):
         for pack, batch in _packs(batches):
@@ -103,10 +113,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN
                 distinct.update(WORD.findall(text.as_py() or ""))
             for word in sorted(distinct):
                 groups[zlib.crc32(word.encode()) % word_groups].append(word)
+            filled = [i for i, group in enumerate(groups) if group] or [0]
             yield pa.RecordBatch.from_pydict({
-                "pack": [pack] * word_groups, "word_group": np.arange(word_groups, dtype=np.int32),
+                "pack": [pack] * len(filled), "word_group": np.array(filled, np.int32),
                 "payload": [_row(words="".join(g), lengths=np.array([*map(len, g)], np.int32))
-                            for g in groups]})
+                            for g in map(groups.__getitem__, filled)]})
 
     def encode_words(batches):
         import tiktoken

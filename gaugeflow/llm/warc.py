@@ -74,7 +74,10 @@ def parsed(member: bytes) -> tuple[str, int, str, str, str | None]:
 
 
 def merge_runs(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
-    """Merge sorted runs, read as they are used up, with a loser tree: one comparison per level for each row."""
+    """Merge sorted runs, each read as it is used up, with a loser tree.
+
+    Every row costs one comparison per level of the tree.
+    """
     count, heads = len(runs), [iter(run) for run in runs]
     row = [next(head, None) for head in heads]
 

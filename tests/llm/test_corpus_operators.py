@@ -54,6 +54,10 @@ def test_chunked_counts_equal_whole_text(spark, texts):
             len(whole.encode(text)), len(text.encode()))
 
 
+def test_word_groups_follow_the_text():
+    assert [byte_bpe.groups_for(n << 30) for n in (0, 1, 100, 10_000)] == [64, 64, 640, 6400]
+
+
 def test_byte_bpe_equals_library_and_decodes(texts, ranks):
     import tiktoken
 
