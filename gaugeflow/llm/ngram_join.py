@@ -7,6 +7,8 @@ among the first quarter or so of each, so only those prefixes are joined.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.decontamination import small
-from gaugeflow.llm.storage import stored, table
+from gaugeflow.llm.storage import settled, stored, table
 from gaugeflow.llm.textarrays import (
     SPACE_BYTES, byte_codes, hash_spans, mix, shingles, slices, spans, text_buffer, word_bytes)
 
@@ -24,6 +26,7 @@ COUNTERS = 1 << 22
 COUNTER_ROW = 1 << 12
 HOT = 40
 SPREAD = 16
+BLOCK_ROWS = 1_000
 
 
 def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +195,30 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
         run, f"a {kind}, b {kind}, linked boolean")
 
 
+def sharing_pairs(shared: DataFrame, percent: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Pairs ``x``, ``y`` of rows of ``shared`` with the same ``token``, similar in ``x.n``.
+
+    ``x`` has the larger set, or the larger id among equal ones. The length filter is part of
+    the join: sizes fall into classes so wide that sets which link lie in the
+    same class or in neighbouring ones. The ``k`` rows of a token are dealt
+    into blocks of about ``block_rows``, and every two blocks are joined by
+    themselves, so the pairs of a common run spread over many tasks.
+    """
+    width = math.log(101 / percent)
+    blocks = F.ceil(F.col("k") / block_rows).cast("int")
+    own, every = F.pmod(F.hash("x.doc_id"), blocks), F.sequence(F.lit(0), blocks - 1)
+    rows = shared.withColumn("class", F.floor(F.log("x.n") / width)).withColumn("own", own)
+    larger = rows.select("token", "class", F.col("own").alias("i"), F.explode(every).alias("j"),
+                         "x", "c", "s")
+    smaller = (rows.select("token", F.explode(F.array("class", F.col("class") + 1)).alias("class"),
+                           "k", "own", "x", "c", "s")
+               .select("token", "class", F.explode(every).alias("i"), F.col("own").alias("j"),
+                       F.col("x").alias("y"), F.col("c").alias("d"), F.col("s").alias("r")))
+    return larger.join(smaller, ["token", "class", "i", "j"]).where(
+        F.struct("x.n", "x.doc_id") > F.struct("y.n", "y.doc_id")).where(
+        100 * F.col("y.n") >= percent * F.col("x.n"))
+
+
 def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for every row with an id.
@@ -206,6 +233,11 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     the lowest id. That joins groups of copies without pairing them all; only
     texts that are then still in different components are paired.
     """
+    return settled(lambda: _near_duplicates(documents, size, percent, id_col, text_col), "ngram-groups")
+
+
+def _near_duplicates(documents: DataFrame, size: int, percent: int, id_col: str,
+                     text_col: str) -> DataFrame:
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     entries = prefix_entries(texts, size, percent, commonness(texts, size))
@@ -229,40 +261,39 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
 
     # Each text with the one of the lowest id that shares most of its rare runs.
     hot = shared.where("salt > 0")
-    leads = hot.groupBy("token").agg(F.min("x").alias("y"))
+    leads = stored(hot.groupBy("token").agg(F.min("x").alias("y")), "ngram-leads")
     led = (shared.where("salt = 0").select("x", "y")
-           .union(hot.select("token", "x").join(leads, "token").select("x", "y"))
+           .union(hot.select("token", "x").join(small(leads), "token").select("x", "y"))
            .where("x.doc_id <> y.doc_id").where(may_agree(percent, F.col("x"), F.col("y")))
            .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
            .agg(F.count("*").alias("k")).groupBy("a")
            .agg(F.max(F.struct("k", "b")).alias("best")).select("a", "best.b"))
     led = stored(bands_agree(led, kept, percent), "ngram-led")
-    links = stored(verified(led, texts, size, percent), "ngram-links")
+    links = settled(lambda: verified(led, texts, size, percent), "ngram-links")
     groups = connected_components(links.where("linked").select("a", "b"))
 
     placed = shared.withColumn("doc_id", F.col("x.doc_id")).join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "token", "x", F.coalesce("component", "doc_id").alias("c"))
-    split = (placed.groupBy("token").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-             .where("low <> high").select("token"))
-    placed = stored(placed.join(split, "token"), "ngram-split")
+    split = stored(placed.groupBy("token").agg(
+        F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("k"))
+        .where("low <> high").select("token", "k"), "ngram-tokens")
+    placed = stored(placed.join(small(split), "token"), "ngram-split")
 
     # What is left is paired, but only where both texts have shared runs enough: all
     # but these must lie beyond the prefixes.
     runs = placed.groupBy("x.doc_id").agg(F.count("*").alias("s"))
-    placed = placed.withColumn("doc_id", F.col("x.doc_id")).join(runs, "doc_id").select(
-        "token", "x", "c", "s")
-    others = placed.select("token", F.col("x").alias("y"), F.col("c").alias("d"),
-                           F.col("s").alias("r"))
-    beyond = F.ceil(F.greatest("x.n", "y.n") * percent / 100) - 1
-    rest = (placed.join(others, "token").where("x.doc_id > y.doc_id and c <> d")
+    placed = placed.withColumn("doc_id", F.col("x.doc_id")).join(runs, "doc_id")
+    beyond = F.ceil(F.col("x.n") * percent / 100) - 1
+    rest = (sharing_pairs(placed, percent).where("c <> d")
             .where((100 + percent) * (F.least("s", "r") + beyond)
                    >= percent * (F.col("x.n") + F.col("y.n")))
             .where(may_agree_from(percent, F.col("x"), F.col("y")))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"),
+                    F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
             .join(links.select("a", "b"), ["a", "b"], "left_anti"))
     rest = stored(bands_agree(rest, kept, percent), "ngram-rest")
-    more = stored(verified(rest, texts, size, percent), "ngram-more-links")
+    more = settled(lambda: verified(rest, texts, size, percent), "ngram-more-links")
     groups = connected_components(links.union(more).where("linked").select("a", "b"))
     return (sets.join(groups.withColumnRenamed("component", "c"), "node", "left")
             .select(F.col("doc_id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),

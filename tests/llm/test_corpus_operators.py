@@ -15,8 +15,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import (byte_bpe, decontamination, line_templates, ngram_join, quality,
-                           token_counts, toxicity, url_filter, vector_search, warc)
+from gaugeflow.llm import (byte_bpe, components, decontamination, line_templates, ngram_join, quality,
+                           storage, token_counts, toxicity, url_filter, vector_search, warc)
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -84,6 +84,38 @@ def test_ngram_join_equals_brute_force(texts):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_rows_of_a_common_run_pair_once_for_any_blocks(spark):
+    rng = np.random.default_rng(12)
+    rows = [(t, (i, int(n), 0), i, 1, 90) for t in (1, 2) for i, n in enumerate(rng.integers(1, 60, 90))]
+    shared = spark.createDataFrame(rows, "token long, x struct<doc_id:long,n:int,position:int>, "
+                                         "c long, s int, k long")
+    want = sorted((t, *sorted((x[0], y[0]))) for t, x, *_ in rows for u, y, *_ in rows
+                  if t == u and (x[1], x[0]) > (y[1], y[0]) and 100 * y[1] >= 75 * x[1])
+    for block in (7, 1000):
+        got = ngram_join.sharing_pairs(shared, 75, block).select("token", "x.doc_id", "y.doc_id").collect()
+        assert sorted((t, *sorted((a, b))) for t, a, b in got) == want
+
+
+def test_components_of_a_busy_node_a_long_chain_and_loops(spark):
+    edges = ([(500, i) for i in range(501, 900)] + [(i, i + 1) for i in range(1000, 1060)]
+             + [(7, 7), (3, 2), (2, 3), (2, 3)])
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {(r.node, r.component) for r in found.collect()} == (
+        {(i, 500) for i in range(500, 900)} | {(i, 1000) for i in range(1000, 1061)} | {(2, 2), (3, 2)})
+
+
+def test_settling_removes_only_the_tables_stored_on_the_way(spark):
+    outside, inside = storage.stored(spark.range(3), "test"), []
+
+    def make():
+        inside.append(storage.stored(spark.range(5), "test"))
+        return inside[0].join(outside, "id")
+
+    result = storage.settled(make, "test")
+    left = [os.path.exists(df.inputFiles()[0].removeprefix("file://")) for df in (outside, result, *inside)]
+    assert result.count() == outside.count() == 3 and left == [True, True, False]
+
+
 def test_archives_round_trip(spark, scratch):
     long = "<p>" + "é" * 100
     rows = [(3, "http://b.org/x", long), (1, "http://a.b.org/", long), (2, None, "short"),
