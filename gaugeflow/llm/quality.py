@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.labelled import fold_of, labelled_sample
@@ -138,11 +138,22 @@ def score_quality(documents: DataFrame, model: Trees, id_col: str = "doc_id",
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def quality_of(text: Column, model: Trees) -> Column:
+    """The score of each text as a column; only texts go to Python, the rest of a row stays put."""
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.empty(0), *(
+            model.score(statistics(part.column("text"))) for part in slices([rows], "text"))]))
+
+    return score(text)
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Trees:
     """Fit the trees to ``labels.quality`` on at most about ``max_rows`` documents.
 
     The held-out fold is never learnt from. Only statistics of the sampled
-    texts reach the driver.
+    texts reach the driver. Without labelled rows every text scores 0.5.
     """
     usable = fold_of("doc_id", FOLDS) != HELD_OUT_FOLD
     sample = labelled_sample(documents, labels, "quality", usable, max_rows)
@@ -155,7 +166,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_00
 
     rows = (sample.select("text", F.col("label").cast("int"))
             .mapInArrow(run, "x array<double>, label int").toArrow())
-    x = rows.column("x").combine_chunks().values.to_numpy().reshape(len(rows), -1)
+    width = statistics(pa.array([""])).shape[1]
+    x = rows.column("x").combine_chunks().values.to_numpy().reshape(len(rows), width)
     y = rows.column("label").to_numpy().astype(float)
     order = np.lexsort([*x.T, y])  # the same trees whatever order the rows arrive in
     return fit_trees(x[order], y[order])

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,6 +195,45 @@ def test_url_rules_and_parts(spark):
     assert {g[3] for g in got} == {"allow", "block"}
 
 
+def test_model_verdicts_equal_brute_force(spark):
+    # Made-up addresses: the allowed and the blocked ones favour other letters.
+    rng = np.random.default_rng(6)
+    urls = [f"http://{''.join(rng.choice(list(letters), 6))}.{top}" for letters, top in (
+        ("abcde", "org/a"), ("dexyz", "com/de/x"), ("abcdexyz", "net/q")) for _ in range(40)] * 2
+    pages = spark.createDataFrame([*enumerate(urls), (999, None)], "page_id int, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, url_filter.RULES).collect()}
+    order, smoothing = url_filter.ORDER, url_filter.SMOOTHING
+    sites = {r.host + r.path: r.rule and r.verdict for r in got.values()}
+    padded = {site: "\x02" * order + site + "\x03" for site in sites}
+    counts = {"allow": Counter(), "block": Counter()}
+    for site, verdict in sites.items():
+        for i in range(order, len(padded[site])) if verdict else ():
+            for k in range(order + 1):
+                whole = padded[site][i - k:i + 1]
+                counts[verdict].update([("whole", k, whole), ("context", k, whole[:-1])])
+
+    def ratio(site):
+        total = 0.0
+        for i in range(order, len(padded[site])):
+            for verdict, sign in (("allow", 1), ("block", -1)):
+                p, seen = 1 / 256, counts[verdict]
+                for k in range(order + 1):
+                    whole = padded[site][i - k:i + 1]
+                    p = (seen["whole", k, whole] + smoothing * p) / (
+                        seen["context", k, whole[:-1]] + smoothing)
+                total += sign * math.log(p)
+        return total / (len(site) + 1)
+
+    ratios = {site: ratio(site) for site in sites}
+    middle = sum(np.mean([ratios[s] for s, v in sites.items() if v == side])
+                 for side in ("allow", "block")) / 2
+    for row in got.values():
+        margin = ratios[row.host + row.path] - middle
+        assert row.margin == pytest.approx(margin)
+        assert row.rule or row.verdict == ("allow" if margin >= 0 else "block")
+    assert {r.verdict for r in got.values() if not r.rule} == {"allow", "block"}
+
+
 def test_vectors_equal_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 16))
@@ -242,6 +283,36 @@ def test_benchmark_windows_are_found_exactly(spark):
                    5: (0, 0, []), 6: (14, 0, [])}
 
 
+def test_contamination_equals_brute_force(spark):
+    # Few words and short windows, so that windows overlap, repeat and nearly match everywhere.
+    rng, size = np.random.default_rng(11), 4
+
+    def some(n):
+        return "".join(w + s for w, s in zip(rng.choice(["ab", "Cd", "é", "7", "xY"], n),
+                                             rng.choice([" ", ", ", "\n"], n)))
+
+    docs = [(i, some(int(rng.integers(0, 40)))) for i in range(120)] + [(200, None), (201, " .")]
+    items = [(i, some(int(rng.integers(0, 7)))) for i in range(25)]
+    items += [(30, None), (31, items[3][1])]
+    cut = {name: {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) for i, t in rows}
+           for name, rows in (("docs", docs), ("items", items))}
+    want = {}
+    for doc, words in cut["docs"].items():
+        hit, found = set(), set()
+        for item, asked in cut["items"].items():
+            n = min(size, len(asked))
+            for a in range(len(asked) - n + 1) if n else ():
+                for b in range(len(words) - n + 1):
+                    if words[b:b + n] == asked[a:a + n]:
+                        hit.update(range(b, b + n))
+                        found.add(str(item))
+        want[doc] = (len(words), len(hit), sorted(found))
+    documents = spark.createDataFrame([*docs, docs[3]], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_contamination(documents, benchmark, size).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.items) for r in got} == want and len(got) == len(want)
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     notice = "This page was served to visitor number {} on our busy site today, thank you"
     rows = [(i, f"{prose(i, 60)}\n{notice.format(i)}\n{prose(i + 100, 60)}") for i in range(20)]
@@ -306,3 +377,12 @@ def test_empty_tables(spark, texts, ranks, scratch):
     assert url_filter.judge_urls(pages, url_filter.RULES).isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert vector_search.near_vectors(vectors).isEmpty()
+
+
+@pytest.mark.parametrize("job", [quality.document_quality, toxicity.document_toxicity,
+                                 token_counts.document_token_counts])
+def test_jobs_over_empty_tables(spark, scratch, job):
+    for name, schema in (("documents", "doc_id long, text string, lang string"),
+                         ("labels", "doc_id long, quality int, toxic int")):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).isEmpty()
