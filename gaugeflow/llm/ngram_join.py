@@ -249,9 +249,10 @@ def _near_duplicates(documents: DataFrame, size: int, percent: int, id_col: str,
 
     # Equal sets are one node, named by its lowest id.
     sets = entries.where("position < 0")
-    lowest = sets.where("n > 0").groupBy("token").agg(F.min("first.doc_id").alias("node"),
-                                                      F.count("*").alias("k"))
-    sets = stored(sets.join(lowest.where("k > 1"), "token", "left").select(
+    lowest = stored(sets.where("n > 0").groupBy("token").agg(
+        F.min("first.doc_id").alias("node"), F.count("*").alias("k")).where("k > 1").drop("k"),
+        "ngram-equal-sets")
+    sets = stored(sets.join(small(lowest), "token", "left").select(
         "doc_id", "n", "bands", F.coalesce("node", "doc_id").alias("node")), "ngram-sets")
     nodes = sets.where("n > 0").select("doc_id", "node").distinct()
     kept = sets.where("doc_id = node").dropDuplicates(["doc_id"])
