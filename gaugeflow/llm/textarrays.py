@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE_BYTES = [32, *range(9, 14)]
-SLICE_BYTES = 4 << 20
+# Text handled and hashed at once: each byte takes 40 bytes of numbers on the way, or more.
+SLICE_BYTES = 1 << 20
+HASHED_BYTES = 256 << 10
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -91,7 +93,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     the cost does not depend on how the bytes fall into spans.
     """
     out = np.empty(len(starts), np.uint64)
-    size = int(min(len(data), SLICE_BYTES)) + 1
+    size = int(min(len(data), HASHED_BYTES)) + 1
     up = np.cumprod(np.full(size, _ODD, np.uint64))
     down = np.cumprod(np.full(size, pow(_ODD, -1, 1 << 64), np.uint64))
     first = 0

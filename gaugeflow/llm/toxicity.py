@@ -130,7 +130,7 @@ def count_tokens(rows: DataFrame, wanted: np.ndarray | None = None) -> DataFrame
     """
 
     def run(batches):
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             hashes, bounds, _, _ = token_hashes(batch.column("text"))
             own = [np.unique(np.concatenate([h[low:high] for h in hashes]))
                    for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
