@@ -11,7 +11,8 @@ hot key (or all rows, without a key) are windowed range by range. What a range
 misses are the totals of its key over earlier ranges; these come from a
 map-side aggregate and enter the range as one more row that sorts before all
 others, so the same window carries on from them. The rows are shuffled once,
-and no row passes through Python or is written anywhere.
+and no row passes through Python or is written anywhere. A large table is dealt
+over more tasks than usual, so that what one of them sorts does not grow with it.
 
 Only the cut points and the hashes of the hot keys are fixed beforehand, from
 a count and a small sample. There are at most as many of each as ranges, and
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 # A range of fewer rows than this is not worth a task of its own.
 ROWS_PER_RANGE = 200_000
+# The cut points are part of the query's plan, which this keeps small.
+MOST_RANGES = 4000
 SAMPLES_PER_RANGE = 50
 _RANGE, _CARRIED = "_range", "_carried"
 
@@ -73,18 +76,17 @@ def range_of(order: Column, cuts: list) -> Column:
 
 
 def with_ranges(df: DataFrame, keys: list[str], order: str,
-                partitions: int | None = None) -> tuple[DataFrame, bool]:
+                partitions: int | None = None) -> tuple[DataFrame, bool, int]:
     """Add ``_range``: the part of ``order`` in which a row of a hot key falls, else -1.
 
     A key is hot if it has more rows than a range. No key and range together
     hold many more rows than an even share, except where ``order`` itself ties.
-    Also tells whether any key is cut at all.
+    Also tells whether any key is cut at all, and the number of ranges.
     """
     rows = df.count()
     if partitions is None:
-        most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(most, rows // ROWS_PER_RANGE + 1)
-    whole = df.withColumn(_RANGE, F.lit(-1)), False
+        partitions = min(MOST_RANGES, rows // ROWS_PER_RANGE + 1)
+    whole = df.withColumn(_RANGE, F.lit(-1)), False, partitions
     if partitions < 2 or rows == 0:
         return whole
     hot = F.lit(True)
@@ -100,7 +102,7 @@ def with_ranges(df: DataFrame, keys: list[str], order: str,
     seen = sorted(r[0] for r in df.select(order).sample(share, seed=1).where(F.col(order).isNotNull())
                   .collect())
     cuts = sorted({seen[len(seen) * i // partitions] for i in range(1, partitions)}) if seen else []
-    return df.withColumn(_RANGE, F.when(hot, range_of(F.col(order), cuts)).otherwise(-1)), True
+    return df.withColumn(_RANGE, F.when(hot, range_of(F.col(order), cuts)).otherwise(-1)), True, partitions
 
 
 def running(df: DataFrame, order: str | list[str], specs: list[Running],
@@ -121,7 +123,7 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
     keys, order = list(keys), [order] if isinstance(order, str) else list(order)
     values = [f"_value{i}" for i in range(len(specs))]
     named = list(zip(specs, values, strict=True))
-    ranged, cut = with_ranges(df, keys, order[0], partitions)
+    ranged, cut, ranges = with_ranges(df, keys, order[0], partitions)
     rows = ranged.select("*", *(spec.value().alias(v) for spec, v in named), F.lit(False).alias(_CARRIED))
     if cut:
         totals = rows.where(F.col(_RANGE) >= 0).groupBy(*keys, _RANGE).agg(
@@ -130,6 +132,8 @@ def running(df: DataFrame, order: str | list[str], specs: list[Running],
         carried = totals.select(*keys, _RANGE, *(spec.total(v).over(earlier).alias(v) for spec, v in named),
                                 F.lit(True).alias(_CARRIED)).where(F.col(_RANGE) > 0)
         rows = rows.unionByName(carried, allowMissingColumns=True)
+    if ranges > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(ranges, *keys, _RANGE)
 
     upto = Window.partitionBy(*keys, _RANGE).orderBy(F.desc(_CARRIED), *order)
     before = upto.rowsBetween(Window.unboundedPreceding, -1)

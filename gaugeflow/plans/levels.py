@@ -32,12 +32,12 @@ def daily_levels(readings: DataFrame, registrations: DataFrame,
     """
     placed = asof_join(measured(readings).select("sensor_id", "ts", "vc"), registrations, "sensor_id",
                        F.col("ts"), first_second_from("registered_at"),
-                       ["registered_at", "reg_id"], ["site"], partitions=partitions)
+                       ["registered_at", "reg_id"], ["site"], partitions=partitions, once=True)
     day = F.floor(F.col("ts") / F.lit(DAY_SECONDS)) * DAY_SECONDS
-    once = placed.select(F.col("match.site").alias("site"), day.cast("bigint").alias("day_start"),
-                         "sensor_id", "ts", "vc").distinct()
+    dated = placed.select(F.col("match.site").alias("site"), day.cast("bigint").alias("day_start"),
+                          "sensor_id", "vc")
     # By sensor first, so that a site's day is summed from few rows.
-    by_sensor = once.groupBy("site", "day_start", "sensor_id").agg(
+    by_sensor = dated.groupBy("site", "day_start", "sensor_id").agg(
         F.count("*").alias("n"), F.min("vc").alias("low"), F.max("vc").alias("high"),
         F.sum(F.col("vc").cast("bigint")).alias("total"))
     return by_sensor.groupBy("site", "day_start").agg(

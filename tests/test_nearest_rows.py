@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import ordered
 from gaugeflow.operators.asof import asof_join
 from gaugeflow.plans import levels
 
@@ -87,3 +88,22 @@ def test_reports_without_readings(spark):
                                           "registered_at timestamp")
     assert levels.daily_levels(none, registrations).count() == 0
     assert [r.readings for r in levels.silences(none, registrations).collect()] == [0]
+
+
+def test_equal_left_rows_stay_once_also_across_ranges(spark):
+    left = [(k, t, v) for k, t, v in [("a", 1, 1), ("a", 1, 2), ("a", 1, None), (None, 1, 1), ("a", None, 1)]
+            for _ in range(3)] + [("a", t, t % 2) for t in range(2, 40)] * 2
+    right = spark.createDataFrame([("a", 1), ("a", 20)], "k string, at long")
+    joined = asof_join(spark.createDataFrame(left, "k string, t long, v int"), right, "k", F.col("t"), F.col("at"),
+                       ["at"], ["at"], partitions=5, once=True).collect()
+    assert len(joined) == len(set(left)) and {(r.k, r.t, r.v) for r in joined} == set(left)
+    assert all((r.match and r.match.at) == (None if r.k is None or r.t is None else 20 if r.t >= 20 else 1)
+               for r in joined)
+
+
+def test_tasks_that_sort_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 20)
+    rows = spark.range(2000).select(F.col("id").alias("seq"), (F.col("id") % 50).alias("k"))
+    counted = ordered.running(rows, "seq", [ordered.Running("n", "count")], keys=["k"])
+    assert counted.rdd.getNumPartitions() > 100
+    assert counted.where(F.col("n") != F.floor(F.col("seq") / 50) + 1).count() == 0
