@@ -45,7 +45,13 @@ class RunningCountJob:
         cols = list(dict.fromkeys([*self.keep, *self.order, self.key]))
         rows = batch.select(*cols).withColumn("_w", F.lit(1).cast("bigint")) \
             .withColumn("_real", F.lit(True))
-        prefix = self.state.read(batch_id - 1).join(rows.select(self.key).distinct(), self.key, "left_semi")
+        # The new totals come first: they name the words of the batch, so its lines need not be cut for that again.
+        before = self.state.read(batch_id - 1)
+        counts = rows.groupBy(self.key).agg(F.count("*").alias("more")).join(
+            before.withColumnRenamed("total", "before"), self.key, "left")
+        self.state.write(counts.select(
+            self.key, (F.col("more") + F.coalesce("before", F.lit(0))).alias("total")), batch_id)
+        prefix = before.join(self.state.touched(batch_id), self.key, "left_semi")
         types = dict(rows.dtypes)
         prefix_rows = prefix.select(
             *[F.lit(None).cast(types[c]).alias(c) for c in cols if c != self.key],
@@ -55,9 +61,6 @@ class RunningCountJob:
                           partitions=self.partitions)
         counted.where("_real").select(*self.keep, self.key, "n").write.mode("overwrite") \
             .parquet(f"{self.output_path}/batch={batch_id}")
-        totals = (rows.select(self.key, F.col("_w").alias("total")).unionByName(prefix)
-                  .groupBy(self.key).agg(F.sum("total").alias("total")))
-        self.state.write(totals, batch_id)
 
     def output(self) -> DataFrame:
         return self.spark.read.parquet(self.output_path).drop("batch")

@@ -260,3 +260,22 @@ def test_many_files_landed_in_any_order(spark, scratch):
             running_reduce_stream, count_window_reduce_stream, record_level_alerts)])
     assert results[0] == results[1]
     assert results[0][2] == record_alerts(rows)
+
+
+def test_running_counts_read_a_batch_few_times(spark, scratch):
+    from gaugeflow.streaming.running_stream import RunningCountJob
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job = RunningCountJob(spark, f"{scratch}/few", "word", ["at"], ["at"])
+    for number in range(2):
+        rows = spark.range(number * 300, number * 300 + 300).selectExpr("id AS at", "concat('w', id % 7) AS word")
+        job.process(rows.mapInArrow(counted, rows.schema), number)
+    assert read.value <= 3 * 600
+    assert job.output().where("n <> floor(at / 7) + 1").count() == 0
+    assert job.output().count() == 600
