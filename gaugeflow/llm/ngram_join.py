@@ -8,6 +8,7 @@ among the first quarter or so of each, so only those prefixes are joined.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,16 @@ def run_hashes(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles(hash_spans(data, starts, ends, byte_codes()), bounds, size)
 
 
+def run_counts(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
+    """How many word runs of the column ``text`` fall into each of ``COUNTERS`` hash slots."""
+    total = np.zeros(COUNTERS, np.int32)
+    for batch in slices(batches, "text"):
+        runs, _ = run_hashes(batch.column("text"), size)
+        slots, n = np.unique((runs % np.uint64(COUNTERS)).astype(np.int32), return_counts=True)
+        total[slots] += n.astype(np.int32)
+    return total
+
+
 def commonness(texts: DataFrame, size: int) -> np.ndarray:
     """How common runs are, from 0 (like most) up to 63, for each of ``COUNTERS`` hash slots.
 
@@ -45,11 +56,7 @@ def commonness(texts: DataFrame, size: int) -> np.ndarray:
     a fixed size.
     """
     def count(batches):
-        total = np.zeros(COUNTERS, np.int32)
-        for batch in slices(batches, "text", 16 << 20):
-            runs, _ = run_hashes(batch.column("text"), size)
-            slots, n = np.unique((runs % np.uint64(COUNTERS)).astype(np.int32), return_counts=True)
-            total[slots] += n.astype(np.int32)
+        total = run_counts(batches, size)
         if total.any():
             yield pa.RecordBatch.from_pydict({
                 "part": np.arange(COUNTERS // COUNTER_ROW, dtype=np.int32),
