@@ -48,15 +48,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     id. Of rows with the same id and text, one stays: the first in the order of its
     other columns.
     """
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    docs = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = small(stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                            "corpus-repeated"))
+    marked = stored(near_duplicates(docs).groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("k"))
+        .where("copy or k > 1").select("doc_id", "copy"), "corpus-marked")
+    repeated = marked.where("not copy").select("doc_id")
     others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text")))
-    once = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id", "text")
+    once = (docs.join(small(repeated), "doc_id", "left_semi").groupBy("doc_id", "text")
             .agg(F.min(others).alias("others")).select("doc_id", "text", "others.*"))
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    return (docs.join(small(marked.select("doc_id")), "doc_id", "left_anti")
+            .unionByName(once).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     repeat an id go together.
     """
     found = find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    hit = stored(found.where("n_hit > 0").select("doc_id"), "corpus-contaminated")
+    return docs.join(small(hit), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,3 +52,20 @@ def test_each_stage_takes_out_what_it_should(spark, scratch):
 def test_no_documents_give_no_rows(spark, scratch, labels):
     write_tables(spark, scratch, [], labels, [])
     assert corpus_pipeline.run(spark, scratch).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated])
+def test_texts_are_not_shuffled_to_drop_a_few(spark, scratch, capsys, stage):
+    texts = [prose(1), prose(1), prose(2), prose(3)]
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(texts)]
+    write_tables(spark, scratch, rows + rows[2:3], [], [(1, prose(3, 12))])
+    kept = stage(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were large
+    try:
+        kept.explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
