@@ -96,8 +96,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, size: int = W
 
     wanted = (spots.join(small(known.drop("length")), "window_id")
               .withColumn("position", F.col("start") + F.col("offset")))
-    nearby = index.join(small(spots.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
-    matched = (wanted.join(nearby, ["doc_id", "position", "term_id"])
+    nearby = index.join(small(spots.select("doc_id").distinct()), "doc_id", "left_semi")
+    matched = (wanted.join(nearby, ["doc_id", "position", "term_id"], "left_semi")
                .groupBy("doc_id", "window_id", "start", "length").agg(F.count("*").alias("k"))
                .where(F.col("k") >= near * F.col("length")))
     matched = stored(matched, "benchmark-matches")
