bounded_stream_word_count: count words where their lines lie

Symptom: Spark spilled while counting words and while joining line ids: both sorted millions of words in one task.
Evidence: Over 1.2 million lines (147 MB, 6 cores, 1,500 MB heap) the sort for the running count spilled 338 MB and the sort for the join 564 MB; one task held up to 348 MB.
Fix: Lines are dealt out in parts of about 50,000 words before they are cut into words, and each part starts from the counts before it. feed_word_count shares this. The join hashes the few lines instead of sorting all words.
Effect: at 1 GB of input CPU 1308 -> 1192 s, shuffle 4.03 -> 4.39 GB, spill 0.11 -> 0.00 GB, read 4.30 -> 3.97 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 1544 -> 111 MB; at 6 GB of input CPU 6103 -> 5436 s, shuffle 24.54 -> 25.27 GB, spill 7.26 -> 0.00 GB, read 26.70 -> 23.30 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 1644 -> 218 MB; with hot keys, at 1 GB of input CPU 1234 -> 1260 s, shuffle 3.96 -> 4.37 GB, spill 0.55 -> 0.00 GB, read 4.36 -> 3.98 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1376 -> 185 MB.

@@ -21,6 +21,7 @@ wherever the cuts fall, the results are the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,9 @@ ROWS_PER_RANGE = 200_000
 MOST_RANGES = 4000
 SAMPLES_PER_RANGE = 50
 _RANGE, _CARRIED = "_range", "_carried"
+# Parts are dealt out by hash, so one task can get several; small ones even that out.
+ROWS_PER_PART = 50_000
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -75,6 +79,37 @@ def range_of(order: Column, cuts: list) -> Column:
         lambda at, step: at + F.when(F.get(known, at + step - 1) <= order, step).otherwise(0))
 
 
+def cut_points(df: DataFrame, order: str, ranges: int, rows: int) -> list:
+    """Values that cut ``order`` into at most ``ranges`` parts of about equally many of its ``rows``."""
+    share = min(1.0, SAMPLES_PER_RANGE * ranges / rows)
+    seen = sorted(r[0] for r in df.select(order).sample(share, seed=1).where(F.col(order).isNotNull())
+                  .collect())
+    return sorted({seen[len(seen) * i // ranges] for i in range(1, ranges)}) if seen else []
+
+
+def in_parts(df: DataFrame, order: list[str], expand: Callable[[DataFrame, list[str]], DataFrame],
+             parts: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``_part``, which rises with ``order``, and bring the rows of a part together.
+
+    For rows that ``expand`` turns into many, such as lines into words. Parts hold about
+    equally many expanded rows, and only the few rows before that are shuffled: what is
+    then worked out by part, or by part and key, stays in its task. ``expand`` gets the
+    rows and the columns to keep. Also tells the number of parts; a single one is not
+    dealt out.
+    """
+    expanded = expand(df, order)
+    rows = expanded.count()
+    if parts is None:
+        parts = min(MOST_RANGES, rows // ROWS_PER_PART + 1)
+    if parts < 2 or rows == 0:
+        return df.withColumn(PART, F.lit(0)), 1
+    place = F.struct(*order)
+    kind = df.select(place.alias("place")).schema["place"].dataType
+    cuts = cut_points(expanded.dropna(subset=order).select(place.alias("place")), "place", parts, rows)
+    literals = [F.struct(*(F.lit(value) for value in cut)).cast(kind) for cut in cuts]
+    return df.withColumn(PART, range_of(place, literals)).repartition(parts, PART), parts
+
+
 def with_ranges(df: DataFrame, keys: list[str], order: str,
                 partitions: int | None = None) -> tuple[DataFrame, bool, int]:
     """Add ``_range``: the part of ``order`` in which a row of a hot key falls, else -1.
@@ -83,7 +118,7 @@ def with_ranges(df: DataFrame, keys: list[str], order: str,
     hold many more rows than an even share, except where ``order`` itself ties.
     Also tells whether any key is cut at all, and the number of ranges.
     """
-    rows = df.count()
+    rows = 0 if partitions == 1 else df.count()
     if partitions is None:
         partitions = min(MOST_RANGES, rows // ROWS_PER_RANGE + 1)
     whole = df.withColumn(_RANGE, F.lit(-1)), False, partitions
@@ -98,10 +133,7 @@ def with_ranges(df: DataFrame, keys: list[str], order: str,
         if not largest:
             return whole
         hot = key.isin([r["key"] for r in largest])
-    share = min(1.0, SAMPLES_PER_RANGE * partitions / rows)
-    seen = sorted(r[0] for r in df.select(order).sample(share, seed=1).where(F.col(order).isNotNull())
-                  .collect())
-    cuts = sorted({seen[len(seen) * i // partitions] for i in range(1, partitions)}) if seen else []
+    cuts = cut_points(df, order, partitions, rows)
     return df.withColumn(_RANGE, F.when(hot, range_of(F.col(order), cuts)).otherwise(-1)), True, partitions
 
 

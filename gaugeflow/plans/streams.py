@@ -74,6 +74,10 @@ def _log_records(spark: SparkSession, folder: str, records: DataFrame | None) ->
     return _ordered_stream(spark, folder, "feed_records") if records is None else records
 
 
+def _tokens(lines: DataFrame, keep: list[str]) -> DataFrame:
+    return tokens_in_order(lines, keep=tuple(keep))
+
+
 # ----------------------------------------------------- keyed running state
 
 def running_reduce_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -119,9 +123,8 @@ def feed_count_window_aggregate(spark: SparkSession, folder: str,
 def feed_word_count(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running per-word count for every token of the line stream, in line order."""
     root = root or work_root(spark, "feed_word_count")
-    tokens = tokens_in_order(_ordered_stream(spark, folder, "text_lines"), keep=("line_id",))
-    job = RunningCountJob(spark, f"{root}/job", "word", ["line_id", "pos"], ["line_id", "pos"])
-    for_each_batch(tokens, job.process, f"{root}/checkpoint")
+    job = RunningCountJob(spark, f"{root}/job", "word", ["line_id", "pos"], ["line_id", "pos"], expand=_tokens)
+    for_each_batch(_ordered_stream(spark, folder, "text_lines"), job.process, f"{root}/checkpoint")
     return job.output().select("line_id", "pos", "word", "n")
 
 
@@ -639,8 +642,7 @@ def bounded_file_word_count(spark: SparkSession, inbox: str, root: str) -> DataF
     schema = "file_name string, line_no int, line string"
     lines = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
              .parquet(f"{root}/lines"))
-    tokens = tokens_in_order(lines, keep=("file_name", "line_no"))
     order = ["file_name", "line_no", "pos"]
-    job = RunningCountJob(spark, f"{root}/count", "word", order, order)
-    for_each_batch(tokens, job.process, f"{root}/checkpoint-count")
+    job = RunningCountJob(spark, f"{root}/count", "word", order, order, expand=_tokens)
+    for_each_batch(lines, job.process, f"{root}/checkpoint-count")
     return job.output().select("file_name", "line_no", "pos", "word", "n")

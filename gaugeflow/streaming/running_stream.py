@@ -19,22 +19,31 @@ rows they hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.ordered import Running, running
+from gaugeflow.operators.ordered import PART, Running, in_parts, running
 from gaugeflow.streaming.runner import KeyedState
 
 
 class RunningCountJob:
-    """Micro-batch job: ``n`` = occurrences of the row's key at or before it in ``order``."""
+    """Micro-batch job: ``n`` = occurrences of the row's key at or before it in ``order``.
+
+    ``expand`` turns the rows of a batch into those to count, such as lines into words; it
+    gets the rows and the columns to keep. The rows are dealt out in parts of ``order``
+    before that, so a task holds one stretch of words and no word is shuffled. What its
+    key has had before a part enters the part as a prefix row.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: list[str],
-                 keep: list[str], partitions: int | None = None):
+                 keep: list[str], partitions: int | None = None,
+                 expand: Callable[[DataFrame, list[str]], DataFrame] = DataFrame.select):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key, self.order, self.keep = key, list(order), list(keep)
-        self.partitions = partitions
+        self.partitions, self.expand = partitions, expand
         self.state = KeyedState(spark, f"{self.root}/state", key, "total long")
 
     @property
@@ -42,24 +51,32 @@ class RunningCountJob:
         return f"{self.root}/out"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cols = list(dict.fromkeys([*self.keep, *self.order, self.key]))
-        rows = batch.select(*cols).withColumn("_w", F.lit(1).cast("bigint")) \
-            .withColumn("_real", F.lit(True))
-        # The new totals come first: they name the words of the batch, so its lines need not be cut for that again.
-        before = self.state.read(batch_id - 1)
-        counts = rows.groupBy(self.key).agg(F.count("*").alias("more")).join(
-            before.withColumnRenamed("total", "before"), self.key, "left")
-        self.state.write(counts.select(
-            self.key, (F.col("more") + F.coalesce("before", F.lit(0))).alias("total")), batch_id)
-        prefix = before.join(self.state.touched(batch_id), self.key, "left_semi")
-        types = dict(rows.dtypes)
-        prefix_rows = prefix.select(
-            *[F.lit(None).cast(types[c]).alias(c) for c in cols if c != self.key],
-            self.key, F.col("total").alias("_w"), F.lit(False).alias("_real"))
-        combined = rows.unionByName(prefix_rows)
-        counted = running(combined, self.order, [Running("n", "sum", "_w")], keys=[self.key],
-                          partitions=self.partitions)
-        counted.where("_real").select(*self.keep, self.key, "n").write.mode("overwrite") \
+        key = self.key
+        held = [c for c in dict.fromkeys([*self.keep, *self.order, key]) if c in batch.columns]
+        dealt, parts = in_parts(batch, [c for c in self.order if c in held], self.expand, self.partitions)
+        rows = self.expand(dealt, [*held, PART])
+
+        stage = f"{self.root}/counts/batch={batch_id}"
+        rows.groupBy(key, PART).agg(F.count("*").alias("more")).write.mode("overwrite").parquet(stage)
+        counts = self.spark.read.schema(f"{key} string, {PART} int, more long").parquet(stage)
+        before = self.state.read(batch_id - 1).withColumnRenamed("total", "before")
+        known = F.coalesce("before", F.lit(0))
+        self.state.write(counts.groupBy(key).agg(F.sum("more").alias("more")).join(before, key, "left")
+                         .select(key, (F.col("more") + known).alias("total")), batch_id)
+
+        earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+        if parts > 1:  # a part has fewer different keys than rows
+            counts = counts.repartition(parts // 4 + 1, key)
+        touched = before.join(self.state.touched(batch_id), key, "left_semi")
+        prefix = counts.join(touched, key, "left").select(
+            key, PART, (known + F.coalesce(F.sum("more").over(earlier), F.lit(0))).alias("_w"),
+            F.lit(False).alias("_real")).where("_w > 0")
+        if parts > 1:
+            prefix = prefix.repartition(parts, PART)
+        combined = rows.withColumns({"_w": F.lit(1).cast("bigint"), "_real": F.lit(True)}).unionByName(
+            prefix, allowMissingColumns=True)
+        counted = running(combined, self.order, [Running("n", "sum", "_w")], keys=[key, PART], partitions=1)
+        counted.where("_real").select(*self.keep, key, "n").write.mode("overwrite") \
             .parquet(f"{self.output_path}/batch={batch_id}")
 
     def output(self) -> DataFrame:

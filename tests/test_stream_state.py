@@ -279,3 +279,36 @@ def test_running_counts_read_a_batch_few_times(spark, scratch):
     assert read.value <= 3 * 600
     assert job.output().where("n <> floor(at / 7) + 1").count() == 0
     assert job.output().count() == 600
+
+
+def test_words_are_counted_where_their_lines_lie(spark, scratch):
+    from gaugeflow.operators.ordered import PART, Running, in_parts, running
+    from gaugeflow.operators.running import running_word_count, tokens_in_order
+    from gaugeflow.streaming.running_stream import RunningCountJob
+
+    # Made-up lines: a hot word, empty tokens, lines without any token, a repeated line, two files.
+    texts = ["hot a hot", "", "  b hot ", "   ", None, "hot hot", "hot hot", "a\tb c"] * 6
+    rows = [(f"f{i // 30}", i % 30, text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").coalesce(2)
+    order = ["file_name", "line_no", "pos"]
+    expected = rows_of(running_word_count(tokens_in_order(lines, keep=("file_name", "line_no")), order)
+                       .select(*order, "word", "n"))
+
+    job = RunningCountJob(spark, f"{scratch}/job", "word", order, order, partitions=5, expand=tokens_in_lines)
+    first = "file_name = 'f0' AND line_no < 20"
+    job.process(lines.where(first), 0)
+    job.process(lines.where(f"NOT ({first})"), 1)
+    assert rows_of(job.output().select(*order, "word", "n")) == expected
+
+    dealt, parts = in_parts(lines, order[:2], tokens_in_lines, 5)
+    counted = running(tokens_in_lines(dealt, [*order[:2], PART]), order, [Running("n", "count")],
+                      keys=["word", PART], partitions=1)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert parts == 5 and plan.count("Exchange") == 1
+    assert plan.index("Generate") < plan.index("Exchange")  # the lines are shuffled, not the words
+
+
+def tokens_in_lines(lines, keep):
+    from gaugeflow.operators.running import tokens_in_order
+
+    return tokens_in_order(lines, keep=tuple(keep))
