record_level_alerts: read each batch of readings once

Symptom: Finding new record levels read the readings twelve times.
Evidence: Over 3.5 million readings the scans took in 42.1 million rows: counting rows, finding busy sensors, sampling, comparing and saving records each started from the input again, twice.
Fix: A level that a sensor has had before breaks no record. One pass keeps the first reading of each sensor and level in a stored table, and all later steps work on that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 447 s, shuffle 1.43 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 1.76 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 2680 -> 1639 s, shuffle 8.90 -> 10.31 GB, spill 0.00 -> 0.00 GB, read 43.18 -> 10.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 594 -> 376 s, shuffle 1.40 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 1.44 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.ordered import Running, running
+from gaugeflow.paths import remove_folder
 from gaugeflow.streaming.runner import KeyedState
 
 
@@ -16,6 +17,9 @@ class RecordLevelJob:
     first had it. It is carried through a batch as a running maximum, over ranges
     of a busy key, and between batches as that key's state. The first value of a
     key sets a record but breaks none. Rows without a value are skipped.
+
+    A value that its key has had before breaks no record, so a batch is read once
+    for the first reading of each value, and only these are compared.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "sensor_id", order: str = "seq",
@@ -26,12 +30,22 @@ class RecordLevelJob:
         self.state = KeyedState(spark, f"{self.root}/state", key,
                                 "top bigint, earliest bigint, since bigint", snapshot_every)
 
+    def _first_of_each_value(self, batch: DataFrame) -> DataFrame:
+        order, ts = self.order, self.ts
+        # Rows without an order come before all others and stay apart from them.
+        return batch.where(F.col(self.value).isNotNull()).groupBy(
+            self.key, self.value, F.col(order).isNull().alias("_unordered")).agg(
+            F.min(order).alias(order),
+            F.when(F.min(order).isNull(), F.max(ts)).otherwise(F.min_by(ts, order)).alias(ts)).drop("_unordered")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key, order = self.key, self.order
+        first, stage = self._first_of_each_value(batch), f"{self.root}/levels/batch={batch_id}"
+        first.write.mode("overwrite").parquet(stage)
         # The largest value wins, and among equal ones the first to arrive.
         record = F.struct(F.col(self.value).cast("bigint").alias("top"), (-F.col(order)).alias("earliest"),
                           F.col(self.ts).alias("since"))
-        rows = batch.where(F.col(self.value).isNotNull()).select(
+        rows = self.spark.read.schema(first.schema).parquet(stage).select(
             order, key, self.ts, self.value, record.alias("record"))
         known = self.state.read(batch_id - 1).join(rows.select(key).distinct(), key, "left_semi").select(
             key, F.struct("top", "earliest", "since").alias("record"))
@@ -45,6 +59,7 @@ class RecordLevelJob:
          .write.mode("overwrite").parquet(f"{self.root}/alerts/batch={batch_id}"))
         self.state.write(both.groupBy(key).agg(F.max("record").alias("record")).select(key, "record.*"),
                          batch_id)
+        remove_folder(self.spark, stage)
 
     def alerts(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/alerts").drop("batch")

@@ -312,3 +312,26 @@ def tokens_in_lines(lines, keep):
     from gaugeflow.operators.running import tokens_in_order
 
     return tokens_in_order(lines, keep=tuple(keep))
+
+
+def test_record_levels_read_a_batch_once(spark, scratch):
+    from gaugeflow.streaming.record_stream import RecordLevelJob
+
+    # Made-up readings: repeated levels and rows, a row without a number, one without a sensor, missing times.
+    rows = [(i, "a", 100 - i, (i // 3) % 5) for i in range(1, 31)] + [
+        (None, "b", 7, 4), (31, "b", 8, 4), (32, "b", None, 5), (32, "b", None, 5), (33, "b", 9, 5), (34, "b", 10, 6),
+        (35, None, 1, 1), (36, None, 2, 2), (37, "c", 1, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    readings = spark.createDataFrame(rows, PARSED_READING.simpleString())
+    job = RecordLevelJob(spark, f"{scratch}/once")
+    job.process(readings.mapInArrow(counted, readings.schema), 0)
+    assert read.value == len(rows)
+    alerts = {row.seq: (row.previous_vc, row.previous_ts) for row in job.alerts().collect()}
+    assert alerts == {3: (0, 99), 6: (1, 97), 9: (2, 94), 12: (3, 91), 32: (4, 8), 34: (5, None), 36: (1, 1)}
+    assert job.alerts().count() == len(alerts)
