drift_corrected_levels: read a batch fewer times

Symptom: Correcting the levels read every batch of readings and calibrations over and over.
Evidence: For 3.56 million new rows the scans took in 50.2 million. Each pass over the readings searched them a second time for the sensors whose calibrations it needs, and three steps each read the whole batch for its calibrations.
Fix: The new calibrations and the adjustments that a batch needs are each worked out once and kept in a small table until the batch is done.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 933 -> 634 s, shuffle 2.10 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3904 -> 2654 s, shuffle 12.78 -> 12.30 GB, spill 0.00 -> 0.00 GB, read 37.93 -> 24.69 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 799 -> 659 s, shuffle 2.02 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,10 +8,13 @@ readings it concerns; the stored readings are then corrected too.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.ordered import Running, running
+from gaugeflow.paths import remove_folder
 from gaugeflow.plans.history import day_of
 from gaugeflow.plans.levels import first_second_from
 from gaugeflow.plans.readings import ERROR_LEVEL
@@ -60,7 +63,7 @@ class CorrectedHistory:
 
     def __init__(self, spark: SparkSession, root: str, registrations: DataFrame,
                  parts: int = SENSOR_PARTS, partitions: int | None = None):
-        self.parts, self.partitions = parts, partitions
+        self.spark, self.root, self.parts, self.partitions = spark, root, parts, partitions
         self.sensors = registrations.select("device_no", "sensor_id").distinct()
         self.readings = BucketedTable(
             spark, f"{root}/readings",
@@ -86,25 +89,33 @@ class CorrectedHistory:
     def process(self, readings: DataFrame, calibrations: DataFrame, batch_id: int) -> None:
         """Take in the new rows of both tables."""
         number = F.lit(batch_id).cast("long")
+        steps = f"{self.root}/steps/{uuid.uuid4().hex}"
+
+        def stored_once(rows: DataFrame, name: str) -> DataFrame:
+            """A small table that several steps need, so that none of them reads the batch again for it."""
+            rows.write.parquet(f"{steps}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{steps}/{name}")
 
         def replaced(known: DataFrame, new: DataFrame) -> DataFrame:
             return known.where(F.col("batch") != number).unionByName(new.select(known.columns))
 
-        done = calibrations.where("device_no is not null and done_at is not null").select(
+        done = stored_once(calibrations.where("device_no is not null and done_at is not null").select(
             "device_no", "amount", first_second_from("done_at").alias("done"), number.alias("batch"),
-            self._part("device_no").alias("bucket"))
+            self._part("device_no").alias("bucket")), "calibrations")
         self.calibrations.merge(done, replaced)
         known = self._adjustments(self.calibrations.read())
 
         def correct(stored: DataFrame, new: DataFrame) -> DataFrame:
             rows = replaced(stored.select(new.columns), new)
-            wanted = known.join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi")
+            wanted = stored_once(
+                known.join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi"), "adjustments")
             # Gathers a bucket's rows into few files and splits the buckets of busy sensors.
             return corrected(rows, wanted, self.partitions).hint("rebalance", "bucket")
 
         new = readings.select("seq", "sensor_id", "ts", "vc", number.alias("batch"), F.concat_ws(
             "-", self._part("sensor_id"), day_of(F.col("ts"))).alias("bucket"))
         self.readings.merge(new, correct, self._reached(done))
+        remove_folder(self.spark, steps)
 
     def read(self) -> DataFrame:
         return self.readings.read().select(CORRECTED)

@@ -61,6 +61,25 @@ def test_late_calibration_leaves_earlier_days_alone(spark, scratch):
     assert len(before & set(after.inputFiles())) > 0
 
 
+def test_a_batch_is_read_few_times(spark, scratch):
+    registrations = spark.createDataFrame(REGISTRATIONS, "device_no long, sensor_id string")
+    read = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    def counted(table, total):
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    history = CorrectedHistory(spark, scratch, registrations, parts=2, partitions=3)
+    history.process(*map(counted, tables(spark, READINGS, CALIBRATIONS), read), 0)
+    assert read[0].value <= 7 * len(READINGS)
+    assert read[1].value == len(CALIBRATIONS)
+    assert {r.seq: (r.calibrations, r.adjustment, r.level) for r in history.read().collect()} == WANT
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_stream_matches_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)
